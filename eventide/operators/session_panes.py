@@ -227,9 +227,9 @@ def track_sessions(
                     rows_first=first.n_rows if first else None, n_panes=len(s.panes),
                     total=s.total / AMOUNT_UNITS)
             if MEMBERS in wanted:
-                for seq, (_label, value, ts_ms, last) in s.members:
+                for seq, (label, value, ts_ms, last) in s.members:
                     put(out=MEMBERS, window_start_ms=s.start, window_end_ms=s.end, seq=seq,
-                        ts_ms=ts_ms, value=value, last=last)
+                        ts_ms=ts_ms, value=value, last=last, line=label)
         tracker.closed.clear()
 
     return (

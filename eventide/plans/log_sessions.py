@@ -131,7 +131,7 @@ def session_members(
 ) -> DataFrame:
     """One row per (member, closed session) of the late-session job."""
     rows = _run(spark, tables_dir, keyed=keyed, gap_ms=gap_ms, outputs=[sp.MEMBERS],
-                exact_order=False)
+                exact_order=False, labels=True)
     return rows.where(F.col("out") == sp.MEMBERS)
 
 
@@ -294,3 +294,81 @@ def log_global_sessions(spark: SparkSession, tables_dir: str, gap_ms: int = GLOB
         "n_rows",
         "line",
     )
+
+
+def session_line(windows: "pd.DataFrame") -> "pd.DataFrame":
+    """Window function of the session job: bounds and member labels, batched.
+
+    Gets many whole windows, each window's members together in arrival
+    order, and prints one line per window.
+    """
+    import pandas as pd
+
+    keys = ["log_id", "window_start_ms", "window_end_ms"]
+    grouped = windows.groupby(keys, sort=False)
+    out = grouped.agg(n_members=("seq", "size"), labels=("line", ", ".join)).reset_index()
+    text = (
+        "TimeWindow{start=" + out["window_start_ms"].astype(str) + ", end="
+        + out["window_end_ms"].astype(str) + "} : " + out["labels"]
+    )
+    return pd.DataFrame(
+        {
+            "log_id": out["log_id"],
+            "window_start": out["window_start_ms"],
+            "window_end": out["window_end_ms"],
+            "n_members": out["n_members"].astype("int64"),
+            "line": text,
+        }
+    )
+
+
+SESSION_LINE_SCHEMA = (
+    "log_id bigint, window_start bigint, window_end bigint, n_members bigint, line string"
+)
+
+
+def log_window_apply(
+    spark: SparkSession,
+    tables_dir: str,
+    func=session_line,
+    schema: str = SESSION_LINE_SCHEMA,
+    gap_ms: int = GLOBAL_GAP_MS,
+    batched: bool = True,
+) -> DataFrame:
+    """Run a user function over each non-keyed session of a log with its kept members.
+
+    Sessions follow the watermark rules of ``log_global_sessions``. The
+    function sees the log, the bounds (ms) and every kept member
+    (seq, value, ts_ms, last, and its label in ``line``) in arrival order,
+    and may return any number of rows. The default prints the session line.
+    """
+    from eventide.operators.windows import apply_to_windows
+
+    members = session_members(spark, tables_dir, keyed=False, gap_ms=gap_ms).select(
+        "log_id", "window_start_ms", "window_end_ms", "seq", "value", "ts_ms", "last", "line"
+    )
+    return apply_to_windows(
+        members,
+        ["log_id", "window_start_ms", "window_end_ms"],
+        ["seq"],
+        func,
+        schema,
+        batched=batched,
+    )
+
+
+def log_panes_merge(
+    spark: SparkSession, tables_dir: str, table_path: str | None = None, gap_ms: int = KEYED_GAP_MS
+) -> DataFrame:
+    """Write early-result panes into a pane table, replacing each input log's panes.
+
+    Panes of logs absent from the input stay; a log in the input keeps
+    exactly its recomputed panes, so reruns never duplicate rows. Without a
+    table path the panes the table would receive are returned.
+    """
+    from eventide.sources import tables
+
+    panes = log_early_sessions(spark, tables_dir, gap_ms)
+    if table_path is None:
+        return panes
+    return tables.replace_groups(panes, table_path, ["log_id"])

@@ -95,3 +95,43 @@ SELECT location, make_timestamp(prev_last * 1000) AS silent_from,
        make_timestamp(first_ms * 1000) AS silent_to, first_ms - prev_last AS duration_ms
 FROM o WHERE prev_last IS NOT NULL
 """
+
+
+def room_sessions_late(
+    spark: SparkSession, tables_dir: str, gap_ms: int = REPORT_GAP_MS, n_blocks: int | None = None
+) -> DataFrame:
+    """Reporting sessions as a zero-delay stream closes them.
+
+    Readings are handled in arrival order with the feed watermark they saw;
+    a session closed before a late reading arrives stays closed, and a
+    reading whose merged session is already closed is dropped.
+    """
+    from eventide.operators import session_panes as sp
+    from eventide.plans.room_lateness import readings_with_watermark
+
+    recs = readings_with_watermark(spark, tables_dir, n_blocks=n_blocks).select(
+        "location",
+        "reading_id",
+        F.unix_micros("received_at").alias("recv_us"),
+        F.col("time").alias("ts_ms"),
+        "wm_ms",
+        "temp",
+    )
+    rows = sp.track_sessions(
+        recs,
+        keys=["location"],
+        order_by=["recv_us", "reading_id"],
+        seq_col="reading_id",
+        amount_col="temp",
+        gap_ms=gap_ms,
+        exact_order=False,
+        outputs=[sp.SESSIONS],
+        component_block_ms=SESSION_BLOCK_MS,
+    )
+    return rows.where(F.col("out") == sp.SESSIONS).select(
+        "location",
+        F.timestamp_millis("window_start_ms").alias("session_start"),
+        F.timestamp_millis("window_end_ms").alias("session_end"),
+        F.col("n_rows").alias("n_readings"),
+        to_celsius(F.col("total") / F.col("n_rows")).alias("avg_temp_c"),
+    )
