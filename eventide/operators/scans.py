@@ -58,14 +58,18 @@ def running(
     local_w = (
         Window.partitionBy(*part, block).orderBy(*orders).rowsBetween(Window.unboundedPreceding, end)
     )
-    with_local = df.withColumn("_scan_local", agg(value_col).over(local_w))
+    # One shuffle by (key, block) feeds both the local windows and the block
+    # totals, so the input is computed once and both branches read the same
+    # shuffle output.
+    shuffled = df.repartition(*part, block)
+    with_local = shuffled.withColumn("_scan_local", agg(value_col).over(local_w))
 
     block_order = F.col(block).desc() if reverse else F.col(block).asc()
     carry_w = Window.partitionBy(*part).orderBy(block_order).rowsBetween(
         Window.unboundedPreceding, -1
     )
     totals = (
-        df.groupBy(*part, block)
+        shuffled.groupBy(*part, block)
         .agg(agg(value_col).alias("_scan_block"))
         .select(*part, block, agg("_scan_block").over(carry_w).alias("_scan_carry"))
     )

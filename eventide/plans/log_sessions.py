@@ -17,6 +17,7 @@ from eventide.operators import session_panes as sp
 from eventide.operators.watermarks import log_clock, next_rise, rise_at_or_after
 from eventide.operators.windows import sorted_members
 from eventide.plans.common import raw_log
+from eventide.session import materialize
 from eventide.sources.arrival_log import distinct_elements, with_label
 
 KEYED_GAP_MS = 5
@@ -38,7 +39,7 @@ def session_records(
     elements = distinct_elements(raw).withColumn("wm_us", F.unix_micros("wm_ts"))
     clocked = log_clock(elements)
     if exact_order:
-        clocked = next_rise(clocked)
+        clocked = materialize(next_rise(clocked))
     is_record = F.col("wm_ts").isNull() & F.col("ts").isNotNull()
     cols = [
         "log_id",
@@ -65,7 +66,7 @@ def session_records(
         ).drop("_probe")
     if labels:
         recs = with_label(recs)
-    return recs
+    return materialize(recs) if exact_order else recs
 
 
 def _run(
@@ -157,7 +158,7 @@ def log_session_members(
 
 
 def _panes(rows: DataFrame, keys: list[str]) -> DataFrame:
-    return sp.number_panes(rows.where(F.col("out") == sp.PANES), keys)
+    return sp.number_panes(materialize(rows.where(F.col("out") == sp.PANES)), keys)
 
 
 def log_sessions_allowed_lateness(
