@@ -34,7 +34,7 @@ from eventide.operators.session_engine import NO_WM, Record, SessionTracker
 from eventide.sources import schemas
 from eventide.sources.readings import is_valid
 
-END_OF_FEED = dt.datetime(9999, 1, 1, tzinfo=dt.timezone.utc)
+END_OF_FEED = dt.datetime(2200, 1, 1, tzinfo=dt.timezone.utc)
 # Sums are carried as integers of this many units per degree (six decimals).
 UNITS = 1_000_000
 

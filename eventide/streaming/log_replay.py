@@ -31,7 +31,7 @@ from eventide.operators.session_engine import NEVER, NO_WM, Record, SessionTrack
 from eventide.sources import schemas
 
 # A marker at or after this instant ends its log.
-END_OF_LOG = dt.datetime(9999, 1, 1, tzinfo=dt.timezone.utc)
+END_OF_LOG = dt.datetime(2200, 1, 1, tzinfo=dt.timezone.utc)
 END_OF_LOG_MS = int(END_OF_LOG.timestamp() * 1000)
 
 OUTPUT_SCHEMA = (

@@ -39,6 +39,7 @@ def frame(rows: list[dict]) -> pd.DataFrame:
     df["seq"] = df["seq"].astype("int64")
     df["key"] = df["key"].astype("int32")
     df["last"] = df["last"].astype("boolean")
+    df["value"] = df["value"].astype("string")
     for c in ("ts", "wm_ts"):
         df[c] = pd.to_datetime(df[c], utc=True).astype("datetime64[us, UTC]")
     return df
