@@ -37,7 +37,7 @@ NO_WM = -(1 << 62)
 NEVER = 1 << 62
 
 
-@dataclass
+@dataclass(slots=True)
 class Record:
     seq: int
     ts: int
@@ -50,7 +50,7 @@ class Record:
     amount: int = 0  # value to sum per session, in integer units
 
 
-@dataclass
+@dataclass(slots=True)
 class Pane:
     start: int
     end: int
@@ -106,6 +106,9 @@ class SessionTracker:
         self.panes: list[Pane] = []
         self.closed: list[Session] = []
         self.dropped: list[Record] = []
+        # Timers registered since the last advance are never due at the same
+        # watermark, so an advance without a rise has nothing to do.
+        self._advanced_to = NO_WM - 1
 
     # -- timers -------------------------------------------------------------
 
@@ -116,6 +119,10 @@ class SessionTracker:
 
     def advance(self, wm: int) -> None:
         """Fire every timer the watermark ``wm`` has reached, in time order."""
+        if wm <= self._advanced_to or not self.open:
+            self._advanced_to = max(self._advanced_to, wm)
+            return
+        self._advanced_to = wm
         due = []
         for s in self.open:
             for req in s.requests:

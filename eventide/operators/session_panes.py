@@ -19,7 +19,6 @@ task either.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from typing import Any
 
@@ -65,12 +64,6 @@ COMPONENT_BLOCK_MS = 1_000
 AMOUNT_UNITS = 1_000_000
 
 
-def _int_or(value, default: int) -> int:
-    if value is None or (isinstance(value, float) and math.isnan(value)):
-        return default
-    return int(value)
-
-
 def _frame(rows: dict) -> pd.DataFrame:
     pdf = pd.DataFrame(rows)
     for name in _INT_FIELDS:
@@ -143,18 +136,21 @@ def track_sessions(
             out = {n: [] for n in [*key_names, *[f for f, _ in _OUT_FIELDS]]}
             groups = list(zip(*[pdf[c].tolist() for c in group_cols]))
             order = list(zip(*[pdf[c].tolist() for c in order_by]))
-            seqs = pdf[seq_col].tolist()
+            seqs = pdf[seq_col].astype("int64").tolist()
             amounts = (
                 [round(v * AMOUNT_UNITS) for v in pdf[amount_col].tolist()]
                 if amount_col else None
             )
-            ts = pdf["ts_ms"].tolist()
-            wm = pdf["wm_ms"].tolist()
-            flags = pdf["last"].tolist() if "last" in pdf else [False] * len(pdf)
+            ts = pdf["ts_ms"].astype("int64").tolist()
+            wm = pdf["wm_ms"].fillna(NO_WM).astype("int64").tolist()
+            flags = (
+                pdf["last"].fillna(False).astype(bool).tolist() if "last" in pdf
+                else [False] * len(pdf)
+            )
             if exact_order:
-                nr = pdf["next_rise_ms"].tolist()
-                r_ts = pdf["rise_at_ts"].tolist()
-                r_end = pdf["rise_at_end"].tolist()
+                nr = pdf["next_rise_ms"].fillna(NEVER).astype("int64").tolist()
+                r_ts = pdf["rise_at_ts"].fillna(NEVER).astype("int64").tolist()
+                r_end = pdf["rise_at_end"].fillna(NEVER).astype("int64").tolist()
             labels = pdf["label"].tolist() if has_label else None
             values = pdf["value"].tolist() if has_value else None
             for i in range(len(order)):
@@ -166,26 +162,26 @@ def track_sessions(
                 if previous is not None and order[i] <= previous:
                     raise RuntimeError("session input lost its arrival order")
                 previous = order[i]
-                flag = bool(flags[i]) if flags[i] is not None else False
+                flag = flags[i]
                 payload = ()
                 if with_members:
                     payload = (
                         labels[i] if labels else None,
                         values[i] if values else None,
-                        int(ts[i]),
+                        ts[i],
                         flag,
                     )
                 tracker.add(
                     Record(
-                        seq=int(seqs[i]),
-                        amount=amounts[i] if amounts else 0,
-                        ts=int(ts[i]),
-                        flag=flag,
-                        wm=_int_or(wm[i], NO_WM),
-                        next_rise=_int_or(nr[i], NEVER) if exact_order else NEVER,
-                        rise_at_ts=_int_or(r_ts[i], NEVER) if exact_order else NEVER,
-                        rise_at_end=_int_or(r_end[i], NEVER) if exact_order else NEVER,
-                        payload=payload,
+                        seqs[i],
+                        ts[i],
+                        flag,
+                        wm[i],
+                        nr[i] if exact_order else NEVER,
+                        r_ts[i] if exact_order else NEVER,
+                        r_end[i] if exact_order else NEVER,
+                        payload,
+                        amounts[i] if amounts else 0,
                     )
                 )
             if tracker is not None:
