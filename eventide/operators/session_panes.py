@@ -7,10 +7,11 @@ records of its own batch session: the groups are independent, and a key
 that is hot is split into its many batch sessions instead of one task.
 
 Inside a group the rows must be seen in arrival order. They are hash
-partitioned by group and sorted by (group, arrival) before the grouped map,
-which then keeps that order; the map reads the group as a stream of Arrow
-batches, so memory holds only the open sessions, not the group. The order
-is checked while reading.
+partitioned by group and sorted by (group, arrival); ``mapInPandas`` then
+walks each partition's sorted Arrow batches, running one state machine per
+group in turn, so many small groups share one Python call and memory holds
+only the open sessions, never a whole group. The order is checked while
+reading.
 
 Panes are numbered per key by their emission key ``(w_emit, phase, t)``
 with a blocked running count, so numbering never sorts a whole key in one

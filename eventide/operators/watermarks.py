@@ -109,16 +109,25 @@ def rise_at_or_after(
 
 
 def arrival_blocks(
-    df: DataFrame, *, arrival_us: str, n_blocks: int, name: str = "arrival_block"
+    df: DataFrame,
+    *,
+    arrival_us: str,
+    n_blocks: int,
+    name: str = "arrival_block",
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Cut the arrival order into about ``n_blocks`` ranges of equal row count.
 
     The cut points are approximate quantiles of ``arrival_us``, computed by a
-    distributed sketch; only the ``n_blocks`` cut values reach the driver.
-    Rows with equal arrival time share a block, so blocks never split a tie.
+    distributed sketch over ``sample`` (default ``df``; any frame with the
+    same arrival column, such as the raw scan before deduplication, will do
+    since the cuts only balance the blocks). Only the ``n_blocks`` cut values
+    reach the driver. Rows with equal arrival time share a block, so blocks
+    never split a tie.
     """
     probs = [i / n_blocks for i in range(1, n_blocks)]
-    cuts = df.approxQuantile(arrival_us, probs, 1.0 / (4 * n_blocks)) if probs else []
+    source = sample if sample is not None else df
+    cuts = source.approxQuantile(arrival_us, probs, 1.0 / (4 * n_blocks)) if probs else []
     splits = [float("-inf")] + sorted({float(c) for c in cuts}) + [float("inf")]
     as_double = df.withColumn("_arrival_d", F.col(arrival_us).cast("double"))
     if len(splits) == 2:
@@ -136,15 +145,22 @@ def feed_watermark(
     delay_ms: int = 0,
     time_col: str = "time",
     name: str = "wm_ms",
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Zero-delay (or ``delay_ms``) watermark at arrival for distinct valid readings.
 
     ``wm_ms`` is the largest event time among readings that arrived strictly
     earlier in (received_at, reading_id) order, minus the delay; null for the
-    first reading. Never decreases along arrival order.
+    first reading. Never decreases along arrival order. ``sample`` (with a
+    ``received_at`` column) may stand in for ``valid`` when choosing blocks.
     """
     with_us = valid.withColumn("_recv_us", F.unix_micros("received_at"))
-    blocked = arrival_blocks(with_us, arrival_us="_recv_us", n_blocks=n_blocks, name="_ablk")
+    cut_source = (sample if sample is not None else valid).select(
+        F.unix_micros("received_at").alias("_recv_us")
+    )
+    blocked = arrival_blocks(
+        with_us, arrival_us="_recv_us", n_blocks=n_blocks, name="_ablk", sample=cut_source
+    )
     scanned = running(
         blocked,
         partition_by=[],

@@ -16,7 +16,8 @@ from eventide.functions.celsius import exact_mean, to_celsius
 from eventide.operators.lateness import is_behind, pair_is_late
 from eventide.operators.watermarks import feed_watermark
 from eventide.operators.windows import with_sliding, with_tumbling
-from eventide.plans.common import default_blocks, valid
+from eventide.plans.common import default_blocks, raw_readings
+from eventide.sources.readings import valid_readings
 from eventide.plans.rooms import SLIDE_EVERY_MS, SLIDE_SIZE_MS, TUMBLE_MS, VALID_READINGS_SQL
 
 
@@ -24,10 +25,12 @@ def readings_with_watermark(
     spark: SparkSession, tables_dir: str, delay_ms: int = 0, n_blocks: int | None = None
 ) -> DataFrame:
     """Valid distinct readings with ``wm_ms``, their watermark at arrival."""
+    raw = raw_readings(spark, tables_dir)
     return feed_watermark(
-        valid(spark, tables_dir),
+        valid_readings(raw),
         n_blocks=n_blocks or default_blocks(spark),
         delay_ms=delay_ms,
+        sample=raw,
     )
 
 
