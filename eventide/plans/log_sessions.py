@@ -27,10 +27,19 @@ EARLY_LINE_PREFIX = "[apply] "
 
 
 def session_records(
-    raw: DataFrame, *, gap_ms: int, exact_order: bool = True, labels: bool = False
+    raw: DataFrame,
+    *,
+    gap_ms: int,
+    exact_order: bool = True,
+    labels: bool = False,
+    early_when: F.Column | None = None,
 ) -> DataFrame:
     """Records with their watermark and, for ``exact_order``, the clock-rise facts.
 
+    ``early_when`` is the completion predicate: a boolean expression over
+    the raw columns marking records that ask for an early result (default:
+    the ``last`` flag, null read as false). It becomes the ``last`` column.
+
     ``wm_ms`` is the log watermark at the record; ``next_rise_ms`` the value
     of the first clock advance after it; ``rise_at_ts`` and ``rise_at_end``
     the first advances reaching the record's time and its interval's last
@@ -47,7 +56,9 @@ def session_records(
         "key",
         "value",
         F.unix_millis("ts").alias("ts_ms"),
-        F.coalesce("last", F.lit(False)).alias("last"),
+        F.coalesce(
+            early_when if early_when is not None else F.col("last"), F.lit(False)
+        ).alias("last"),
         "wm_ms",
     ]
     if exact_order:
@@ -82,9 +93,14 @@ def _run(
     labels: bool = False,
     line_prefix: str | None = None,
     session_lines: bool = False,
+    early_when: F.Column | None = None,
 ) -> DataFrame:
     recs = session_records(
-        raw_log(spark, tables_dir), gap_ms=gap_ms, exact_order=exact_order, labels=labels
+        raw_log(spark, tables_dir),
+        gap_ms=gap_ms,
+        exact_order=exact_order,
+        labels=labels,
+        early_when=early_when,
     )
     keys = ["log_id", "key"] if keyed else ["log_id"]
     return sp.track_sessions(
@@ -190,8 +206,12 @@ def early_panes(
     gap_ms: int = KEYED_GAP_MS,
     lateness_ms: int = 0,
     lines: bool = False,
+    early_when: F.Column | None = None,
 ) -> DataFrame:
-    """Panes of the early-result session job with ``pane_no`` per key (or per log)."""
+    """Panes of the early-result session job with ``pane_no`` per key (or per log).
+
+    ``early_when`` replaces the ``last`` flag as the completion predicate.
+    """
     rows = _run(
         spark,
         tables_dir,
@@ -202,6 +222,7 @@ def early_panes(
         early=True,
         labels=lines,
         line_prefix=EARLY_LINE_PREFIX if lines else None,
+        early_when=early_when,
     )
     return _panes(rows, ["log_id", "key"] if keyed else ["log_id"])
 

@@ -160,8 +160,12 @@ def run_feed_stream(
     checkpoint_dir: str,
     files_per_batch: int = 1,
     available_now: bool = True,
+    sink_format: str = "parquet",
 ):
-    """Start (or resume) a windowed feed job; returns the streaming query handle."""
+    """Start (or resume) a windowed feed job; returns the streaming query handle.
+
+    ``sink_format`` "console" prints each micro-batch instead of writing files.
+    """
     _use_rocksdb(spark)
     end = F.col("received_at") >= F.lit(END_OF_FEED)
     stream = (
@@ -181,11 +185,12 @@ def run_feed_stream(
         FeedReplay(job), OUTPUT_SCHEMA, "append", "None"
     )
     writer = (
-        out.writeStream.format("parquet")
-        .option("path", output_dir)
+        out.writeStream.format(sink_format)
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("append")
     )
+    if sink_format != "console":
+        writer = writer.option("path", output_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

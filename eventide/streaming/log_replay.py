@@ -214,8 +214,12 @@ def run_log_stream(
     checkpoint_dir: str,
     files_per_batch: int = 1,
     available_now: bool = True,
+    sink_format: str = "parquet",
 ):
-    """Start (or resume) a log replay; returns the streaming query handle."""
+    """Start (or resume) a log replay; returns the streaming query handle.
+
+    ``sink_format`` "console" prints each micro-batch instead of writing files.
+    """
     spark.conf.set(
         "spark.sql.streaming.stateStore.providerClass",
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -225,11 +229,12 @@ def run_log_stream(
         LogReplay(job), OUTPUT_SCHEMA, "append", "None"
     )
     writer = (
-        out.writeStream.format("parquet")
-        .option("path", output_dir)
+        out.writeStream.format(sink_format)
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("append")
     )
+    if sink_format != "console":
+        writer = writer.option("path", output_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
