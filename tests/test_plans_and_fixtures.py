@@ -77,5 +77,5 @@ def test_completion_predicate_is_a_column(spark, scratch_dir):
     # Both the request at 4 and the deadline at 10 fire at W12; the deadline
     # finds no new rows, so the session has only its early pane.
     assert list(got["pane"]) == ["early"]
-    assert list(ms(got["fire_ts"])) == [4]
+    assert list(got["fire_ts_ms"]) == [4]
     assert list(got["n_rows"]) == [3]
