@@ -47,9 +47,29 @@ def running(
     ``inclusive`` counts the current row as well. Nulls are ignored; a row
     with nothing before it gets null (or 0 for ``sum``).
     """
-    agg = _AGGS[how]
+    return running_many(
+        df,
+        partition_by=partition_by,
+        block=block,
+        order_by=order_by,
+        aggregates=[(value, how, name)],
+        reverse=reverse,
+        inclusive=inclusive,
+    )
+
+
+def running_many(
+    df: DataFrame,
+    *,
+    partition_by: Sequence[str],
+    block: str,
+    order_by: Sequence[str | Column],
+    aggregates: Sequence[tuple[str | Column, str, str]],
+    reverse: bool = False,
+    inclusive: bool = False,
+) -> DataFrame:
+    """Several running aggregates ``(value, how, name)`` along one order, in one pass."""
     part = list(partition_by)
-    value_col = F.col(value) if isinstance(value, str) else value
     orders = []
     for o in order_by:
         c = F.col(o) if isinstance(o, str) else o
@@ -59,24 +79,29 @@ def running(
         Window.partitionBy(*part, block).orderBy(*orders).rowsBetween(Window.unboundedPreceding, end)
     )
     # One shuffle by (key, block) feeds both the local windows and the block
-    # totals, so the input is computed once and both branches read the same
-    # shuffle output.
+    # totals, so both branches read the same shuffle output.
     shuffled = df.repartition(*part, block)
-    with_local = shuffled.withColumn("_scan_local", agg(value_col).over(local_w))
+    specs = []
+    for i, (value, how, name) in enumerate(aggregates):
+        col = F.col(value) if isinstance(value, str) else value
+        specs.append((col, _AGGS[how], how, name, f"_scan_local{i}", f"_scan_block{i}", f"_scan_carry{i}"))
+    with_local = shuffled
+    for col, agg, _how, _name, local, _blk, _carry in specs:
+        with_local = with_local.withColumn(local, agg(col).over(local_w))
 
     block_order = F.col(block).desc() if reverse else F.col(block).asc()
     carry_w = Window.partitionBy(*part).orderBy(block_order).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    totals = (
-        shuffled.groupBy(*part, block)
-        .agg(agg(value_col).alias("_scan_block"))
-        .select(*part, block, agg("_scan_block").over(carry_w).alias("_scan_carry"))
+    totals = shuffled.groupBy(*part, block).agg(
+        *[agg(col).alias(blk) for col, agg, _h, _n, _l, blk, _c in specs]
+    ).select(
+        *part, block, *[agg(blk).over(carry_w).alias(carry) for _c, agg, _h, _n, _l, blk, carry in specs]
     )
     joined = with_local.join(totals, on=[*part, block], how="left")
-    return joined.withColumn(
-        name, _combine(how, F.col("_scan_local"), F.col("_scan_carry"))
-    ).drop("_scan_local", "_scan_carry")
+    for _col, _agg, how, name, local, _blk, carry in specs:
+        joined = joined.withColumn(name, _combine(how, F.col(local), F.col(carry))).drop(local, carry)
+    return joined
 
 
 def rank_in_order(

@@ -27,9 +27,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventide.functions.labels import window_text
 from eventide.operators.gap_sessions import assign_sessions
-from eventide.operators.scans import rank_in_order
+from eventide.operators.scans import rank_in_order, running_many
 from eventide.operators.session_engine import NEVER, NO_WM, Record, SessionTracker
+from eventide.session import materialize
 
 PANES = "pane"
 SESSIONS = "session"
@@ -87,6 +89,7 @@ def track_sessions(
     line_prefix: str | None = None,
     session_lines: bool = False,
     component_block_ms: int = COMPONENT_BLOCK_MS,
+    arrival_block: F.Column | None = None,
 ) -> DataFrame:
     """Sessions under the watermark each record saw, as rows of kind ``outputs``.
 
@@ -97,6 +100,12 @@ def track_sessions(
     ``exact_order`` it also needs ``next_rise_ms``, ``rise_at_ts`` and
     ``rise_at_end`` (see ``log_rise_facts``). A ``label`` column feeds pane
     and session lines.
+
+    With ``arrival_block`` (a block number that grows along arrival order)
+    and a job without early requests or allowed lateness, batch sessions
+    that the watermark cannot split are answered in Spark without the state
+    machine: those where every record arrives touching the records before
+    it while their session is still open (see ``simple_sessions``).
     """
     key_names = list(keys)
     wanted = set(outputs)
@@ -229,11 +238,109 @@ def track_sessions(
                         ts_ms=ts_ms, value=value, last=last, line=label)
         tracker.closed.clear()
 
-    return (
-        grouped.repartition(*group_cols)
-        .sortWithinPartitions(*group_cols, *order_by)
-        .mapInPandas(run, schema)
+    def engine(rows: DataFrame) -> DataFrame:
+        return (
+            rows.repartition(*group_cols)
+            .sortWithinPartitions(*group_cols, *order_by)
+            .mapInPandas(run, schema)
+        )
+
+    if arrival_block is None or early or lateness_ms or PANES in wanted:
+        return engine(grouped)
+    marked = simple_sessions(
+        grouped, keys=key_names, order_by=order_by, gap_ms=gap_ms, arrival_block=arrival_block
     )
+    easy = _simple_rows(
+        marked.where(F.col("_simple")), key_names, gap_ms, wanted, seq_col, amount_col,
+        session_lines,
+    )
+    hard = engine(marked.where(~F.col("_simple")).drop("_simple"))
+    return hard.unionByName(easy.select(*hard.columns))
+
+
+def simple_sessions(
+    grouped: DataFrame,
+    *,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    gap_ms: int,
+    arrival_block: F.Column,
+) -> DataFrame:
+    """Mark batch sessions (``_comp``) that come out whole under their watermarks.
+
+    Along arrival order, let ``lo`` and ``hi`` be the least and greatest event
+    time of the session's earlier records. If the first record's own
+    interval is open on arrival and every later record lies within one gap
+    of ``[lo, hi]`` and arrives while ``hi + gap - 1`` is ahead of its
+    watermark, then at every arrival the records so far form one open
+    session that the new record joins: nothing closes early and nothing is
+    dropped, so the answer is the batch session itself.
+    """
+    group = [*keys, "_comp"]
+    scanned = running_many(
+        grouped.withColumn("_ablk", arrival_block),
+        partition_by=group,
+        block="_ablk",
+        order_by=list(order_by),
+        aggregates=[("ts_ms", "max", "_hi"), ("ts_ms", "min", "_lo")],
+    )
+    wm = F.coalesce(F.col("wm_ms"), F.lit(NO_WM))
+    ts, gap = F.col("ts_ms"), F.lit(gap_ms)
+    ok = F.when(F.col("_hi").isNull(), wm < ts + gap - 1).otherwise(
+        (ts >= F.col("_lo") - gap) & (ts <= F.col("_hi") + gap) & (wm < F.col("_hi") + gap - 1)
+    )
+    scanned = materialize(scanned.withColumn("_ok", ok.cast("int")).drop("_hi", "_lo", "_ablk"))
+    verdict = scanned.groupBy(*group).agg((F.min("_ok") == 1).alias("_simple"))
+    return materialize(scanned.join(verdict, on=group).drop("_ok"))
+
+
+def _simple_rows(rows, keys, gap_ms, wanted, seq_col, amount_col, session_lines) -> DataFrame:
+    """Engine-shaped output rows for sessions that need no state machine."""
+    group = [*keys, "_comp"]
+    nulls = {name: F.lit(None).cast(kind) for name, kind in _OUT_FIELDS}
+    total = (
+        F.sum(F.col(amount_col).cast("decimal(28,6)")).cast("double") if amount_col
+        else F.lit(None).cast("double")
+    )
+    aggs = [
+        F.min("ts_ms").alias("_start"),
+        (F.max("ts_ms") + F.lit(gap_ms)).alias("_end"),
+        F.count("*").alias("_n"),
+        total.alias("_total"),
+    ]
+    if session_lines:
+        members = F.array_sort(F.collect_list(F.struct(F.col(seq_col).alias("s"), F.col("label").alias("l"))))
+        aggs.append(F.array_join(F.transform(members, lambda m: m["l"]), ", ").alias("_labels"))
+    sessions = rows.groupBy(*group).agg(*aggs)
+    parts = []
+    if SESSIONS in wanted:
+        line = (
+            F.concat(window_text(F.col("_start"), F.col("_end")), F.lit(" : "), F.col("_labels"))
+            if session_lines else nulls["line"]
+        )
+        fields = dict(nulls, out=F.lit(SESSIONS), window_start_ms=F.col("_start"),
+                      window_end_ms=F.col("_end"), n_rows=F.col("_n"), line=line,
+                      n_panes=F.lit(1).cast("bigint"), total=F.col("_total"))
+        parts.append(sessions.select(*keys, *[fields[n].alias(n) for n, _ in _OUT_FIELDS]))
+    if MEMBERS in wanted:
+        bounds = sessions.select(*group, "_start", "_end")
+        joined = rows.join(bounds, on=group)
+        fields = dict(
+            nulls, out=F.lit(MEMBERS), window_start_ms=F.col("_start"), window_end_ms=F.col("_end"),
+            seq=F.col(seq_col).cast("bigint"), ts_ms=F.col("ts_ms"),
+            value=F.col("value") if "value" in rows.columns else nulls["value"],
+            last=F.col("last") if "last" in rows.columns else nulls["last"],
+            line=F.col("label") if "label" in rows.columns else nulls["line"],
+        )
+        parts.append(joined.select(*keys, *[fields[n].alias(n) for n, _ in _OUT_FIELDS]))
+    if not parts:
+        return rows.sparkSession.createDataFrame([], rows.select(*keys).schema).select(
+            *keys, *[nulls[n].alias(n) for n, _ in _OUT_FIELDS]
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def number_panes(panes: DataFrame, keys: Sequence[str], block_ms: int = 1_000) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import session_panes as sp
-from eventide.operators.watermarks import log_clock, next_rise, rise_at_or_after
+from eventide.operators.watermarks import log_clock, next_rise, rise_at_or_after, seq_block
 from eventide.operators.windows import sorted_members
 from eventide.plans.common import raw_log
 from eventide.session import materialize
@@ -94,6 +94,7 @@ def _run(
     line_prefix: str | None = None,
     session_lines: bool = False,
     early_when: F.Column | None = None,
+    split_simple: bool = False,
 ) -> DataFrame:
     recs = session_records(
         raw_log(spark, tables_dir),
@@ -114,6 +115,7 @@ def _run(
         outputs=outputs,
         line_prefix=line_prefix,
         session_lines=session_lines,
+        arrival_block=seq_block() if split_simple else None,
     )
 
 
@@ -121,10 +123,17 @@ def _ts(col: str) -> F.Column:
     return F.timestamp_millis(col)
 
 
-def log_sessions_late(spark: SparkSession, tables_dir: str, gap_ms: int = KEYED_GAP_MS) -> DataFrame:
-    """Keyed sessions, each emitted once when it closes; too-late records dropped."""
+def log_sessions_late(
+    spark: SparkSession, tables_dir: str, gap_ms: int = KEYED_GAP_MS, split_simple: bool = False
+) -> DataFrame:
+    """Keyed sessions, each emitted once when it closes; too-late records dropped.
+
+    ``split_simple`` answers batch sessions the watermark cannot split in
+    Spark and runs only the others through the state machine; it pays off
+    when the state machine dominates (very large keys), not on small tables.
+    """
     rows = _run(spark, tables_dir, keyed=True, gap_ms=gap_ms, outputs=[sp.SESSIONS],
-                exact_order=False)
+                exact_order=False, split_simple=split_simple)
     return rows.where(F.col("out") == sp.SESSIONS).select(
         "log_id",
         "key",
@@ -144,11 +153,11 @@ def log_dropped_records(spark: SparkSession, tables_dir: str, gap_ms: int = KEYE
 
 
 def session_members(
-    spark: SparkSession, tables_dir: str, *, keyed: bool, gap_ms: int
+    spark: SparkSession, tables_dir: str, *, keyed: bool, gap_ms: int, split_simple: bool = False
 ) -> DataFrame:
     """One row per (member, closed session) of the late-session job."""
     rows = _run(spark, tables_dir, keyed=keyed, gap_ms=gap_ms, outputs=[sp.MEMBERS],
-                exact_order=False, labels=True)
+                exact_order=False, labels=True, split_simple=split_simple)
     return rows.where(F.col("out") == sp.MEMBERS)
 
 
@@ -303,11 +312,13 @@ def log_early_vs_final(spark: SparkSession, tables_dir: str, gap_ms: int = KEYED
     )
 
 
-def log_global_sessions(spark: SparkSession, tables_dir: str, gap_ms: int = GLOBAL_GAP_MS) -> DataFrame:
+def log_global_sessions(
+    spark: SparkSession, tables_dir: str, gap_ms: int = GLOBAL_GAP_MS, split_simple: bool = False
+) -> DataFrame:
     """Non-keyed sessions per log under its watermarks, printed with their members."""
     rows = _run(
         spark, tables_dir, keyed=False, gap_ms=gap_ms, outputs=[sp.SESSIONS],
-        exact_order=False, labels=True, session_lines=True,
+        exact_order=False, labels=True, session_lines=True, split_simple=split_simple,
     )
     return rows.where(F.col("out") == sp.SESSIONS).select(
         "log_id",

@@ -14,6 +14,8 @@ from eventide.plans.rooms import VALID_READINGS_SQL
 REPORT_GAP_MS = 600_000
 # Time blocks for the session scans: wide against the gap, small against a week.
 SESSION_BLOCK_MS = 6 * 3_600_000
+# Arrival-time blocks for scans along arrival order.
+ARRIVAL_BLOCK_US = 60 * 1_000_000
 
 
 def reporting_sessions(
@@ -98,13 +100,18 @@ FROM o WHERE prev_last IS NOT NULL
 
 
 def room_sessions_late(
-    spark: SparkSession, tables_dir: str, gap_ms: int = REPORT_GAP_MS, n_blocks: int | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    gap_ms: int = REPORT_GAP_MS,
+    n_blocks: int | None = None,
+    split_simple: bool = False,
 ) -> DataFrame:
     """Reporting sessions as a zero-delay stream closes them.
 
     Readings are handled in arrival order with the feed watermark they saw;
     a session closed before a late reading arrives stays closed, and a
     reading whose merged session is already closed is dropped.
+    ``split_simple`` answers sessions the watermark cannot split in Spark.
     """
     from eventide.operators import session_panes as sp
     from eventide.plans.room_lateness import readings_with_watermark
@@ -127,6 +134,10 @@ def room_sessions_late(
         exact_order=False,
         outputs=[sp.SESSIONS],
         component_block_ms=SESSION_BLOCK_MS,
+        arrival_block=(
+            F.floor(F.col("recv_us") / F.lit(ARRIVAL_BLOCK_US)).cast("bigint")
+            if split_simple else None
+        ),
     )
     return rows.where(F.col("out") == sp.SESSIONS).select(
         "location",

@@ -79,3 +79,14 @@ def test_completion_predicate_is_a_column(spark, scratch_dir):
     assert list(got["pane"]) == ["early"]
     assert list(got["fire_ts_ms"]) == [4]
     assert list(got["n_rows"]) == [3]
+
+
+def test_room_sessions_split_simple_matches(spark, small_dir):
+    from eventide.plans import room_sessions
+
+    plain = room_sessions.room_sessions_late(spark, small_dir).toPandas()
+    split = room_sessions.room_sessions_late(spark, small_dir, split_simple=True).toPandas()
+    key = ["location", "session_start", "session_end", "n_readings"]
+    assert plain[key].sort_values(key).values.tolist() == split[key].sort_values(key).values.tolist()
+    merged = plain.merge(split, on=key)
+    assert ((merged["avg_temp_c_x"] - merged["avg_temp_c_y"]).abs() < 1e-9).all()

@@ -116,3 +116,15 @@ def test_pane_counts_and_early_vs_final(spark, tables):
         first_no, n_panes = want[key]
         assert r.n_panes == n_panes
         assert r.rows_first == first_rows[(r.log_id, r.key, first_no)]
+
+
+def test_split_simple_sessions_give_the_same_answer(spark, tables):
+    ref = replay_all(_raw(tables), gap=5)
+    want = pd.DataFrame(ref["sessions"])[["log_id", "key", "window_start", "window_end", "n_rows"]]
+    got = _panes(log_sessions.log_sessions_late(spark, tables, split_simple=True).toPandas())
+    _same(got, want, ["log_id", "key", "window_start"])
+    plain = log_sessions.log_global_sessions(spark, tables).toPandas()
+    split = log_sessions.log_global_sessions(spark, tables, split_simple=True).toPandas()
+    assert sorted(zip(plain["log_id"], plain["line"])) == sorted(zip(split["log_id"], split["line"]))
+    members = log_sessions.session_members(spark, tables, keyed=False, gap_ms=3, split_simple=True)
+    assert members.count() == split["n_rows"].sum()
