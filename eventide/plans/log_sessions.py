@@ -40,6 +40,9 @@ def session_records(
     the raw columns marking records that ask for an early result (default:
     the ``last`` flag, null read as false). It becomes the ``last`` column.
 
+    The result feeds several scans that each read it twice, so it is written
+    once to the checkpoint folder.
+
     ``wm_ms`` is the log watermark at the record; ``next_rise_ms`` the value
     of the first clock advance after it; ``rise_at_ts`` and ``rise_at_end``
     the first advances reaching the record's time and its interval's last
@@ -77,7 +80,7 @@ def session_records(
         ).drop("_probe")
     if labels:
         recs = with_label(recs)
-    return materialize(recs) if exact_order else recs
+    return materialize(recs)
 
 
 def _run(

@@ -116,14 +116,18 @@ def room_sessions_late(
     from eventide.operators import session_panes as sp
     from eventide.plans.room_lateness import readings_with_watermark
 
-    recs = readings_with_watermark(spark, tables_dir, n_blocks=n_blocks).select(
+    from eventide.session import materialize
+
+    # The watermark scan feeds two more scans; write it once instead of
+    # recomputing it for each of their branches.
+    recs = materialize(readings_with_watermark(spark, tables_dir, n_blocks=n_blocks).select(
         "location",
         "reading_id",
         F.unix_micros("received_at").alias("recv_us"),
         F.col("time").alias("ts_ms"),
         "wm_ms",
         "temp",
-    )
+    ))
     rows = sp.track_sessions(
         recs,
         keys=["location"],
