@@ -323,6 +323,93 @@ def log_global_sessions_batch(
     return batch_sessions(records(raw_log(spark, tables_dir)), ["log_id"], gap_ms)
 
 
+def log_key_skew(spark: SparkSession, tables_dir: str, gap_ms: int = KEYED_GAP_MS) -> DataFrame:
+    """Per log, how much of it its busiest key and its biggest keyed session hold.
+
+    A key holding a large share of a log, or one session holding most of a
+    key, is what makes keyed window jobs lopsided; this report finds them.
+    The busiest key has the most records (ties: a non-null key, then the
+    smallest); the biggest session is the keyed gap session (as in
+    ``log_keyed_sessions``) with the most records (ties: a non-null key, the
+    smallest key, then the earliest start). Everything is partial
+    aggregation over the sessions, so a hot key is summed map-side and no
+    log's keys are gathered in one place.
+    """
+    rows = assign_sessions(
+        records(raw_log(spark, tables_dir)),
+        keys=["log_id", "key"],
+        ts_ms="ts_ms",
+        gap_ms=gap_ms,
+        block_ms=LOG_SESSION_BLOCK_MS,
+        tiebreak=["seq"],
+    )
+    sessions = rows.groupBy("log_id", "key", "session_start_ms").agg(
+        F.count("*").alias("n_rows"), F.max("ts_ms").alias("last_ms")
+    )
+    per_key = sessions.groupBy("log_id", "key").agg(
+        F.sum("n_rows").alias("n_key"),
+        F.min(
+            F.struct(
+                (-F.col("n_rows")).alias("neg_rows"),
+                F.col("session_start_ms").alias("start_ms"),
+                F.col("last_ms").alias("last_ms"),
+            )
+        ).alias("big"),
+    )
+    # Non-null keys sort first; the flag settles nulls, so the key itself breaks ties.
+    key_order = [F.col("key").isNull().alias("null_key")]
+    per_log = per_key.groupBy("log_id").agg(
+        F.sum("n_key").alias("n_records"),
+        F.count("key").alias("n_keys"),
+        F.min(F.struct((-F.col("n_key")).alias("neg"), *key_order, F.col("key"))).alias("top"),
+        F.min(
+            F.struct(
+                F.col("big.neg_rows").alias("neg"),
+                *key_order,
+                F.col("key"),
+                F.col("big.start_ms").alias("start_ms"),
+                F.col("big.last_ms").alias("last_ms"),
+            )
+        ).alias("big"),
+    )
+    return per_log.select(
+        "log_id",
+        "n_records",
+        "n_keys",
+        F.col("top.key").alias("top_key"),
+        (-F.col("top.neg")).alias("top_key_records"),
+        ((-F.col("top.neg")) / F.col("n_records")).alias("top_key_share"),
+        F.col("big.key").alias("biggest_session_key"),
+        (-F.col("big.neg")).alias("biggest_session_records"),
+        F.timestamp_millis("big.start_ms").alias("biggest_session_start"),
+        F.timestamp_millis(F.col("big.last_ms") + F.lit(gap_ms)).alias("biggest_session_end"),
+    )
+
+
+LOG_KEY_SKEW_SQL = f"""
+WITH {LOG_CLOCK_SQL}, g AS (
+  SELECT *, CASE WHEN ts_ms - lag(ts_ms) OVER (PARTITION BY log_id, key ORDER BY ts_ms, seq)
+                      <= {KEYED_GAP_MS} THEN 0 ELSE 1 END AS is_new
+  FROM r),
+s AS (SELECT *, sum(is_new) OVER (PARTITION BY log_id, key ORDER BY ts_ms, seq) AS sid FROM g),
+ss AS (SELECT log_id, key, min(ts_ms) AS start_ms, max(ts_ms) AS last_ms, count(*) AS n
+       FROM s GROUP BY log_id, key, sid),
+k AS (SELECT log_id, key, count(*) AS n FROM r GROUP BY log_id, key),
+tk AS (SELECT *, row_number() OVER (PARTITION BY log_id ORDER BY n DESC, key ASC NULLS LAST) AS rn
+       FROM k),
+bs AS (SELECT *, row_number() OVER (PARTITION BY log_id
+                                    ORDER BY n DESC, key ASC NULLS LAST, start_ms) AS rn
+       FROM ss),
+tot AS (SELECT log_id, count(*) AS n_records, count(DISTINCT key) AS n_keys FROM r GROUP BY log_id)
+SELECT tot.log_id, tot.n_records, tot.n_keys, tk.key AS top_key, tk.n AS top_key_records,
+       tk.n / tot.n_records AS top_key_share, bs.key AS biggest_session_key,
+       bs.n AS biggest_session_records, make_timestamp(bs.start_ms * 1000) AS biggest_session_start,
+       make_timestamp((bs.last_ms + {KEYED_GAP_MS}) * 1000) AS biggest_session_end
+FROM tot JOIN tk ON tk.log_id = tot.log_id AND tk.rn = 1
+         JOIN bs ON bs.log_id = tot.log_id AND bs.rn = 1
+"""
+
+
 def _batch_sessions_sql(keys: str, gap: int) -> str:
     return f"""
 WITH {LOG_CLOCK_SQL}, g AS (

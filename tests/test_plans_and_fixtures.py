@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from eventide.plans import log_sessions, logs, rooms
 from tests.conftest import ms
-from tests.logs_builder import log_rows, write_tables
+from tests.logs_builder import frame, log_rows, write_tables
 
 
 def _plan(df) -> str:
@@ -90,3 +91,34 @@ def test_room_sessions_split_simple_matches(spark, small_dir):
     assert plain[key].sort_values(key).values.tolist() == split[key].sort_values(key).values.tolist()
     merged = plain.merge(split, on=key)
     assert ((merged["avg_temp_c_x"] - merged["avg_temp_c_y"]).abs() < 1e-9).all()
+
+
+def test_key_skew_ties_nulls_and_copies(spark, scratch_dir):
+    # Log 1: keys 2 and 5 tie on three records, so the smaller key wins; keys 5
+    # and 7 tie on a two-record session, so key 5's wins. A copied element
+    # counts once. Log 2: the null key ties with key 9 and loses to it.
+    rows = (
+        log_rows("a@1 b@3 c@20", log_id=1, key=5, first_seq=1)
+        + log_rows("a@1 b@100 c@200", log_id=1, key=2, first_seq=10)
+        + log_rows("a@50 b@52", log_id=1, key=7, first_seq=20)
+        + log_rows("a@50", log_id=1, key=7, first_seq=20)
+        + log_rows("a@1 b@2 c@3 d@4", log_id=2, key=0, first_seq=1)
+        + log_rows("a@10 b@30 c@50 d@70", log_id=2, key=9, first_seq=10)
+    )
+    df = frame(rows)
+    df["key"] = df["key"].astype("Int32")
+    df.loc[(df["log_id"] == 2) & (df["key"] == 0), "key"] = pd.NA
+    tables = os.path.join(scratch_dir, "skew")
+    os.makedirs(tables)
+    df.to_parquet(os.path.join(tables, "arrival_log.parquet"), index=False)
+
+    got = logs.log_key_skew(spark, tables).toPandas().set_index("log_id")
+    one, two = got.loc[1], got.loc[2]
+    assert (one.n_records, one.n_keys, one.top_key, one.top_key_records) == (8, 3, 2, 3)
+    assert one.top_key_share == pytest.approx(3 / 8)
+    assert (one.biggest_session_key, one.biggest_session_records) == (5, 2)
+    assert one.biggest_session_start == pd.Timestamp("1970-01-01 00:00:00.001")
+    assert one.biggest_session_end == pd.Timestamp("1970-01-01 00:00:00.008")
+    assert (two.n_records, two.n_keys, two.top_key, two.top_key_records) == (8, 1, 9, 4)
+    assert pd.isna(two.biggest_session_key)  # the null key's single session of four
+    assert two.biggest_session_records == 4
