@@ -25,6 +25,14 @@ def test_window_aggregates_stay_in_the_jvm(spark, small_dir):
         assert "PushedFilters: [IsNotNull(location), IsNotNull(time), IsNotNull(temp)]" in plan
 
 
+def test_key_skew_is_partial_aggregation_in_the_jvm(spark, small_dir):
+    plan = _plan(logs.log_key_skew(spark, small_dir))
+    assert "Python" not in plan and "ArrowEval" not in plan
+    assert "SinglePartition" not in plan
+    assert "Cartesian" not in plan and "NestedLoopJoin" not in plan
+    assert "partial_min" in plan and "partial_sum" in plan
+
+
 def test_session_jobs_use_only_batched_python(spark, small_dir):
     plan = _plan(log_sessions.log_sessions_late(spark, small_dir))
     assert "MapInPandas" in plan
