@@ -19,17 +19,16 @@ def readings_ingest(
 ) -> DataFrame:
     """Validate, deduplicate and merge readings into the clean event-time table.
 
-    Invalid readings go to the quarantine (written when ``quarantine_path``
-    is given). The clean rows are merged by ``reading_id``: a reading already
+    Invalid readings go to the quarantine. Tables without a given path are
+    written to fresh folders in shared storage. The clean rows are merged by ``reading_id``: a reading already
     in the table is replaced by an equal row, so a rerun, or input that
     repeats earlier deliveries, leaves the table unchanged.
     """
     raw = raw_readings(spark, tables_dir)
     clean = clean_readings(raw)
-    if quarantine_path:
-        tables.merge_by_key(quarantined_readings(raw), quarantine_path, ["reading_id"])
-    if table_path is None:
-        return clean
+    quarantine_path = quarantine_path or tables.fresh_path(spark, "rejected_readings")
+    tables.merge_by_key(quarantined_readings(raw), quarantine_path, ["reading_id"])
+    table_path = table_path or tables.fresh_path(spark, "clean_readings")
     return tables.merge_by_key(clean, table_path, ["reading_id"])
 
 
@@ -66,15 +65,15 @@ def arrival_log_ingest(
 ) -> DataFrame:
     """Clean element table: one row per valid (log_id, seq), records told from markers.
 
-    With ``table_path`` the elements are merged into the table by
-    (log_id, seq), so rerunning leaves it unchanged.
+    The elements are merged into the table by (log_id, seq), so rerunning
+    leaves it unchanged; invalid ones go to the quarantine. Tables without a
+    given path are written to fresh folders in shared storage.
     """
     raw = raw_log(spark, tables_dir)
     clean = clean_elements(raw)
-    if quarantine_path:
-        tables.merge_by_key(quarantined_elements(raw), quarantine_path, ["log_id", "seq"])
-    if table_path is None:
-        return clean
+    quarantine_path = quarantine_path or tables.fresh_path(spark, "rejected_elements")
+    tables.merge_by_key(quarantined_elements(raw), quarantine_path, ["log_id", "seq"])
+    table_path = table_path or tables.fresh_path(spark, "clean_elements")
     return tables.merge_by_key(clean, table_path, ["log_id", "seq"])
 
 

@@ -18,6 +18,7 @@ from eventide.operators.watermarks import log_clock, next_rise, rise_at_or_after
 from eventide.operators.windows import sorted_members
 from eventide.plans.common import raw_log
 from eventide.session import materialize
+from eventide.sources import tables
 from eventide.sources.arrival_log import distinct_elements, with_label
 
 KEYED_GAP_MS = 5
@@ -251,6 +252,7 @@ def _pane_columns(keyed: bool = True, fire_ts: bool = True) -> list:
     return cols + ["n_rows", "n_new"]
 
 
+@tables.written
 def log_early_sessions(spark: SparkSession, tables_dir: str, gap_ms: int = KEYED_GAP_MS) -> DataFrame:
     """Keyed sessions with early panes at flagged records' times, then only on change."""
     return early_panes(spark, tables_dir, gap_ms=gap_ms).select(*_pane_columns())
@@ -274,6 +276,7 @@ def log_early_pane_lines(spark: SparkSession, tables_dir: str, gap_ms: int = KEY
     return panes.select("log_id", "key", "pane_no", _ts("fire_ts_ms").alias("fire_ts"), "pane", "line")
 
 
+@tables.written
 def log_global_early_sessions(
     spark: SparkSession, tables_dir: str, gap_ms: int = KEYED_GAP_MS
 ) -> DataFrame:
@@ -315,6 +318,7 @@ def log_early_vs_final(spark: SparkSession, tables_dir: str, gap_ms: int = KEYED
     )
 
 
+@tables.written
 def log_global_sessions(
     spark: SparkSession, tables_dir: str, gap_ms: int = GLOBAL_GAP_MS, split_simple: bool = False
 ) -> DataFrame:
@@ -399,12 +403,9 @@ def log_panes_merge(
     """Write early-result panes into a pane table, replacing each input log's panes.
 
     Panes of logs absent from the input stay; a log in the input keeps
-    exactly its recomputed panes, so reruns never duplicate rows. Without a
-    table path the panes the table would receive are returned.
+    exactly its recomputed panes, even if there are none, so reruns never
+    duplicate rows. Without ``table_path`` a new table is written.
     """
-    from eventide.sources import tables
-
-    panes = log_early_sessions(spark, tables_dir, gap_ms)
-    if table_path is None:
-        return panes
-    return tables.replace_groups(panes, table_path, ["log_id"])
+    panes = early_panes(spark, tables_dir, gap_ms=gap_ms).select(*_pane_columns())
+    logs = raw_log(spark, tables_dir).select("log_id")
+    return tables.replace_groups(panes, table_path or tables.fresh_path(spark, "log_panes"), logs)

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.labels import window_text
-from eventide.operators.gap_sessions import assign_sessions
+from eventide.operators.gap_sessions import gap_sessions
 from eventide.operators.lateness import is_behind, pair_is_late
 from eventide.operators.watermarks import log_clock
 from eventide.operators.windows import sorted_members, with_sliding
 from eventide.plans.common import raw_log
+from eventide.sources import tables
 from eventide.sources.arrival_log import distinct_elements, records, with_label
 
 SLIDE_SIZE_MS = 10
@@ -208,6 +209,7 @@ FROM c WHERE wm_ts <= f
 """
 
 
+@tables.written
 def log_sliding_members(
     spark: SparkSession,
     tables_dir: str,
@@ -290,22 +292,17 @@ FROM lp GROUP BY log_id, ws
 
 def batch_sessions(recs: DataFrame, keys: list[str], gap_ms: int) -> DataFrame:
     """Sessions over all records regardless of watermarks: bounds, rows, flagged rows."""
-    rows = assign_sessions(
+    sessions = gap_sessions(
         recs,
         keys=keys,
         ts_ms="ts_ms",
         gap_ms=gap_ms,
-        block_ms=LOG_SESSION_BLOCK_MS,
-        tiebreak=["seq"],
+        sums={"n_rows": F.count("*"), "n_flagged": F.count(F.when(F.col("last"), 1))},
     )
-    return rows.groupBy(*keys, "session_start_ms").agg(
-        F.max("ts_ms").alias("_last_ms"),
-        F.count("*").alias("n_rows"),
-        F.count(F.when(F.col("last"), 1)).alias("n_flagged"),
-    ).select(
+    return sessions.select(
         *keys,
         F.timestamp_millis("session_start_ms").alias("window_start"),
-        F.timestamp_millis(F.col("_last_ms") + F.lit(gap_ms)).alias("window_end"),
+        F.timestamp_millis(F.col("last_ms") + F.lit(gap_ms)).alias("window_end"),
         "n_rows",
         "n_flagged",
     )
@@ -335,16 +332,12 @@ def log_key_skew(spark: SparkSession, tables_dir: str, gap_ms: int = KEYED_GAP_M
     aggregation over the sessions, so a hot key is summed map-side and no
     log's keys are gathered in one place.
     """
-    rows = assign_sessions(
+    sessions = gap_sessions(
         records(raw_log(spark, tables_dir)),
         keys=["log_id", "key"],
         ts_ms="ts_ms",
         gap_ms=gap_ms,
-        block_ms=LOG_SESSION_BLOCK_MS,
-        tiebreak=["seq"],
-    )
-    sessions = rows.groupBy("log_id", "key", "session_start_ms").agg(
-        F.count("*").alias("n_rows"), F.max("ts_ms").alias("last_ms")
+        sums={"n_rows": F.count("*")},
     )
     per_key = sessions.groupBy("log_id", "key").agg(
         F.sum("n_rows").alias("n_key"),

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.celsius import exact_mean, to_celsius
-from eventide.operators.gap_sessions import assign_sessions
-from eventide.operators.scans import running
+from eventide.functions.celsius import exact_sum, to_celsius
+from eventide.operators.gap_sessions import gap_sessions
 from eventide.plans.common import valid
 from eventide.plans.rooms import VALID_READINGS_SQL
 
@@ -22,18 +21,16 @@ def reporting_sessions(
     spark: SparkSession, tables_dir: str, gap_ms: int = REPORT_GAP_MS
 ) -> DataFrame:
     """Sessions per room, ignoring arrival order: count, bounds (ms) and Celsius mean."""
-    rows = assign_sessions(
+    sessions = gap_sessions(
         valid(spark, tables_dir),
         keys=["location"],
         ts_ms="time",
         gap_ms=gap_ms,
-        block_ms=SESSION_BLOCK_MS,
-        tiebreak=["reading_id"],
+        sums={"n_readings": F.count("*"), "sum_f": exact_sum("temp")},
     )
-    return rows.groupBy("location", "session_start_ms").agg(
-        F.max("time").alias("last_ms"),
-        F.count("*").alias("n_readings"),
-        to_celsius(exact_mean("temp")).alias("avg_temp_c"),
+    mean = F.col("sum_f").cast("double") / F.col("n_readings")
+    return sessions.select(
+        "location", "session_start_ms", "last_ms", "n_readings", to_celsius(mean).alias("avg_temp_c")
     )
 
 
@@ -69,17 +66,9 @@ FROM s GROUP BY location, sid
 
 def room_outages(spark: SparkSession, tables_dir: str, gap_ms: int = REPORT_GAP_MS) -> DataFrame:
     """Silent stretches between consecutive reporting sessions of each room."""
-    sessions = reporting_sessions(spark, tables_dir, gap_ms).withColumn(
-        "_blk", F.floor(F.col("session_start_ms") / F.lit(SESSION_BLOCK_MS)).cast("bigint")
-    )
-    with_prev = running(
-        sessions,
-        partition_by=["location"],
-        block="_blk",
-        order_by=["session_start_ms"],
-        value="last_ms",
-        how="max",
-        name="prev_last_ms",
+    in_time = Window.partitionBy("location").orderBy("session_start_ms")
+    with_prev = reporting_sessions(spark, tables_dir, gap_ms).withColumn(
+        "prev_last_ms", F.lag("last_ms").over(in_time)
     )
     return with_prev.where(F.col("prev_last_ms").isNotNull()).select(
         "location",

@@ -35,6 +35,7 @@ def _ms_window(size_ms: int) -> str:
     return f"{size_ms} milliseconds"
 
 
+@tables.written
 def room_avg_table(spark: SparkSession, tables_dir: str, window_ms: int = TUMBLE_MS) -> DataFrame:
     """Celsius average per room and tumbling window, stamped with the window start.
 
@@ -74,25 +75,19 @@ def room_avg_sql(
     return spark.sql(ROOM_AVG_STATEMENT.format(view=view, size=_ms_window(window_ms)))
 
 
+@tables.written
 def room_avg_end_stamped(
     spark: SparkSession,
     tables_dir: str,
     window_ms: int = TUMBLE_MS,
-    output_path: str | None = None,
 ) -> DataFrame:
-    """(location, temp, time): the Celsius mean stamped with the window end in ms.
-
-    With ``output_path`` the result is also written there as a new table version.
-    """
-    rows = (
+    """(location, temp, time): the Celsius mean stamped with the window end in ms."""
+    return (
         with_tumbling(valid(spark, tables_dir), "time", window_ms)
         .groupBy("location", "window_end_ms")
         .agg(to_celsius(exact_mean("temp")).alias("temp"))
         .select("location", "temp", F.col("window_end_ms").alias("time"))
     )
-    if output_path:
-        return tables.replace_table(rows, output_path)
-    return rows
 
 
 ROOM_AVG_END_STAMPED_SQL = f"""
@@ -318,12 +313,11 @@ def room_avg_backfill_merge(
 
     Rows are upserted by (location, w_start) and table rows whose window no
     longer has a valid reading are removed, so a rerun, or a run over a
-    stale or partial table, leaves exactly the recomputed rows. Without a
-    table path the rows the table would hold are returned.
+    stale or partial table, leaves exactly the recomputed rows. Without
+    ``table_path`` a new table is written.
     """
     rows = room_avg_backfill(spark, tables_dir, window_ms)
-    if table_path is None:
-        return rows
+    table_path = table_path or tables.fresh_path(spark, "room_averages")
     return tables.merge_by_key(rows, table_path, ["location", "w_start"], delete_missing=True)
 
 

@@ -18,18 +18,15 @@ def synthetic_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return synthetic_feed(read_sim_configs(spark, table_path(tables_dir, "sim_configs")))
 
 
+@tables.written
 def synthetic_room_avg(
     spark: SparkSession,
     tables_dir: str,
     window_ms: int = TUMBLE_MS,
-    output_path: str | None = None,
 ) -> DataFrame:
-    """Generate the feed and average each room per tumbling window, in Celsius.
-
-    With ``output_path`` the averages are written there as a new table version.
-    """
+    """Generate the feed and average each room per tumbling window, in Celsius."""
     feed = with_tumbling(synthetic_readings(spark, tables_dir), "time", window_ms)
-    rows = feed.groupBy("config_id", "location", "window_start_ms").agg(
+    return feed.groupBy("config_id", "location", "window_start_ms").agg(
         F.count("*").alias("n_readings"), to_celsius(F.avg("temp")).alias("avg_temp_c")
     ).select(
         "config_id",
@@ -38,9 +35,6 @@ def synthetic_room_avg(
         "n_readings",
         "avg_temp_c",
     )
-    if output_path:
-        return tables.replace_table(rows, output_path)
-    return rows
 
 
 # Windows and counts follow from the settings alone.

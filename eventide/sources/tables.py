@@ -10,10 +10,13 @@ seeing the previous one, and a rerun simply writes the next version.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from eventide.session import checkpoint_dir
 
 _VERSION = re.compile(r"^v=(\d+)$")
 
@@ -79,20 +82,19 @@ def merge_by_key(
 
 
 def replace_groups(
-    new_rows: DataFrame, table_path: str, group_keys: Sequence[str]
+    new_rows: DataFrame, table_path: str, groups: DataFrame
 ) -> DataFrame:
-    """Replace every group present in ``new_rows`` with its new rows.
+    """Replace the rows of every group in ``groups`` (its columns are the group keys).
 
-    Groups absent from the input keep their rows; a group in the input keeps
-    nothing from earlier runs, so stale rows disappear.
+    Other groups keep their rows. A group without new rows ends empty, so
+    nothing stale from earlier runs remains.
     """
     spark = new_rows.sparkSession
     current = read_table(spark, table_path, new_rows.schema)
     if current is None:
         merged = new_rows
     else:
-        groups = new_rows.select(*group_keys).distinct()
-        kept = current.join(groups, on=list(group_keys), how="left_anti")
+        kept = current.join(groups.distinct(), on=groups.columns, how="left_anti")
         merged = kept.unionByName(new_rows)
     write_table(merged, table_path)
     return read_table(spark, table_path, new_rows.schema)
@@ -104,5 +106,21 @@ def replace_table(new_rows: DataFrame, table_path: str) -> DataFrame:
     return read_table(new_rows.sparkSession, table_path, new_rows.schema)
 
 
-def count_rows(df: DataFrame) -> int:
-    return df.select(F.count(F.lit(1))).first()[0]
+def fresh_path(spark: SparkSession, name: str) -> str:
+    """A new folder in shared storage, for a table whose place the caller leaves open."""
+    return f"{checkpoint_dir(spark)}/results/{name}-{uuid.uuid4().hex}"
+
+
+def written(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job write its result as a table and return what the table holds.
+
+    The job takes one more argument, ``output_path``; without it the table
+    gets a fresh folder in shared storage.
+    """
+
+    @wraps(job)
+    def run(spark: SparkSession, tables_dir: str, *args, output_path: str | None = None, **options):
+        rows = job(spark, tables_dir, *args, **options)
+        return replace_table(rows, output_path or fresh_path(spark, job.__name__))
+
+    return run
