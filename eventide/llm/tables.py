@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,3 +34,10 @@ def broadcast_if_small(table: DataFrame, most_rows: int = 4_000_000) -> DataFram
     Longer tables are left to a shuffle join.
     """
     return F.broadcast(table) if table.limit(most_rows + 1).count() <= most_rows else table
+
+
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 400) -> Iterator[pa.RecordBatch]:
+    """The same rows in pieces of at most ``rows``, so that little of a large batch is unpacked at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
