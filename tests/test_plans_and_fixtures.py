@@ -19,7 +19,7 @@ def _plan(df) -> str:
 
 def test_window_aggregates_stay_in_the_jvm(spark, small_dir):
     for job in (rooms.room_avg_table, rooms.room_sliding_avg, rooms.all_rooms_sliding_avg):
-        plan = _plan(job(spark, small_dir))
+        plan = _plan(getattr(job, "__wrapped__", job)(spark, small_dir))  # without the write
         assert "Python" not in plan and "ArrowEval" not in plan
         assert "SinglePartition" not in plan
         assert "PushedFilters: [IsNotNull(location), IsNotNull(time), IsNotNull(temp)]" in plan
