@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.tables import read
+from eventide.llm.tables import read, small_batches
 from eventide.llm.word_cache import WordCache
 
 SIGNS = re.compile(r"[\W_]+")
@@ -184,11 +184,13 @@ class LeakFinder:
 
     def __init__(self, rows: list[tuple[int, str, str]], threshold: float = 0.7, overlap: float = 0.8):
         self.index, self.threshold, self.overlap = ItemIndex(rows), threshold - 1e-9, overlap
-        self.cache = WordCache(self.measure, 1)
+        terms = self.index.terms
 
-    def measure(self, chunk: str) -> tuple[int]:
-        word = normal(chunk)
-        return (self.index.terms.get(word, 0) if word else -1,)
+        def measure(chunk: str) -> tuple[int]:
+            word = normal(chunk)
+            return (terms.get(word, 0) if word else -1,)
+
+        self.cache = WordCache(measure, 1)
 
     def find(self, texts: list[str | None]) -> list[list[Match]]:
         """For each text its matches, one per item, the passage with the best overlaps."""
@@ -263,7 +265,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.7, overla
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             finder = LeakFinder(shared.value, threshold, overlap)
             kinds = [pa.int64()] * 3 + [pa.float64()] * 3
-            for batch in batches:
+            for batch in small_batches(batches):
                 matches = finder.find(batch.column(1).to_pylist())
                 rows = [
                     (doc, m.item_id, m.passage, m.score, m.question_overlap, m.answer_overlap)
@@ -286,7 +288,7 @@ def drop_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.7, overla
 
         def keep(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             finder = LeakFinder(shared.value, threshold, overlap)
-            for batch in batches:
+            for batch in small_batches(batches):
                 matches = finder.find(batch.column(place).to_pylist())
                 yield batch.filter(pa.array([not hits for hits in matches], pa.bool_()))
 

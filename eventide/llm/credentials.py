@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.tables import read
+from eventide.llm.tables import read, small_batches
 
 KINDS = ["assign", "access", "hex", "guess"]
 
@@ -157,7 +157,7 @@ def scan_secrets(docs: DataFrame, ranked_words: list[str] = COMMON_WORDS, least_
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cost = GuessCost(ranked_words)
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
-        for batch in batches:
+        for batch in small_batches(batches):
             spans = [
                 [{"kind": k, "start": a, "end": b} for k, a, b in find_secrets(text, cost, least_cost)]
                 for text in batch.column(1).to_pylist()
@@ -174,7 +174,7 @@ def redact_secrets(docs: DataFrame, ranked_words: list[str] = COMMON_WORDS, leas
 
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cost = GuessCost(ranked_words)
-        for batch in batches:
+        for batch in small_batches(batches):
             columns = dict(zip(names, batch.columns))
             texts = [redact(t, find_secrets(t, cost, least_cost)) for t in columns["text"].to_pylist()]
             columns["text"] = pa.array(texts, batch.schema.field("text").type)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.tables import read
+from eventide.llm.tables import read, small_batches
 from eventide.llm.word_cache import WordCache
 
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -31,7 +31,7 @@ def held_out(key: Column) -> Column:
 
 
 class SuffixAutomaton:
-    """Accepts exactly the substrings of a reference text; a state is the dictionary of its steps."""
+    """Accepts exactly the substrings of a reference text; the last state, without steps, is for unseen symbols."""
 
     def __init__(self, text: str):
         steps: list[dict[str, int]] = [{}]
@@ -59,20 +59,16 @@ class SuffixAutomaton:
                         at = link[at]
                     link[to] = link[new] = copy
             last = new
-        for state in steps:
-            for symbol, to in state.items():
-                state[symbol] = steps[to]
-        self.start = steps[0]
+        self.steps = [*steps, {}]
 
     def phrases(self, text: str) -> int:
         """How many longest matches, one after the other, cover ``text``; an unseen symbol is one of its own."""
-        start, nowhere = self.start, {}
-        state, count = nowhere, 0
+        steps, count, state = self.steps, 0, -1
         for symbol in text:
-            state = state.get(symbol)
+            state = steps[state].get(symbol)
             if state is None:
                 count += 1
-                state = start.get(symbol, nowhere)
+                state = steps[0].get(symbol, -1)
         return count
 
 
@@ -86,7 +82,7 @@ class CrossParser:
 
     def word(self, word: str) -> list[int]:
         if (counts := self.known.get(word)) is None:
-            if len(self.known) > 400_000:
+            if len(self.known) > 200_000:
                 self.known.clear()
             padded = f" {word} "
             counts = self.known[word] = [len(padded), *(a.phrases(padded) for a in self.automata)]
@@ -100,7 +96,7 @@ class CrossParser:
 
 
 def reference_texts(
-    docs: DataFrame, texts_per_language: int = 256, letters_per_language: int = 200_000
+    docs: DataFrame, texts_per_language: int = 256, letters_per_language: int = 60_000
 ) -> dict[str, str]:
     """A bounded sample of the labelled texts for each language, as lower-case words.
 
@@ -141,7 +137,7 @@ def identify_language(docs: DataFrame, references: dict[str, str]) -> DataFrame:
         names = parser.names
         bits = np.array([math.log2(len(shared.value[name]) + 1) for name in names])
         cache = WordCache(parser.measure, 1 + len(names))
-        for batch in batches:
+        for batch in small_batches(batches):
             sums = cache.sums(batch.column(1).to_pylist())
             languages, scores = [UNKNOWN] * len(sums), np.zeros(len(sums))
             for i, (letters, *phrases) in enumerate(sums):

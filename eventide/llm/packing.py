@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from eventide.llm.piece_counts import byte_of_character
-from eventide.llm.tables import read, stored
+from eventide.llm.tables import read, small_batches, stored
 
 # How the byte-level vocabulary splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -72,7 +72,7 @@ def cut_pieces(docs: DataFrame, definition: str, capacity: int, end_id: int = 0)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = ByteTokenizer(shared.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 ids = tokenizer.encode(text or "") + end

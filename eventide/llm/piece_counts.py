@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.llm.tables import read
+from eventide.llm.tables import read, small_batches
 from eventide.llm.word_cache import WordCache
 
 END = 256  # stands after the last byte of a word
@@ -118,7 +118,7 @@ def count_pieces(docs: DataFrame, vocabulary: list[tuple[int, ...]]) -> DataFram
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = WordCache(PieceCounter(shared.value).measure, 2)
-        for batch in batches:
+        for batch in small_batches(batches):
             sums = cache.sums(batch.column(1).to_pylist()).astype(np.int64)
             yield pa.record_batch(
                 [batch.column(0), pa.array(sums[:, 0]), pa.array(sums[:, 1])], names=["doc_id", "n_words", "n_pieces"]

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.language import held_out
-from eventide.llm.tables import read, stored
+from eventide.llm.tables import read, small_batches, stored
 from eventide.llm.word_cache import WordCache
 
 OTHER, OFFENCE, THREAT, TARGET, NEGATION, REPORT = range(6)
@@ -32,6 +32,7 @@ WORD_CLASSES = {
     REPORT: "said says quoted called wrote dit écrit sagte schrieb dijo escribió",
 }
 CLAUSE_ENDS = tuple(".,;:!?|")
+SIGNS = ".,;:!?|*&%$#\"'()[]"
 THREAT_WEIGHT = 3.0
 
 Arcs = dict[tuple[str, int], tuple[str, float]]
@@ -65,6 +66,19 @@ def compose(*machines: Arcs) -> tuple[list[list[int]], list[list[float]]]:
     return steps, factors
 
 
+def word_measure(stems: dict[str, float]):
+    """A function giving a word's class, its weight and whether the clause ends after it."""
+    classes = {w: c for c, words in WORD_CLASSES.items() for w in words.split()}
+
+    def measure(chunk: str) -> tuple[int, float, bool]:
+        word = chunk.lower().strip(SIGNS)
+        weight = max((stems[stem] for stem in stems_of(word) if stem in stems), default=0.0)
+        word_class = OFFENCE if weight else classes.get(word, OTHER)
+        return word_class, THREAT_WEIGHT if word_class == TARGET else weight, chunk.endswith(CLAUSE_ENDS)
+
+    return measure
+
+
 @dataclass
 class ClauseGrammar:
     """Scores texts by their matched clauses, given the weights of offending word stems."""
@@ -75,15 +89,7 @@ class ClauseGrammar:
     )
 
     def __post_init__(self) -> None:
-        self.classes = {w: c for c, words in WORD_CLASSES.items() for w in words.split()}
-        self.cache = WordCache(self.measure, 3)
-
-    def measure(self, chunk: str) -> tuple[int, float, bool]:
-        """Class, weight and whether the clause ends after this word."""
-        word = chunk.lower().strip(".,;:!?|*&%$#\"'()[]")
-        weight = max((self.stems[stem] for stem in stems_of(word) if stem in self.stems), default=0.0)
-        word_class = OFFENCE if weight else self.classes.get(word, OTHER)
-        return word_class, THREAT_WEIGHT if word_class == TARGET else weight, chunk.endswith(CLAUSE_ENDS)
+        self.cache = WordCache(word_measure(self.stems), 3)
 
     def clause(self, classes: list[int], weights: list[float]) -> float:
         steps, factors = self.machine
@@ -124,10 +130,10 @@ def offending_stems(sample: DataFrame, least_share: float = 0.01, least_weight:
     """Stems found in at least ``least_share`` of the toxic texts, weighted by their log odds of being toxic."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [Counter(), Counter()]
             for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                words = {w.strip(".,;:!?|*&%$#\"'()[]") for w in text.lower().split()}
+                words = {w.strip(SIGNS) for w in text.lower().split()}
                 found[toxic].update({stem for word in words for stem in stems_of(word)})
             for toxic, counts in enumerate(found):
                 yield pa.record_batch(
@@ -189,7 +195,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_texts: int = 12_000) ->
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grammar = ClauseGrammar(stems)
-        for batch in batches:
+        for batch in small_batches(batches):
             x = grammar.features(batch.column(0).to_pylist())
             yield pa.record_batch([*map(pa.array, x.T), batch.column(1)], names=["a", "b", "c", "toxic"])
 
@@ -203,7 +209,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = model.scorer()
-        for batch in batches:
+        for batch in small_batches(batches):
             yield pa.record_batch([batch.column(0), pa.array(scorer(batch.column(1).to_pylist()))], names=["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
@@ -215,7 +221,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) ->
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = model.scorer()
-        for batch in batches:
+        for batch in small_batches(batches):
             yield batch.filter(pa.array(scorer(batch.column(place).to_pylist()) < threshold))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -15,7 +15,7 @@ import numpy as np
 class WordCache(dict):
     """Maps a white-space separated word to the row number of its measured values."""
 
-    def __init__(self, measure: Callable[[str], Sequence[float]], width: int, limit: int = 400_000):
+    def __init__(self, measure: Callable[[str], Sequence[float]], width: int, limit: int = 250_000):
         super().__init__()
         self.measure, self.width, self.limit = measure, width, limit
         self.values = array("d")
