@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventide.session import checkpoint_dir
 
 _VERSION = re.compile(r"^v=(\d+)$")
+_BATCH = re.compile(r"^batch=(\d+)$")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -39,6 +40,17 @@ def finished_versions(spark: SparkSession, table_path: str) -> list[int]:
     return sorted(found)
 
 
+def finished_batches(spark: SparkSession, table_path: str) -> dict[int, str]:
+    """Folders of the latest finished version of each ``batch=<n>`` that a stream wrote."""
+    fs, hpath, _ = _fs(spark, table_path)
+    names = [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    found = {}
+    for name in filter(_BATCH.match, names):
+        if versions := finished_versions(spark, f"{table_path}/{name}"):
+            found[int(_BATCH.match(name)[1])] = f"{table_path}/{name}/v={versions[-1]}"
+    return found
+
+
 def read_table(spark: SparkSession, table_path: str, schema=None) -> DataFrame | None:
     """The latest finished version, or None when the table has none yet."""
     versions = finished_versions(spark, table_path)

@@ -1,140 +1,95 @@
 """Structured Streaming over the readings feed.
 
-``readings_stream_ingest`` is plain Spark: validate, drop repeated
-deliveries with Spark's stateful ``dropDuplicates`` on ``reading_id`` (the
-state store remembers every id, so a copy landing days later changes
-nothing), and append to a file sink. Restarts resume from the checkpoint
-without loss or repetition.
-
-The windowed feed jobs share one zero-delay clock over all rooms: a
-reading counts in a window only if the largest event time among readings
-that arrived before it is below the window's last millisecond. That clock
-is a single running value, so the stateful operator has one key, the
-feed. It keeps the clock, the last arrival handled (copies and replays are
-skipped), and only the open windows or sessions; finished ones are
-appended to the sink and forgotten. A replay ends with an end-of-feed row
-(``received_at`` at or after ``END_OF_FEED``), which emits everything still
-open.
+``run_ingest_stream`` is plain Spark: validate, drop repeated deliveries with
+Spark's stateful ``dropDuplicates`` on ``reading_id`` (the state store
+remembers every id, so a copy landing days later changes nothing), and append
+to a file sink. Restarts resume from the checkpoint without loss or
+repetition.
+
+The windowed jobs share one zero-delay clock over all rooms: a reading counts
+in a window only if the largest event time among readings that arrived before
+it is below the window's last millisecond. Each micro-batch is a Spark job of
+its own. It finds the clock at each of its readings with the same blocked scan
+as the batch jobs, adds the readings to the windows that were still open, and
+writes open, finished and late rows together as one batch of the output table.
+A batch that is run again replaces what it wrote before, so nothing is lost or
+repeated. ``finish_feed`` closes what is open once the feed has ended.
+
+No reading is dropped unseen. One that lands behind later ones takes its turn
+when it lands, and readings too late for a window are counted in
+``read_late``.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import pickle
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+import math
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import BinaryType, StructField, StructType
 
-from eventide.operators.session_engine import NO_WM, Record, SessionTracker
+from eventide.operators.lateness import pair_is_late
+from eventide.operators.session_engine import NEVER, NO_WM, Record, Session, SessionTracker
+from eventide.operators.watermarks import feed_watermark
+from eventide.operators.windows import with_sliding
 from eventide.sources import schemas
 from eventide.sources.readings import is_valid
+from eventide.sources.tables import finished_batches, read_table, write_table
 
-END_OF_FEED = dt.datetime(2200, 1, 1, tzinfo=dt.timezone.utc)
 # Sums are carried as integers of this many units per degree (six decimals).
 UNITS = 1_000_000
+BLOCK_ROWS = 200_000
 
-OUTPUT_SCHEMA = (
-    "location string, window_start_ms bigint, window_end_ms bigint, n bigint, total double"
+WINDOW = ["location", "window_start_ms", "window_end_ms", "late"]
+WINDOW_SCHEMA = (
+    "location string, window_start_ms bigint, window_end_ms bigint, late boolean, n bigint, units bigint"
 )
-_COLUMNS = ["location", "window_start_ms", "window_end_ms", "n", "total"]
-_STATE = StructType([StructField("blob", BinaryType())])
+TABLE_SCHEMA = f"{WINDOW_SCHEMA}, done boolean, clock bigint"
 
 
-@dataclass
+@dataclass(frozen=True)
 class WindowJob:
     size_ms: int
     slide_ms: int | None = None  # None: tumbling
 
+    def add(self, arrived: DataFrame, still_open: DataFrame, clock: int) -> DataFrame:
+        pairs = with_sliding(arrived, "time", self.size_ms, self.slide_ms or self.size_ms)
+        late = pair_is_late(F.col("wm_ms"), F.col("window_end_ms"))
+        new = pairs.withColumn("late", late).groupBy(*WINDOW).agg(
+            F.count("*").alias("n"), F.sum("units").alias("units")
+        )
+        return new.unionByName(still_open).groupBy(*WINDOW).agg(
+            F.sum("n").alias("n"), F.sum("units").alias("units")
+        )
+
 
-@dataclass
+@dataclass(frozen=True)
 class SessionJob:
+    """Sessions per room. A task holds one room's readings of one micro-batch, and its open sessions."""
+
     gap_ms: int
 
+    def add(self, arrived: DataFrame, still_open: DataFrame, clock: int) -> DataFrame:
+        gap_ms = self.gap_ms
+
+        def step(rows: pd.DataFrame, carried: pd.DataFrame) -> pd.DataFrame:
+            tracker = SessionTracker(gap_ms, exact_order=False)
+            for s in carried.itertuples():
+                tracker.open.append(
+                    Session(s.window_start_ms, s.window_end_ms, NEVER, count=s.n, total=s.units, deadline=(NEVER, NO_WM))
+                )
+            location = (rows if len(rows) else carried)["location"].iloc[0]
+            rows = rows.sort_values(["received_at", "reading_id"])
+            watermarks = rows["wm_ms"].astype("Int64").fillna(NO_WM)
+            for seq, ts, wm, units in zip(rows["reading_id"], rows["time"], watermarks, rows["units"]):
+                tracker.add(Record(seq=int(seq), ts=int(ts), flag=False, wm=int(wm), amount=int(units)))
+            tracker.advance(clock)
+            out = [(location, s.start, s.end, False, s.count, s.total) for s in tracker.closed + tracker.open]
+            out += [(location, r.ts, r.ts + gap_ms, True, 1, r.amount) for r in tracker.dropped]
+            return pd.DataFrame(out, columns=[*WINDOW, "n", "units"])
 
-@dataclass
-class _FeedState:
-    clock: int = NO_WM
-    last: tuple | None = None
-    windows: dict = field(default_factory=dict)  # (location, start) -> [n, units]
-    trackers: dict = field(default_factory=dict)
-
-
-class FeedReplay(StatefulProcessor):
-    def __init__(self, job):
-        self.job = job
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("feed", _STATE)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        st = pickle.loads(self.state.get()[0]) if self.state.exists() else _FeedState()
-        batch = pd.concat(list(rows), ignore_index=True)
-        batch = batch.sort_values(["recv_us", "reading_id"], kind="stable")
-        out: list[tuple] = []
-        ended = False
-        for row in batch.itertuples(index=False):
-            arrival = (int(row.recv_us), int(row.reading_id))
-            if st.last is not None and arrival <= st.last:
-                continue
-            st.last = arrival
-            if bool(row.end_of_feed):
-                ended = True
-                break
-            self._reading(st, row.location, int(row.time), round(float(row.temp) * UNITS),
-                          int(row.reading_id))
-            st.clock = max(st.clock, int(row.time))
-        self._emit(st, out, flush=ended)
-        if ended:
-            self.state.clear()
-        else:
-            self.state.update((pickle.dumps(st),))
-        if out:
-            yield pd.DataFrame(out, columns=_COLUMNS)
-
-    def _reading(self, st: _FeedState, location: str, t: int, units: int, reading_id: int):
-        job = self.job
-        if isinstance(job, SessionJob):
-            tracker = st.trackers.get(location)
-            if tracker is None:
-                tracker = st.trackers[location] = SessionTracker(job.gap_ms, exact_order=False)
-            tracker.add(Record(seq=reading_id, ts=t, flag=False, wm=st.clock, amount=units))
-            return
-        slide = job.slide_ms or job.size_ms
-        first = t - t % slide
-        for start in range(first - job.size_ms + slide, first + 1, slide):
-            if st.clock < start + job.size_ms - 1:
-                acc = st.windows.setdefault((location, start), [0, 0])
-                acc[0] += 1
-                acc[1] += units
-
-    def _emit(self, st: _FeedState, out: list, flush: bool) -> None:
-        job = self.job
-        if isinstance(job, SessionJob):
-            for location, tracker in list(st.trackers.items()):
-                if flush:
-                    tracker.finish()
-                else:
-                    tracker.advance(st.clock)
-                for s in tracker.closed:
-                    out.append((location, s.start, s.end, s.count, s.total / UNITS))
-                tracker.closed.clear()
-                tracker.dropped.clear()
-                if not tracker.open:
-                    del st.trackers[location]
-            return
-        for (location, start), (n, units) in list(st.windows.items()):
-            end = start + job.size_ms
-            if flush or end - 1 <= st.clock:
-                out.append((location, start, end, n, units / UNITS))
-                del st.windows[(location, start)]
-
-    def close(self) -> None:
-        pass
+        return arrived.groupBy("location").cogroup(still_open.groupBy("location")).applyInPandas(step, WINDOW_SCHEMA)
 
 
 def read_readings_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -152,51 +107,85 @@ def _use_rocksdb(spark: SparkSession) -> None:
     )
 
 
+def _add_batch(job: WindowJob | SessionJob, readings: DataFrame, number: int, output_dir: str) -> None:
+    """Write batch ``number`` of the output table: the windows of the batch before it, and new readings."""
+    spark = readings.sparkSession
+    if read_table(spark, f"{output_dir}/end", TABLE_SCHEMA) is not None:
+        raise ValueError(f"the feed in {output_dir} has been finished; a new feed needs a new folder")
+    facts = readings.agg(F.count("*"), F.max("time")).first()
+    if not facts[0]:
+        return
+    earlier = {n: path for n, path in finished_batches(spark, output_dir).items() if n < number}
+    if earlier:
+        last = spark.read.schema(TABLE_SCHEMA).parquet(earlier[max(earlier)])
+        before = last.agg(F.max("clock")).first()[0]
+        still_open = last.where("not done").drop("done", "clock")
+    else:
+        before, still_open = None, spark.createDataFrame([], WINDOW_SCHEMA)
+    clock = facts[1] if before is None else max(before, facts[1])
+    arrived = feed_watermark(readings, n_blocks=math.ceil(facts[0] / BLOCK_ROWS)).select(
+        "reading_id", "location", "time", "received_at",
+        F.greatest("wm_ms", F.lit(before).cast("bigint")).alias("wm_ms"),
+        F.round(F.col("temp") * UNITS).cast("bigint").alias("units"),
+    )
+    windows = job.add(arrived, still_open, clock)
+    done = F.col("late") | (F.col("window_end_ms") - 1 <= clock)
+    write_table(windows.withColumns({"done": done, "clock": F.lit(clock).cast("bigint")}), f"{output_dir}/batch={number}")
+
+
 def run_feed_stream(
     spark: SparkSession,
-    job,
+    job: WindowJob | SessionJob,
     source_dir: str,
     output_dir: str,
     checkpoint_dir: str,
     files_per_batch: int = 1,
     available_now: bool = True,
-    sink_format: str = "parquet",
 ):
-    """Start (or resume) a windowed feed job; returns the streaming query handle.
-
-    ``sink_format`` "console" prints each micro-batch instead of writing files.
-    """
+    """Start (or resume) a windowed feed job; returns the streaming query handle."""
     _use_rocksdb(spark)
-    end = F.col("received_at") >= F.lit(END_OF_FEED)
-    stream = (
-        read_readings_stream(spark, source_dir, files_per_batch)
-        .where(is_valid() | end)
-        .select(
-            F.lit(0).alias("feed"),
-            "reading_id",
-            "location",
-            "time",
-            "temp",
-            F.unix_micros("received_at").alias("recv_us"),
-            end.alias("end_of_feed"),
-        )
-    )
-    out = stream.groupBy("feed").transformWithStateInPandas(
-        FeedReplay(job), OUTPUT_SCHEMA, "append", "None"
-    )
+
+    def handle(readings: DataFrame, number: int) -> None:
+        readings.persist()
+        try:
+            _add_batch(job, readings, number, output_dir)
+        finally:
+            readings.unpersist()
+
+    stream = read_readings_stream(spark, source_dir, files_per_batch).where(is_valid())
     writer = (
-        out.writeStream.format(sink_format)
+        stream.dropDuplicates(["reading_id"])
+        .writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
     )
-    if sink_format != "console":
-        writer = writer.option("path", output_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def finish_feed(spark: SparkSession, output_dir: str) -> None:
+    """Close the windows that are still open, after the stream has ended for good."""
+    batches = finished_batches(spark, output_dir)
+    if batches:
+        last = spark.read.schema(TABLE_SCHEMA).parquet(batches[max(batches)])
+        write_table(last.where("not done").withColumn("done", F.lit(True)), f"{output_dir}/end")
+
+
+def _finished(spark: SparkSession, output_dir: str) -> DataFrame:
+    batches = finished_batches(spark, output_dir).values()
+    rows = spark.read.schema(TABLE_SCHEMA).parquet(*batches) if batches else spark.createDataFrame([], TABLE_SCHEMA)
+    end = read_table(spark, f"{output_dir}/end", TABLE_SCHEMA)
+    return (rows if end is None else rows.unionByName(end)).where("done")
+
+
 def read_output(spark: SparkSession, output_dir: str) -> DataFrame:
-    return spark.read.schema(OUTPUT_SCHEMA).parquet(output_dir)
+    """Finished windows or sessions, each once, with the number and the sum of their readings."""
+    total = (F.col("units") / UNITS).alias("total")
+    return _finished(spark, output_dir).where("not late").select("location", "window_start_ms", "window_end_ms", "n", total)
+
+
+def read_late(spark: SparkSession, output_dir: str) -> DataFrame:
+    """How many readings came too late for a window, by window and micro-batch."""
+    return _finished(spark, output_dir).where("late").select("location", "window_start_ms", "window_end_ms", "n")
 
 
 def run_ingest_stream(
@@ -228,7 +217,7 @@ def run_ingest_stream(
         .otherwise(F.lit("null_temp"))
     )
     rejected = (
-        raw.where(~is_valid() & (F.col("received_at") < F.lit(END_OF_FEED)))
+        raw.where(~is_valid())
         .dropDuplicates(["reading_id"])
         .select("reading_id", reason.alias("reason"), "location", "temp", "time")
     )

@@ -5,7 +5,10 @@ from __future__ import annotations
 import os
 
 import pandas as pd
+import pytest
+from pyspark.sql import functions as F
 
+from eventide.functions.celsius import to_celsius
 from eventide.plans import log_sessions, logs, room_lateness, room_sessions
 from eventide.streaming import feed, log_replay
 from tests.conftest import assert_frames_match
@@ -68,40 +71,67 @@ def _feed_parts(tables: str, n: int) -> list[pd.DataFrame]:
     raw = pd.read_parquet(f"{tables}/readings.parquet", dtype_backend="numpy_nullable")
     raw = raw.sort_values(["received_at", "reading_id"])
     raw = raw.reset_index(drop=True)
-    parts = [raw.iloc[i * len(raw) // n:(i + 1) * len(raw) // n] for i in range(n)]
-    end = pd.DataFrame({"reading_id": [-1], "location": [None], "temp": [None], "time": [None],
-                        "received_at": [pd.Timestamp(feed.END_OF_FEED)]})
-    end = end.astype({"reading_id": "int64", "location": "string", "temp": "float64",
-                      "time": "Int64"})
-    end["received_at"] = end["received_at"].astype(raw["received_at"].dtype)
-    return parts + [end]
+    return [raw.iloc[i * len(raw) // n:(i + 1) * len(raw) // n] for i in range(n)]
+
+
+def _run_feed_job(spark, job, parts, base, start=0):
+    landing, out = f"{base}/landing", f"{base}/out"
+    _land(landing, parts, start)
+    feed.run_feed_stream(spark, job, landing, out, f"{base}/ckpt").awaitTermination()
+    return out
+
+
+def _with_mean(rows, start: str, count: str):
+    return rows.select(
+        "location",
+        F.timestamp_millis("window_start_ms").alias(start),
+        F.col("n").alias(count),
+        to_celsius(F.col("total") / F.col("n")).alias("avg_temp_c"),
+    ).toPandas()
 
 
 def test_feed_window_stream_equals_batch_after_restart(spark, small_dir, scratch_dir):
     parts = _feed_parts(small_dir, 4)
-    landing, out, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
-    _land(landing, parts[:2])
-    feed.run_feed_stream(spark, feed.WindowJob(3_000), landing, out, ckpt).awaitTermination()
-    _land(landing, parts[2:], start=2)
-    feed.run_feed_stream(spark, feed.WindowJob(3_000), landing, out, ckpt).awaitTermination()
-    rows = feed.read_output(spark, out).toPandas()
+    _run_feed_job(spark, feed.WindowJob(3_000), parts[:2], scratch_dir)
+    # The second file is delivered again with the rest.
+    out = _run_feed_job(spark, feed.WindowJob(3_000), [parts[1], *parts[2:]], scratch_dir, start=2)
+    before = feed.read_output(spark, out).count()
+    feed.finish_feed(spark, out)
+    got = _with_mean(feed.read_output(spark, out), "w_start", "n_kept")
     want = room_lateness.room_avg_late_drop(spark, small_dir).toPandas()
-    assert len(rows) == len(want)
-    assert rows["n"].sum() == want["n_kept"].sum()
+    assert 0 < before < len(got)
+    assert_frames_match(got, want[got.columns])
 
 
 def test_feed_session_stream_equals_batch(spark, small_dir, scratch_dir):
-    parts = _feed_parts(small_dir, 3)
-    landing, out, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
-    _land(landing, parts)
-    feed.run_feed_stream(spark, feed.SessionJob(600_000), landing, out, ckpt).awaitTermination()
-    rows = feed.read_output(spark, out).toPandas()
+    out = _run_feed_job(spark, feed.SessionJob(600_000), _feed_parts(small_dir, 3), scratch_dir)
+    feed.finish_feed(spark, out)
+    got = _with_mean(feed.read_output(spark, out), "session_start", "n_readings")
     want = room_sessions.room_sessions_late(spark, small_dir).toPandas()
-    assert sorted(rows["n"]) == sorted(want["n_readings"])
+    assert_frames_match(got, want[got.columns])
+
+
+def _readings(*rows: tuple[int, int, str]) -> pd.DataFrame:
+    """Made-up readings of one room: id, event time in ms, time of arrival."""
+    ids, times, arrivals = zip(*rows)
+    frame = pd.DataFrame({"reading_id": ids, "location": "attic", "temp": 50.0, "time": times})
+    return frame.assign(received_at=pd.to_datetime(list(arrivals), utc=True).astype("datetime64[us, UTC]"))
+
+
+@pytest.mark.parametrize("job", [feed.WindowJob(3_000), feed.SessionJob(1_000)])
+def test_feed_keeps_or_reports_readings_that_land_out_of_order(spark, scratch_dir, job):
+    first = _readings((5, 9_000, "2026-03-02 00:00:09"), (6, 9_100, "2250-01-01 00:00:00"))
+    behind = _readings((1, 1_000, "2026-03-02 00:00:01"), (2, 9_200, "2026-03-02 00:00:02"))
+    out = _run_feed_job(spark, job, [first, behind], scratch_dir)
+    feed.finish_feed(spark, out)
+    kept = feed.read_output(spark, out).toPandas()
+    late = feed.read_late(spark, out).toPandas()
+    assert (list(kept["window_start_ms"]), list(kept["n"])) == ([9_000], [3])
+    assert list(late["n"]) == [1]
 
 
 def test_ingest_stream_ignores_repeated_deliveries(spark, small_dir, scratch_dir):
-    parts = _feed_parts(small_dir, 3)[:-1]
+    parts = _feed_parts(small_dir, 3)
     landing = f"{scratch_dir}/landing"
     # The first file is delivered a second time after the others.
     _land(landing, parts + [parts[0]])
