@@ -4,7 +4,7 @@ The items form a small inverted index with BM25 weights. Every passage of
 every document is a query against it. Block-max WAND skips items, and whole
 blocks of them, that cannot reach the score threshold, so all items above it
 are found while few are scored. A hit counts only if the passage also holds
-the word sequences of the item's question and of its answer.
+the item's question and its answer, of which a few words may have been changed.
 """
 
 from __future__ import annotations
@@ -52,11 +52,57 @@ def shingles(words: list[int]) -> set[tuple[int, ...]]:
     return {tuple(words[i : i + SHINGLE]) for i in range(max(1, len(words) - SHINGLE + 1))}
 
 
+def fewest_edits(words: list[int], passage: list[int]) -> int:
+    """Words to change, add or remove to turn ``words`` into some stretch of ``passage``.
+
+    Myers' bit-parallel edit distance: one bit per word, one step per word of the passage.
+    """
+    places: dict[int, int] = defaultdict(int)
+    for i, word in enumerate(words):
+        places[word] |= 1 << i
+    full, last = (1 << len(words)) - 1, 1 << len(words) >> 1
+    up, down, edits = full, 0, len(words)
+    fewest = edits
+    for word in passage:
+        same = places.get(word, 0)
+        steady = same | down
+        across = (((same & up) + up) ^ up) | same
+        more, less = down | ~(across | up) & full, up & across
+        edits += bool(more & last) - bool(less & last)
+        more, less = more << 1 & full, less << 1 & full
+        up, down = less | ~(steady | more) & full, more & steady
+        fewest = min(fewest, edits)
+    return fewest
+
+
+class Part:
+    """An item's question or answer."""
+
+    def __init__(self, words: list[int]):
+        self.words, self.runs = words, shingles(words)
+
+    def overlap(self, passage: list[int], runs: dict[int, set[tuple[int, ...]]]) -> float:
+        """The share of the part that a passage holds.
+
+        Counted in runs, which may stand apart or in another order, or in
+        words of one stretch, where a changed word costs no more than itself;
+        the higher share counts.
+        """
+        if not self.words:
+            return 1.0
+        kept = sum(run in runs[len(run)] for run in self.runs) / len(self.runs)
+        return kept if kept == 1 else max(kept, 1 - fewest_edits(self.words, passage) / len(self.words))
+
+    def least(self, overlap: float) -> float:
+        """The share wanted of this part: one word of three or more may always differ."""
+        return min(overlap, 1 - 1 / len(self.words)) - 1e-9 if len(self.words) > 2 else overlap
+
+
 @dataclass
 class Item:
     number: int
-    question: set[tuple[int, ...]]
-    answer: set[tuple[int, ...]]
+    question: Part
+    answer: Part
     length: int
 
 
@@ -94,7 +140,7 @@ class ItemIndex:
         for number, question, answer in sorted(rows):
             parts = [[self.terms.setdefault(w, len(self.terms) + 1) for w in words_of(p)] for p in (question, answer)]
             if sum(map(len, parts)) >= SHINGLE:
-                self.items.append(Item(number, *map(shingles, parts), sum(map(len, parts))))
+                self.items.append(Item(number, *map(Part, parts), sum(map(len, parts))))
                 counts.append(Counter(parts[0] + parts[1]))
         spread = Counter(term for count in counts for term in count)
         mean = sum(item.length for item in self.items) / max(1, len(self.items))
@@ -219,14 +265,11 @@ class LeakFinder:
 
     def verify(self, passage: list[int], start: int, hits: list[tuple[int, float]], best: dict[int, Match]) -> None:
         runs = {n: {tuple(passage[i : i + n]) for i in range(len(passage) - n + 1)} for n in range(1, SHINGLE + 1)}
-
-        def share(wanted: set[tuple[int, ...]]) -> float:
-            return sum(run in runs[len(run)] for run in wanted) / len(wanted) if wanted else 1.0
-
         for place, score in hits:
             item = self.index.items[place]
-            match = Match(item.number, start, score, share(item.question), share(item.answer))
-            if min(match.question_overlap, match.answer_overlap) >= self.overlap:
+            shares = [part.overlap(passage, runs) for part in (item.question, item.answer)]
+            match = Match(item.number, start, score, *shares)
+            if all(share >= part.least(self.overlap) for share, part in zip(shares, (item.question, item.answer))):
                 known = best.get(item.number)
                 quality = lambda m: (m.question_overlap + m.answer_overlap, m.score, -m.passage)
                 if known is None or quality(match) > quality(known):
