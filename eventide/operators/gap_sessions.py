@@ -26,13 +26,17 @@ def assign_sessions(
     gap_ms: int,
     block_ms: int,
     tiebreak: Sequence[str] = (),
+    reach: Column | None = None,
     name: str = "session_start_ms",
 ) -> DataFrame:
-    """Add ``name``: the start time (ms) of the batch session holding each row."""
+    """Add ``name``: the start time (ms) of the batch session holding each row.
+
+    A row covers the time up to ``reach``, by default one gap.
+    """
     order = [ts_ms, *tiebreak]
     blocked = df.withColumn("_sblk", F.floor(F.col(ts_ms) / F.lit(block_ms)).cast("bigint"))
-    reach = running(
-        blocked.withColumn("_reach", F.col(ts_ms) + F.lit(gap_ms)),
+    reached = running(
+        blocked.withColumn("_reach", F.col(ts_ms) + F.lit(gap_ms) if reach is None else reach),
         partition_by=keys,
         block="_sblk",
         order_by=order,
@@ -40,7 +44,7 @@ def assign_sessions(
         how="max",
         name="_prev_reach",
     )
-    starts = reach.withColumn(
+    starts = reached.withColumn(
         "_start",
         F.when(
             F.col("_prev_reach").isNull() | (F.col(ts_ms) > F.col("_prev_reach")), F.col(ts_ms)

@@ -83,8 +83,8 @@ class SessionTracker:
 
     ``exact_order`` uses the clock-rise facts of each record to fire timers
     at the same marker as the whole log would; without it a timer fires at
-    the first record whose watermark reaches it, which gives the same
-    sessions and pane contents but no cross-group emission order.
+    the first record whose watermark reaches it. Its emission key is then the
+    earliest watermark that can fire it, which gives the same order.
     """
 
     def __init__(
@@ -117,6 +117,9 @@ class SessionTracker:
             return w_fire <= wm
         return wm >= t and wm > registered_wm
 
+    def _key(self, w_fire: int, t: int, registered_wm: int) -> int:
+        return w_fire if self.exact_order else max(t, registered_wm + 1)
+
     def advance(self, wm: int) -> None:
         """Fire every timer the watermark ``wm`` has reached, in time order."""
         if wm <= self._advanced_to or not self.open:
@@ -127,15 +130,15 @@ class SessionTracker:
         for s in self.open:
             for req in s.requests:
                 if self._due(req[0], req[1], req[2], wm):
-                    due.append((req[0], req[1], s.start, 0, id(s), s, req))
+                    due.append((self._key(*req), req[1], s.start, 0, id(s), s, req))
             if s.deadline is not None and self._due(s.deadline[0], s.end - 1, s.deadline[1], wm):
-                due.append((s.deadline[0], s.end - 1, s.start, 1, id(s), s, None))
+                w_emit = self._key(s.deadline[0], s.end - 1, s.deadline[1])
+                due.append((w_emit, s.end - 1, s.start, 1, id(s), s, None))
         if due:
             due.sort(key=lambda d: d[:5])
-            for w_fire, t, _start, is_deadline, _sid, s, req in due:
+            for w_emit, t, _start, is_deadline, _sid, s, req in due:
                 if s not in self.open:
                     continue
-                w_emit = w_fire if self.exact_order else t
                 if is_deadline:
                     s.deadline = None
                     self._fire(s, "on_time", s.end - 1, w_emit, 0, s.end - 1)

@@ -25,21 +25,22 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.lateness import pair_is_late
-from eventide.operators.session_engine import NEVER, NO_WM, Record, Session, SessionTracker
 from eventide.operators.watermarks import feed_watermark
 from eventide.operators.windows import with_sliding
 from eventide.sources import schemas
 from eventide.sources.readings import is_valid
 from eventide.sources.tables import finished_batches, read_table, write_table
+from eventide.streaming.open_sessions import add_records
 
 # Sums are carried as integers of this many units per degree (six decimals).
 UNITS = 1_000_000
 BLOCK_ROWS = 200_000
+# Sessions are found in blocks of time of this many gaps.
+SESSION_BLOCK_GAPS = 6
 
 WINDOW = ["location", "window_start_ms", "window_end_ms", "late"]
 WINDOW_SCHEMA = (
@@ -66,30 +67,25 @@ class WindowJob:
 
 @dataclass(frozen=True)
 class SessionJob:
-    """Sessions per room. A task holds one room's readings of one micro-batch, and its open sessions."""
+    """Sessions per room."""
 
     gap_ms: int
 
     def add(self, arrived: DataFrame, still_open: DataFrame, clock: int) -> DataFrame:
-        gap_ms = self.gap_ms
-
-        def step(rows: pd.DataFrame, carried: pd.DataFrame) -> pd.DataFrame:
-            tracker = SessionTracker(gap_ms, exact_order=False)
-            for s in carried.itertuples():
-                tracker.open.append(
-                    Session(s.window_start_ms, s.window_end_ms, NEVER, count=s.n, total=s.units, deadline=(NEVER, NO_WM))
-                )
-            location = (rows if len(rows) else carried)["location"].iloc[0]
-            rows = rows.sort_values(["received_at", "reading_id"])
-            watermarks = rows["wm_ms"].astype("Int64").fillna(NO_WM)
-            for seq, ts, wm, units in zip(rows["reading_id"], rows["time"], watermarks, rows["units"]):
-                tracker.add(Record(seq=int(seq), ts=int(ts), flag=False, wm=int(wm), amount=int(units)))
-            tracker.advance(clock)
-            out = [(location, s.start, s.end, False, s.count, s.total) for s in tracker.closed + tracker.open]
-            out += [(location, r.ts, r.ts + gap_ms, True, 1, r.amount) for r in tracker.dropped]
-            return pd.DataFrame(out, columns=[*WINDOW, "n", "units"])
-
-        return arrived.groupBy("location").cogroup(still_open.groupBy("location")).applyInPandas(step, WINDOW_SCHEMA)
+        now = F.lit(clock).cast("bigint").alias("clock_ms")
+        new = arrived.select(
+            "location", "received_at", F.col("reading_id").alias("seq"), F.col("time").alias("ts_ms"), "wm_ms", now, "units",
+            F.lit(False).alias("last"), F.lit(None).cast("string").alias("label"),
+        )
+        old = still_open.withColumnRenamed("n", "n_rows").select("*", now, F.lit(None).cast("binary").alias("state"))
+        rows = add_records(
+            new, old, keys=["location"], order_by=["received_at", "seq"], gap_ms=self.gap_ms,
+            block_ms=SESSION_BLOCK_GAPS * self.gap_ms,
+        )
+        late = (F.col("out") == "late").alias("late")
+        return rows.where("out != 'pane'").select(
+            "location", "window_start_ms", "window_end_ms", late, F.col("n_rows").alias("n"), "units"
+        )
 
 
 def read_readings_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:

@@ -147,3 +147,19 @@ def test_ingest_stream_ignores_repeated_deliveries(spark, small_dir, scratch_dir
     assert_frames_match(clean, want)
     quarantine = spark.read.parquet(f"{scratch_dir}/quarantine").toPandas()
     assert_frames_match(quarantine, ingest.readings_quarantine(spark, small_dir).toPandas())
+
+
+def test_sessions_of_one_room_are_spread_over_tasks(spark):
+    rows = spark.range(400).select(
+        F.col("id").alias("reading_id"), F.lit("attic").alias("location"), (F.col("id") * 5_000).alias("time"),
+        F.timestamp_millis(F.col("id") * 5_000).alias("received_at"), F.lit(None).cast("bigint").alias("wm_ms"), F.lit(1).cast("bigint").alias("units"),
+    )
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        found = feed.SessionJob(1_000).add(rows, spark.createDataFrame([], feed.WINDOW_SCHEMA), 0)
+        tasks = found.select(F.spark_partition_id().alias("task")).toPandas()["task"]
+    finally:
+        spark.conf.set(merging, before)
+    assert len(tasks) == 400 and tasks.nunique() > 1
