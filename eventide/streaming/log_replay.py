@@ -1,47 +1,44 @@
 """Structured Streaming over arrival logs: marker rows are each log's watermark.
 
-A log's markers advance only that log's clock, so the streaming operator
-is keyed by ``log_id``: ``transformWithStateInPandas`` keeps, per log, the
-clock, the last sequence number handled (copies and replays are skipped)
-and the open sessions or windows of every key. Each micro-batch's rows of
-a log are handled in ``seq`` order; a marker that raises the clock fires
-what it reached, in time order. Results are appended to a file sink, so a
-stop and restart from the checkpoint neither loses nor repeats output.
-
-A recorded log is finite. Its replay ends with an end-of-log marker, a
-marker at or after ``END_OF_LOG``: everything still open is emitted and the
-log's state is cleared.
+Each micro-batch is a Spark job of its own, which writes one batch of the
+output table: results, open sessions or windows, and each log's clock. The
+clock at a record is the largest marker before it in the micro-batch or in
+earlier ones. A batch that is run again replaces what it wrote before, so
+nothing is lost or repeated.
+
+Repeated elements are told by ``(log_id, seq)``. An element that lands behind
+later ones takes its turn when it lands, and records too late for a session or
+window are counted in ``read_late``. ``finish_logs`` closes what is open once
+the logs have ended.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import pickle
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import BinaryType, StructField, StructType
 
-from eventide.functions.labels import python_record_label
-from eventide.operators.session_engine import NEVER, NO_WM, Record, SessionTracker
+from eventide.functions.labels import record_label, window_text
+from eventide.operators.lateness import pair_is_late
+from eventide.operators.scans import rank_in_order
+from eventide.operators.session_engine import NEVER
+from eventide.operators.session_panes import COMPONENT_BLOCK_MS
+from eventide.operators.watermarks import log_clock
+from eventide.operators.windows import with_sliding
 from eventide.sources import schemas
+from eventide.sources.tables import finished_batches, read_table, write_table
+from eventide.streaming.open_sessions import RESULT, add_records
 
-# A marker at or after this instant ends its log.
-END_OF_LOG = dt.datetime(2200, 1, 1, tzinfo=dt.timezone.utc)
-END_OF_LOG_MS = int(END_OF_LOG.timestamp() * 1000)
+TABLE_SCHEMA = f"log_id bigint, key int, {RESULT}, members array<struct<seq:bigint,label:string>>, batch bigint"
+RECORD_SCHEMA = "log_id bigint, key int, seq bigint, ts_ms bigint, last boolean, label string, wm_ms bigint, clock_ms bigint"
 
-OUTPUT_SCHEMA = (
-    "log_id bigint, key int, pane_no bigint, window_start_ms bigint, window_end_ms bigint, "
-    "pane string, fire_ts_ms bigint, n_rows bigint, n_new bigint, line string"
-)
-_STATE = StructType([StructField("blob", BinaryType())])
+IS_RESULT = "out in ('pane', 'session', 'window')"
+# Panes are numbered in blocks of this much clock time.
+PANE_BLOCK_MS = 1_000
 
 
-@dataclass
+@dataclass(frozen=True)
 class SessionJob:
     """Keyed (or non-keyed) sessions; emits panes, or closed sessions only."""
 
@@ -52,149 +49,37 @@ class SessionJob:
     emit: str = "panes"  # "panes" or "sessions"
     session_lines: bool = False
 
+    def add(self, arrived: DataFrame, still_open: DataFrame) -> DataFrame:
+        rows = add_records(
+            arrived.withColumn("units", F.lit(0).cast("bigint")), still_open,
+            keys=["log_id", "key"] if self.keyed else ["log_id"], order_by=["seq"], gap_ms=self.gap_ms,
+            block_ms=COMPONENT_BLOCK_MS, lateness_ms=self.lateness_ms, early=self.early, lines=self.session_lines,
+        )
+        return rows.where(F.col("out").isin(self.emit.removesuffix("s"), "open", "late"))
 
-@dataclass
+
+@dataclass(frozen=True)
 class SlidingJob:
     size_ms: int
     slide_ms: int
 
-
-@dataclass
-class _LogState:
-    wm: int = NO_WM
-    last_seq: int | None = None
-    trackers: dict = field(default_factory=dict)
-    pane_no: dict = field(default_factory=dict)
-    windows: dict = field(default_factory=dict)  # window start -> [(seq, label)]
-
-
-def _ms(value) -> int | None:
-    if value is None or value is pd.NaT or (isinstance(value, float) and value != value):
-        return None
-    return int(pd.Timestamp(value).value // 1_000_000)
-
-
-class LogReplay(StatefulProcessor):
-    """Per-log state machine for the streaming session and sliding jobs."""
-
-    def __init__(self, job):
-        self.job = job
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("log", _STATE)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        log_id = key[0]
-        st = pickle.loads(self.state.get()[0]) if self.state.exists() else _LogState()
-        batch = pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable")
-        out: list[dict] = []
-        ended = False
-        for row in batch.itertuples(index=False):
-            seq = int(row.seq)
-            if st.last_seq is not None and seq <= st.last_seq:
-                continue
-            st.last_seq = seq
-            wm = _ms(row.wm_ts)
-            if wm is not None:
-                if wm >= END_OF_LOG_MS:
-                    self._finish(st, log_id, out)
-                    ended = True
-                    break
-                if wm > st.wm:
-                    st.wm = wm
-                    self._advance(st, log_id, out)
-                continue
-            ts = _ms(row.ts)
-            if ts is None:
-                continue
-            last = bool(row.last) if row.last is not None and row.last == row.last else False
-            value = None if row.value is None or row.value != row.value else row.value
-            self._record(st, log_id, int(row.key), seq, ts, last, value, out)
-        if ended:
-            self.state.clear()
-        else:
-            self.state.update((pickle.dumps(st),))
-        if out:
-            yield pd.DataFrame(out, columns=[c.split()[0] for c in OUTPUT_SCHEMA.split(", ")])
-
-    # -- sessions -----------------------------------------------------------
-
-    def _tracker(self, st: _LogState, key: int) -> SessionTracker:
-        job = self.job
-        if key not in st.trackers:
-            st.trackers[key] = SessionTracker(
-                job.gap_ms,
-                lateness=job.lateness_ms,
-                early=job.early,
-                exact_order=False,
-                keep_members=job.session_lines,
-            )
-        return st.trackers[key]
-
-    def _record(self, st, log_id, key, seq, ts, last, value, out):
-        if isinstance(self.job, SlidingJob):
-            label = python_record_label(value, ts, last)
-            size, slide = self.job.size_ms, self.job.slide_ms
-            first = ts - ts % slide
-            for start in range(first - size + slide, first + 1, slide):
-                if st.wm < start + size - 1:
-                    st.windows.setdefault(start, []).append((seq, label))
-            return
-        group = key if self.job.keyed else 0
-        tracker = self._tracker(st, group)
-        label = python_record_label(value, ts, last) if self.job.session_lines else None
-        tracker.add(Record(seq=seq, ts=ts, flag=last, wm=st.wm, payload=(label,)))
-        self._drain(st, log_id, group, tracker, out)
-
-    def _advance(self, st, log_id, out):
-        if isinstance(self.job, SlidingJob):
-            for start in sorted(s for s in st.windows if s + self.job.size_ms - 1 <= st.wm):
-                self._emit_window(log_id, start, st.windows.pop(start), out)
-            return
-        for group, tracker in list(st.trackers.items()):
-            tracker.advance(st.wm)
-            self._drain(st, log_id, group, tracker, out)
-            if not tracker.open:
-                del st.trackers[group]
-
-    def _finish(self, st, log_id, out):
-        if isinstance(self.job, SlidingJob):
-            for start in sorted(st.windows):
-                self._emit_window(log_id, start, st.windows.pop(start), out)
-            return
-        for group, tracker in list(st.trackers.items()):
-            tracker.finish()
-            self._drain(st, log_id, group, tracker, out)
-        st.trackers.clear()
-
-    def _emit_window(self, log_id, start, members, out):
-        labels = ",".join(label for _seq, label in sorted(members))
-        end = start + self.job.size_ms
-        out.append(dict(log_id=log_id, key=None, pane_no=None, window_start_ms=start,
-                        window_end_ms=end, pane=None, fire_ts_ms=None, n_rows=len(members),
-                        n_new=None,
-                        line=f"TimeWindow{{start={start}, end={end}}} triggered : {labels}"))
-
-    def _drain(self, st, log_id, group, tracker, out):
-        key = group if self.job.keyed else None
-        if self.job.emit == "panes":
-            for p in tracker.panes:
-                st.pane_no[group] = st.pane_no.get(group, 0) + 1
-                out.append(dict(log_id=log_id, key=key, pane_no=st.pane_no[group],
-                                window_start_ms=p.start, window_end_ms=p.end, pane=p.kind,
-                                fire_ts_ms=p.fire_ts, n_rows=p.n_rows, n_new=p.n_new, line=None))
-        else:
-            for s in tracker.closed:
-                line = tracker.session_line(s) if self.job.session_lines else None
-                out.append(dict(log_id=log_id, key=key, pane_no=None, window_start_ms=s.start,
-                                window_end_ms=s.end, pane=None, fire_ts_ms=None,
-                                n_rows=s.count, n_new=None, line=line))
-        tracker.panes.clear()
-        tracker.closed.clear()
-        tracker.dropped.clear()
-
-    def close(self) -> None:
-        pass
+    def add(self, arrived: DataFrame, still_open: DataFrame) -> DataFrame:
+        window = ["log_id", "window_start_ms", "window_end_ms"]
+        late = pair_is_late(F.col("wm_ms"), F.col("window_end_ms"))
+        pairs = with_sliding(arrived, "ts_ms", self.size_ms, self.slide_ms).withColumn("late", late)
+        new = pairs.groupBy(*window, "clock_ms", "late").agg(F.collect_list(F.struct("seq", "label")).alias("members"))
+        old = still_open.select(*window, "clock_ms", F.lit(False).alias("late"), "members")
+        both = new.unionByName(old).groupBy(*window, "clock_ms", "late").agg(
+            F.array_sort(F.flatten(F.collect_list("members"))).alias("members")
+        )
+        done = F.coalesce(F.col("window_end_ms") - 1 <= F.col("clock_ms"), F.lit(False))
+        kind = F.when(F.col("late"), "late").when(done, "window").otherwise("open")
+        labels = F.array_join(F.transform("members", lambda m: m["label"]), ",")
+        line = F.concat(window_text(F.col("window_start_ms"), F.col("window_end_ms")), F.lit(" triggered : "), labels)
+        return both.select(
+            *window, kind.alias("out"), F.size("members").cast("bigint").alias("n_rows"),
+            F.when(kind == "window", line).alias("line"), F.when(kind == "open", F.col("members")).alias("members"),
+        )
 
 
 def read_log_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -206,9 +91,49 @@ def read_log_stream(spark: SparkSession, source_dir: str, files_per_batch: int =
     )
 
 
+def _table(spark: SparkSession, *paths: str) -> DataFrame:
+    return spark.read.schema(TABLE_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], TABLE_SCHEMA)
+
+
+def _add_batch(job: SessionJob | SlidingJob, elements: DataFrame, number: int, output_dir: str) -> None:
+    """Write batch ``number`` of the output table: what was open before it, and new elements."""
+    spark = elements.sparkSession
+    if read_table(spark, f"{output_dir}/end", TABLE_SCHEMA) is not None:
+        raise ValueError(f"the logs in {output_dir} have been finished; new logs need a new folder")
+    if elements.isEmpty():
+        return
+    earlier = {n: path for n, path in finished_batches(spark, output_dir).items() if n < number}
+    last = _table(spark, *([earlier[max(earlier)]] if earlier else []))
+    before = last.where("out = 'clock'").select("log_id", F.col("w_emit").alias("before_ms"))
+    clocked = log_clock(elements.withColumn("wm_us", F.unix_micros("wm_ts")))
+    raised = elements.groupBy("log_id").agg(F.floor(F.max(F.unix_micros("wm_ts")) / 1000).cast("bigint").alias("before_ms"))
+    clocks = before.unionByName(raised).groupBy("log_id").agg(F.max("before_ms").alias("clock_ms"))
+    flag = F.coalesce("last", F.lit(False))
+    arrived = (
+        clocked.where("wm_ts is null and ts is not null")
+        .join(F.broadcast(before), "log_id", "left")
+        .join(F.broadcast(clocks), "log_id", "left")
+        .select(
+            "log_id", "key", "seq", F.unix_millis("ts").alias("ts_ms"), flag.alias("last"),
+            record_label(F.col("value"), F.unix_millis("ts"), flag).alias("label"),
+            F.greatest("wm_ms", "before_ms").alias("wm_ms"), "clock_ms",
+        )
+    )
+    still_open = last.where("out = 'open'").join(F.broadcast(clocks), "log_id", "left")
+    kept = clocks.select("log_id", F.lit("clock").alias("out"), F.col("clock_ms").alias("w_emit"))
+    _write(job.add(arrived, still_open).unionByName(kept, allowMissingColumns=True), number, f"{output_dir}/batch={number}")
+
+
+def _write(rows: DataFrame, number: int, path: str) -> None:
+    shaped = rows.sparkSession.createDataFrame([], TABLE_SCHEMA).unionByName(
+        rows.withColumn("batch", F.lit(number).cast("bigint")), allowMissingColumns=True
+    )
+    write_table(shaped, path)
+
+
 def run_log_stream(
     spark: SparkSession,
-    job,
+    job: SessionJob | SlidingJob,
     source_dir: str,
     output_dir: str,
     checkpoint_dir: str,
@@ -218,30 +143,56 @@ def run_log_stream(
 ):
     """Start (or resume) a log replay; returns the streaming query handle.
 
-    ``sink_format`` "console" prints each micro-batch instead of writing files.
+    ``sink_format`` "console" also prints the results of each micro-batch.
     """
     spark.conf.set(
         "spark.sql.streaming.stateStore.providerClass",
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     )
-    stream = read_log_stream(spark, source_dir, files_per_batch)
-    out = stream.groupBy("log_id").transformWithStateInPandas(
-        LogReplay(job), OUTPUT_SCHEMA, "append", "None"
-    )
+
+    def handle(elements: DataFrame, number: int) -> None:
+        elements.persist()
+        try:
+            _add_batch(job, elements, number, output_dir)
+        finally:
+            elements.unpersist()
+        if sink_format == "console" and (path := finished_batches(spark, output_dir).get(number)):
+            _table(spark, path).where(IS_RESULT).drop("state", "members").show(truncate=False)
+
     writer = (
-        out.writeStream.format(sink_format)
+        read_log_stream(spark, source_dir, files_per_batch)
+        .dropDuplicates(["log_id", "seq"])
+        .writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
     )
-    if sink_format != "console":
-        writer = writer.option("path", output_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def finish_logs(spark: SparkSession, job: SessionJob | SlidingJob, output_dir: str) -> None:
+    """Emit what is still open, after the logs have ended for good."""
+    batches = finished_batches(spark, output_dir)
+    if batches:
+        still_open = _table(spark, batches[max(batches)]).where("out = 'open'").withColumn("clock_ms", F.lit(NEVER))
+        rows = job.add(spark.createDataFrame([], RECORD_SCHEMA), still_open)
+        _write(rows, max(batches) + 1, f"{output_dir}/end")
+
+
+def _written(spark: SparkSession, output_dir: str) -> DataFrame:
+    rows = _table(spark, *finished_batches(spark, output_dir).values())
+    end = read_table(spark, f"{output_dir}/end", TABLE_SCHEMA)
+    return rows if end is None else rows.unionByName(end)
+
+
 def read_output(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Rows committed by the file sink (its log hides files of unfinished batches)."""
-    return spark.read.schema(OUTPUT_SCHEMA).parquet(output_dir)
+    """Panes, closed sessions or finished windows, each once."""
+    return _written(spark, output_dir).where(IS_RESULT).drop("state", "members")
+
+
+def read_late(spark: SparkSession, output_dir: str) -> DataFrame:
+    """How many records came too late for a session or window, by micro-batch."""
+    late = _written(spark, output_dir).where("out = 'late'")
+    return late.select("log_id", "key", "window_start_ms", "window_end_ms", "n_rows", "batch")
 
 
 def _ts(col: str) -> F.Column:
@@ -258,6 +209,12 @@ def session_rows(rows: DataFrame, keyed: bool = True, lines: bool = False) -> Da
 
 
 def pane_rows(rows: DataFrame, fire_ts: bool = True) -> DataFrame:
+    """Panes, numbered per log and key in the order they were emitted."""
+    blocked = rows.withColumns({"_key": F.coalesce("key", F.lit(0)), "_block": F.floor(F.col("w_emit") / PANE_BLOCK_MS)})
+    rows = rank_in_order(
+        blocked, partition_by=["log_id", "_key"], block="_block",
+        order_by=["w_emit", "batch", "phase", "order_t", "window_start_ms"], name="pane_no",
+    )
     cols = [
         "log_id",
         "key",

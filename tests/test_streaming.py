@@ -27,11 +27,7 @@ def _log_parts(tables: str, n: int) -> list[pd.DataFrame]:
     lo = raw.groupby("log_id")["seq"].transform("min")
     hi = raw.groupby("log_id")["seq"].transform("max")
     part = ((raw["seq"] - lo) * n // (hi - lo + 1)).astype(int)
-    parts = [raw[part == i].reset_index(drop=True) for i in range(n)]
-    ends = raw.groupby("log_id")["seq"].max().reset_index()
-    end_rows = [dict(log_id=int(r.log_id), seq=int(r.seq) + 1, key=0, value=None, ts=None,
-                     last=None, wm_ts=log_replay.END_OF_LOG) for r in ends.itertuples()]
-    return parts + [frame(end_rows)]
+    return [raw[part == i].reset_index(drop=True) for i in range(n)]
 
 
 def _run_log_job(spark, job, parts, base):
@@ -42,6 +38,7 @@ def _run_log_job(spark, job, parts, base):
     first = log_replay.read_output(spark, out).count()
     _land(landing, parts[half:], start=half)
     log_replay.run_log_stream(spark, job, landing, out, ckpt).awaitTermination()
+    log_replay.finish_logs(spark, job, out)
     return first, log_replay.read_output(spark, out)
 
 
@@ -67,6 +64,19 @@ def test_log_sliding_stream_equals_batch(spark, small_dir, scratch_dir):
     assert_frames_match(got, logs.log_sliding_members(spark, small_dir).toPandas())
 
 
+@pytest.mark.parametrize("job", [log_replay.SessionJob(5, emit="sessions"), log_replay.SlidingJob(10, 10)])
+def test_log_elements_behind_later_ones_or_a_far_marker_are_kept(spark, scratch_dir, job):
+    """A made-up log: its second file holds earlier elements, a repeated one, and records after a marker of 2200."""
+    record = lambda seq, ms: dict(log_id=1, seq=seq, key=1, value="a", ts=pd.Timestamp(ms, unit="ms", tz="UTC"), last=None, wm_ts=None)
+    far = pd.Timestamp("2200-01-01", tz="UTC")
+    marker = dict(log_id=1, seq=11, key=0, value=None, ts=None, last=None, wm_ts=far)
+    after = dict(record(12, 0), ts=far + pd.Timedelta(milliseconds=20))
+    parts = [frame([record(10, 1_000)]), frame([record(3, 1_001), record(10, 1_000), marker, after, record(13, 1_002)])]
+    _first, rows = _run_log_job(spark, job, parts, scratch_dir)
+    assert sorted(r.n_rows for r in rows.collect()) == [1, 2]
+    assert [r.n_rows for r in log_replay.read_late(spark, f"{scratch_dir}/out").collect()] == [1]
+
+
 def _feed_parts(tables: str, n: int) -> list[pd.DataFrame]:
     raw = pd.read_parquet(f"{tables}/readings.parquet", dtype_backend="numpy_nullable")
     raw = raw.sort_values(["received_at", "reading_id"])
