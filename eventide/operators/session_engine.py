@@ -64,7 +64,7 @@ class Pane:
     line: str | None = None
 
 
-@dataclass
+@dataclass(eq=False)
 class Session:
     start: int
     end: int
@@ -72,12 +72,23 @@ class Session:
     count: int = 0
     shown: int = 0
     total: int = 0
-    requests: list = field(default_factory=list)  # (w_fire, t, registered_wm)
+    requests: list = field(default_factory=list)  # (w_fire, t, registered_wm, seq)
     deadline: tuple | None = None  # (w_fire, registered_wm)
     members: list = field(default_factory=list)  # (seq, payload), sorted by seq
     panes: list = field(default_factory=list)
 
 
+@dataclass(slots=True)
+class Answer:
+    """What became of a flagged record's request: an early pane, nothing new to show, or dropped with its record."""
+
+    seq: int
+    ts: int
+    wm: int
+    outcome: str
+    w_fire: int | None = None
+
+
 class SessionTracker:
     """Open sessions of one group and the rules above.
 
@@ -106,6 +117,7 @@ class SessionTracker:
         self.panes: list[Pane] = []
         self.closed: list[Session] = []
         self.dropped: list[Record] = []
+        self.answers: list[Answer] = []
         # Timers registered since the last advance are never due at the same
         # watermark, so an advance without a rise has nothing to do.
         self._advanced_to = NO_WM - 1
@@ -130,12 +142,13 @@ class SessionTracker:
         for s in self.open:
             for req in s.requests:
                 if self._due(req[0], req[1], req[2], wm):
-                    due.append((self._key(*req), req[1], s.start, 0, id(s), s, req))
+                    due.append((self._key(*req[:3]), req[1], s.start, 0, id(s), s, req))
             if s.deadline is not None and self._due(s.deadline[0], s.end - 1, s.deadline[1], wm):
                 w_emit = self._key(s.deadline[0], s.end - 1, s.deadline[1])
                 due.append((w_emit, s.end - 1, s.start, 1, id(s), s, None))
         if due:
             due.sort(key=lambda d: d[:5])
+            shown_at = None  # session and time of the last early pane; requests for one time share it
             for w_emit, t, _start, is_deadline, _sid, s, req in due:
                 if s not in self.open:
                     continue
@@ -147,7 +160,10 @@ class SessionTracker:
                 else:
                     s.requests.remove(req)
                     if t < s.end - 1:
-                        self._fire(s, "early", t, w_emit, 0, t)
+                        if self._fire(s, "early", t, w_emit, 0, t):
+                            shown_at = (s, t)
+                        outcome = "early" if shown_at == (s, t) else "unchanged"
+                        self.answers.append(Answer(req[3], t, req[2], outcome, w_emit))
         if self.lateness:
             for s in [s for s in self.open if s.end - 1 + self.lateness <= wm]:
                 self._close(s)
@@ -162,6 +178,8 @@ class SessionTracker:
         end = max([t + gap] + [s.end for s in touching])
         if end - 1 + self.lateness <= r.wm:
             self.dropped.append(r)
+            if self.early and r.flag:
+                self.answers.append(Answer(r.seq, t, r.wm, "dropped"))
             return
         end_rise = max([(t + gap, r.rise_at_end)] + [(s.end, s.end_rise) for s in touching])[1]
         if touching:
@@ -183,7 +201,7 @@ class SessionTracker:
             self._fire(m, "late", r.wm, r.wm, 1, r.seq)
             return
         if self.early and r.flag:
-            m.requests.append((max(r.rise_at_ts, r.next_rise), t, r.wm))
+            m.requests.append((max(r.rise_at_ts, r.next_rise), t, r.wm, r.seq))
         if changed or m.deadline is None:
             m.deadline = (max(m.end_rise, r.next_rise), r.wm)
 
@@ -205,10 +223,11 @@ class SessionTracker:
 
     # -- output -------------------------------------------------------------
 
-    def _fire(self, s: Session, kind: str, fire_ts: int, w_emit: int, phase: int, order_t: int):
+    def _fire(self, s: Session, kind: str, fire_ts: int, w_emit: int, phase: int, order_t: int) -> bool:
+        """Emit a pane if the session holds rows that no earlier one showed, and tell whether it did."""
         new = s.count - s.shown
         if new <= 0:
-            return
+            return False
         s.shown = s.count
         line = None
         if self.line_prefix is not None:
@@ -216,6 +235,7 @@ class SessionTracker:
         pane = Pane(s.start, s.end, kind, fire_ts, s.count, new, w_emit, phase, order_t, line)
         self.panes.append(pane)
         s.panes.append(pane)
+        return True
 
     def _line(self, s: Session, prefix: str) -> str:
         labels = ", ".join(p[0] for _seq, p in s.members)

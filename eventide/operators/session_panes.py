@@ -37,6 +37,7 @@ PANES = "pane"
 SESSIONS = "session"
 DROPS = "drop"
 MEMBERS = "member"
+REQUESTS = "request"
 
 _OUT_FIELDS = [
     ("out", "string"),
@@ -222,6 +223,11 @@ def track_sessions(
             for r in tracker.dropped:
                 put(out=DROPS, seq=r.seq, ts_ms=r.ts, wm_ms=None if r.wm == NO_WM else r.wm)
         tracker.dropped.clear()
+        if REQUESTS in wanted:
+            for a in tracker.answers:
+                put(out=REQUESTS, seq=a.seq, ts_ms=a.ts, wm_ms=None if a.wm == NO_WM else a.wm, pane=a.outcome,
+                    w_emit=None if a.w_fire == NEVER else a.w_fire)
+        tracker.answers.clear()
         for s in tracker.closed:
             if SESSIONS in wanted:
                 early_panes = [p for p in s.panes if p.kind == "early"]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.sources.arrival_log import read_arrival_log
@@ -12,8 +14,8 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def raw_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_readings(spark, table_path(tables_dir, "readings"))
+def raw_readings(spark: SparkSession, tables_dir: str, table: str = "readings") -> DataFrame:
+    return read_readings(spark, table_path(tables_dir, table))
 
 
 def valid(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -24,6 +26,6 @@ def raw_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_arrival_log(spark, table_path(tables_dir, "arrival_log"))
 
 
-def default_blocks(spark: SparkSession) -> int:
-    """Arrival blocks for a global scan: a few per shuffle partition."""
-    return max(8, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+def arrival_block_count(rows: DataFrame, block_rows: int = 200_000) -> int:
+    """Blocks for a scan along arrival order, each of about ``block_rows`` rows."""
+    return math.ceil(rows.count() / block_rows)

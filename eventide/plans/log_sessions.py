@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import session_panes as sp
+from eventide.operators.scans import running
 from eventide.operators.watermarks import log_clock, next_rise, rise_at_or_after, seq_block
 from eventide.operators.windows import sorted_members
 from eventide.plans.common import raw_log
@@ -318,6 +319,38 @@ def log_early_vs_final(spark: SparkSession, tables_dir: str, gap_ms: int = KEYED
     )
 
 
+def log_request_delay(spark: SparkSession, tables_dir: str, gap_ms: int = KEYED_GAP_MS) -> DataFrame:
+    """How long each flagged record's request for an early result waited, and what came of it.
+
+    The state machine says which clock rise answered a request. That rise
+    belongs to one marker of the log, so the markers in between follow from
+    running counts of markers along the log.
+    """
+    elements = distinct_elements(raw_log(spark, tables_dir)).withColumn("wm_us", F.unix_micros("wm_ts"))
+    is_marker = F.col("wm_us").isNotNull().cast("bigint")
+    clocked = log_clock(elements.select("log_id", "seq", "wm_us")).withColumn("_blk", seq_block())
+    along = dict(partition_by=["log_id"], block="_blk", order_by=["seq"], value=is_marker, how="sum")
+    counted = materialize(running(running(clocked, **along, inclusive=True, name="markers"), **along, reverse=True, name="left"))
+    at_record = counted.select("log_id", "seq", "markers", "left")
+    at_rise = counted.where("rise_ms is not null").select(
+        "log_id", F.col("rise_ms").alias("w_emit"), F.col("markers").alias("fired_at")
+    )
+    rows = _run(spark, tables_dir, keyed=True, gap_ms=gap_ms, outputs=[sp.REQUESTS], early=True)
+    requests = rows.where(F.col("out") == sp.REQUESTS).join(at_record, ["log_id", "seq"]).join(at_rise, ["log_id", "w_emit"], "left")
+    waited = F.when(F.col("pane") != "dropped", F.coalesce(F.col("fired_at") - F.col("markers"), F.col("left")))
+    return requests.select(
+        "log_id",
+        "seq",
+        "key",
+        _ts("ts_ms").alias("ts"),
+        _ts("wm_ms").alias("wm_ts"),
+        F.col("pane").alias("outcome"),
+        _ts("w_emit").alias("fired_wm"),
+        waited.alias("waited_markers"),
+        (F.col("w_emit") - F.col("wm_ms")).alias("waited_ms"),
+    )
+
+
 @tables.written
 def log_global_sessions(
     spark: SparkSession, tables_dir: str, gap_ms: int = GLOBAL_GAP_MS, split_simple: bool = False

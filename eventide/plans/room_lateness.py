@@ -16,22 +16,22 @@ from eventide.functions.celsius import exact_mean, to_celsius
 from eventide.operators.lateness import is_behind, pair_is_late
 from eventide.operators.watermarks import feed_watermark
 from eventide.operators.windows import with_sliding, with_tumbling
-from eventide.plans.common import default_blocks, raw_readings
+from eventide.plans.common import arrival_block_count, raw_readings
 from eventide.sources.readings import valid_readings
 from eventide.plans.rooms import SLIDE_EVERY_MS, SLIDE_SIZE_MS, TUMBLE_MS, VALID_READINGS_SQL
+from eventide.session import materialize
 
 
 def readings_with_watermark(
-    spark: SparkSession, tables_dir: str, delay_ms: int = 0, n_blocks: int | None = None
+    spark: SparkSession, tables_dir: str, delay_ms: int = 0, n_blocks: int | None = None, table: str = "readings"
 ) -> DataFrame:
-    """Valid distinct readings with ``wm_ms``, their watermark at arrival."""
-    raw = raw_readings(spark, tables_dir)
-    return feed_watermark(
-        valid_readings(raw),
-        n_blocks=n_blocks or default_blocks(spark),
-        delay_ms=delay_ms,
-        sample=raw,
-    )
+    """Valid distinct readings with ``wm_ms``, their watermark at arrival.
+
+    The distinct readings are written once to the checkpoint folder, so the
+    table is read and deduplicated in a single pass.
+    """
+    valid = materialize(valid_readings(raw_readings(spark, tables_dir, table)))
+    return feed_watermark(valid, n_blocks=n_blocks or arrival_block_count(valid), delay_ms=delay_ms)
 
 
 def readings_watermark_at_arrival(

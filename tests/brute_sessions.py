@@ -51,24 +51,30 @@ class _Sess:
         self.count = self.shown = 0
         self.members = []  # (seq, label, value, ts, last)
         self.requests = set()
+        self.asked = []  # (t, seq, key, watermark, markers so far) of flagged records
         self.panes = []
         self.alive = True
         self.deadline_armed = False
 
 
 def replay_log(elems: pd.DataFrame, *, gap, lateness=0, early=False, keyed=True):
-    """Replay one log; returns panes, closed sessions and drops as lists of dicts."""
+    """Replay one log; returns panes, closed sessions, drops and answered requests as lists of dicts."""
     wm = -INF
     sessions = {}  # key -> list of open _Sess
     timers = []  # (time, start, tiebreak, key, sess, kind)
     tie = itertools.count()
-    panes, closed, drops = [], [], []
+    panes, closed, drops, answers = [], [], [], []
     pane_no = {}
+    n_markers = 0
+
+    def answer(asked, outcome, fired, waited):
+        t, seq, key, seen, _markers = asked
+        answers.append(dict(seq=seq, key=key, ts=t, wm=seen, outcome=outcome, fired_wm=fired, waited_markers=waited))
 
     def fire(key, s, kind, fire_ts):
         new = s.count - s.shown
         if new <= 0:
-            return
+            return False
         s.shown = s.count
         pane_no[key] = pane_no.get(key, 0) + 1
         labels = ", ".join(m[1] for m in sorted(s.members))
@@ -77,6 +83,7 @@ def replay_log(elems: pd.DataFrame, *, gap, lateness=0, early=False, keyed=True)
                  line=f"[apply] TimeWindow{{start={s.start}, end={s.end}}} : {labels}")
         panes.append(p)
         s.panes.append(p)
+        return True
 
     def close(key, s):
         s.alive = False
@@ -113,10 +120,14 @@ def replay_log(elems: pd.DataFrame, *, gap, lateness=0, early=False, keyed=True)
                     continue
                 s.requests.discard(t)
                 if t < s.end - 1:
-                    fire(key, s, "early", t)
+                    outcome = "early" if fire(key, s, "early", t) else "unchanged"
+                    for a in [a for a in s.asked if a[0] == t]:
+                        s.asked.remove(a)
+                        answer(a, outcome, None if wm == INF else wm, n_markers - a[4])
 
     for row in elems.itertuples(index=False):
         if not _isnull(row.wm_ms):
+            n_markers += 1
             advance(int(row.wm_ms))
             continue
         if _isnull(row.ts_ms):
@@ -132,6 +143,8 @@ def replay_log(elems: pd.DataFrame, *, gap, lateness=0, early=False, keyed=True)
         if end - 1 + lateness <= wm:
             drops.append(dict(key=int(row.key), seq=int(row.seq), ts=t,
                               wm=None if wm == -INF else int(wm)))
+            if early and last:
+                answer((t, int(row.seq), int(row.key), int(wm), n_markers), "dropped", None, None)
             continue
         if touching:
             m = touching[0]
@@ -141,6 +154,7 @@ def replay_log(elems: pd.DataFrame, *, gap, lateness=0, early=False, keyed=True)
                 m.shown += o.shown
                 m.members += o.members
                 m.requests |= o.requests
+                m.asked += o.asked
                 m.panes += o.panes
                 o.alive = False
                 open_.remove(o)
@@ -159,6 +173,7 @@ def replay_log(elems: pd.DataFrame, *, gap, lateness=0, early=False, keyed=True)
             continue
         if early and last:
             m.requests.add(t)
+            m.asked.append((t, int(row.seq), int(row.key), None if wm == -INF else int(wm), n_markers))
             push(t, key, m, "request")
         if changed or not m.deadline_armed:
             m.deadline_armed = True
@@ -169,16 +184,15 @@ def replay_log(elems: pd.DataFrame, *, gap, lateness=0, early=False, keyed=True)
     for key in list(sessions):
         for s in list(sessions[key]):
             close(key, s)
-    return panes, closed, drops
+    return panes, closed, drops, answers
 
 
 def replay_all(raw: pd.DataFrame, **kw):
     """Replay every log of a raw arrival-log frame."""
     elems = elements_from_raw(raw)
-    out = {"panes": [], "sessions": [], "drops": []}
+    out = {"panes": [], "sessions": [], "drops": [], "requests": []}
     for log_id, log in elems.groupby("log_id", sort=True):
-        panes, closed, drops = replay_log(log, **kw)
-        for name, rows in (("panes", panes), ("sessions", closed), ("drops", drops)):
+        for name, rows in zip(out, replay_log(log, **kw)):
             for r in rows:
                 r["log_id"] = log_id
                 out[name].append(r)

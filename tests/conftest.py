@@ -58,7 +58,7 @@ def scratch_dir():
 def duck(tables_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in ["readings", "arrival_log", "sim_configs"]:
+    for t in ["readings", "live_readings", "arrival_log", "sim_configs"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
     return con.execute(sql).df()
 

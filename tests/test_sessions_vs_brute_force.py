@@ -118,6 +118,23 @@ def test_pane_counts_and_early_vs_final(spark, tables):
         assert r.rows_first == first_rows[(r.log_id, r.key, first_no)]
 
 
+def test_request_delays_match_replay(spark, tables):
+    want = pd.DataFrame(replay_all(_raw(tables), gap=5, early=True)["requests"])
+    got = log_sessions.log_request_delay(spark, tables).toPandas()
+    assert set(got["outcome"]) >= {"early", "dropped"}
+    plain = lambda v: None if pd.isna(v) else int(v)
+    at = lambda v: None if pd.isna(v) else int(pd.Timestamp(v).value // 1_000_000)
+    found = sorted(
+        (r.log_id, r.seq, r.key, at(r.ts), at(r.wm_ts), r.outcome, at(r.fired_wm), plain(r.waited_markers), plain(r.waited_ms))
+        for r in got.itertuples()
+    )
+    expected = sorted(
+        (r.log_id, r.seq, r.key, r.ts, plain(r.wm), r.outcome, plain(r.fired_wm), plain(r.waited_markers), plain(r.fired_wm - r.wm))
+        for r in want.astype({"fired_wm": "float", "wm": "float"}).itertuples()
+    )
+    assert found == expected
+
+
 def test_split_simple_sessions_give_the_same_answer(spark, tables):
     ref = replay_all(_raw(tables), gap=5)
     want = pd.DataFrame(ref["sessions"])[["log_id", "key", "window_start", "window_end", "n_rows"]]
