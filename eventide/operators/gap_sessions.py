@@ -12,11 +12,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.operators.scans import running
 
+# Gap-wide pieces of time that one task puts in order.
+BLOCK_PIECES = 1_000
+
 
 def assign_sessions(
     df: DataFrame,
@@ -70,19 +73,19 @@ def gap_sessions(
 
     ``sums`` names aggregates that add up. Rows in one gap-wide piece of time
     always share a session, so each piece is aggregated first, before any
-    shuffle. A key then has at most one row per piece, however many rows it
-    had, and only these are put in order. A null key is a key like any other.
+    shuffle. The pieces are then put in order in blocks of ``BLOCK_PIECES``, so
+    a key that never falls silent is spread over its blocks. A null key is a
+    key like any other.
     """
     piece = F.floor(F.col(ts_ms) / F.lit(gap_ms)).alias("_piece")
-    pieces = df.groupBy(*keys, piece).agg(
+    pieces = df.groupBy(F.struct(*keys).alias("_keys"), piece).agg(
         F.min(ts_ms).alias("_first"), F.max(ts_ms).alias("_last"), *[c.alias(n) for n, c in sums.items()]
     )
-    in_time = Window.partitionBy(*keys).orderBy("_piece")
-    before = F.lag("_last").over(in_time)
-    starts = before.isNull() | (F.col("_first") - before > gap_ms)
-    started = pieces.withColumn("_start", F.when(starts, F.col("_first")))
     return (
-        started.withColumn("session_start_ms", F.max("_start").over(in_time))
-        .groupBy(*keys, "session_start_ms")
+        assign_sessions(
+            pieces, keys=["_keys"], ts_ms="_first", gap_ms=gap_ms, block_ms=gap_ms * BLOCK_PIECES, reach=F.col("_last") + gap_ms
+        )
+        .groupBy("_keys", "session_start_ms")
         .agg(F.max("_last").alias("last_ms"), *[F.sum(n).alias(n) for n in sums])
+        .select("_keys.*", "session_start_ms", "last_ms", *sums)
     )

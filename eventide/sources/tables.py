@@ -40,17 +40,34 @@ def finished_versions(spark: SparkSession, table_path: str) -> list[int]:
     return sorted(found)
 
 
-def finished_batches(spark: SparkSession, table_path: str) -> dict[int, str]:
-    """Folders of the latest finished version of each ``batch=<n>`` that a stream wrote."""
+def _batch_numbers(spark: SparkSession, table_path: str) -> list[int]:
+    """Numbers of the ``batch=<n>`` folders, finished or not, the last first."""
     fs, hpath, _ = _fs(spark, table_path)
     names = [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return sorted((int(match[1]) for match in map(_BATCH.match, names) if match), reverse=True)
+
+
+def finished_batches(spark: SparkSession, table_path: str) -> dict[int, str]:
+    """Folders of the latest finished version of each ``batch=<n>`` that a stream wrote."""
     found = {}
-    for name in filter(_BATCH.match, names):
-        if versions := finished_versions(spark, f"{table_path}/{name}"):
-            found[int(_BATCH.match(name)[1])] = f"{table_path}/{name}/v={versions[-1]}"
+    for n in _batch_numbers(spark, table_path):
+        if versions := finished_versions(spark, f"{table_path}/batch={n}"):
+            found[n] = f"{table_path}/batch={n}/v={versions[-1]}"
     return found
 
 
+def last_batch(spark: SparkSession, table_path: str, before: int | None = None) -> tuple[int, str] | None:
+    """Number and folder of the last finished batch, of those before ``before`` if given.
+
+    Looks into the last folders only, however many batches there are.
+    """
+    for n in _batch_numbers(spark, table_path):
+        if before is None or n < before:
+            if versions := finished_versions(spark, f"{table_path}/batch={n}"):
+                return n, f"{table_path}/batch={n}/v={versions[-1]}"
+    return None
+
+
 def read_table(spark: SparkSession, table_path: str, schema=None) -> DataFrame | None:
     """The latest finished version, or None when the table has none yet."""
     versions = finished_versions(spark, table_path)

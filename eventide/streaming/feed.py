@@ -33,7 +33,7 @@ from eventide.operators.watermarks import feed_watermark
 from eventide.operators.windows import with_sliding
 from eventide.sources import schemas
 from eventide.sources.readings import is_valid
-from eventide.sources.tables import finished_batches, read_table, write_table
+from eventide.sources.tables import finished_batches, last_batch, read_table, write_table
 from eventide.streaming.open_sessions import add_records
 
 # Sums are carried as integers of this many units per degree (six decimals).
@@ -111,9 +111,8 @@ def _add_batch(job: WindowJob | SessionJob, readings: DataFrame, number: int, ou
     facts = readings.agg(F.count("*"), F.max("time")).first()
     if not facts[0]:
         return
-    earlier = {n: path for n, path in finished_batches(spark, output_dir).items() if n < number}
-    if earlier:
-        last = spark.read.schema(TABLE_SCHEMA).parquet(earlier[max(earlier)])
+    if earlier := last_batch(spark, output_dir, before=number):
+        last = spark.read.schema(TABLE_SCHEMA).parquet(earlier[1])
         before = last.agg(F.max("clock")).first()[0]
         still_open = last.where("not done").drop("done", "clock")
     else:
@@ -160,9 +159,8 @@ def run_feed_stream(
 
 def finish_feed(spark: SparkSession, output_dir: str) -> None:
     """Close the windows that are still open, after the stream has ended for good."""
-    batches = finished_batches(spark, output_dir)
-    if batches:
-        last = spark.read.schema(TABLE_SCHEMA).parquet(batches[max(batches)])
+    if batch := last_batch(spark, output_dir):
+        last = spark.read.schema(TABLE_SCHEMA).parquet(batch[1])
         write_table(last.where("not done").withColumn("done", F.lit(True)), f"{output_dir}/end")
 
 

@@ -27,7 +27,7 @@ from eventide.operators.session_panes import COMPONENT_BLOCK_MS
 from eventide.operators.watermarks import log_clock
 from eventide.operators.windows import with_sliding
 from eventide.sources import schemas
-from eventide.sources.tables import finished_batches, read_table, write_table
+from eventide.sources.tables import finished_batches, last_batch, read_table, write_table
 from eventide.streaming.open_sessions import RESULT, add_records
 
 TABLE_SCHEMA = f"log_id bigint, key int, {RESULT}, members array<struct<seq:bigint,label:string>>, batch bigint"
@@ -102,8 +102,8 @@ def _add_batch(job: SessionJob | SlidingJob, elements: DataFrame, number: int, o
         raise ValueError(f"the logs in {output_dir} have been finished; new logs need a new folder")
     if elements.isEmpty():
         return
-    earlier = {n: path for n, path in finished_batches(spark, output_dir).items() if n < number}
-    last = _table(spark, *([earlier[max(earlier)]] if earlier else []))
+    earlier = last_batch(spark, output_dir, before=number)
+    last = _table(spark, *([earlier[1]] if earlier else []))
     before = last.where("out = 'clock'").select("log_id", F.col("w_emit").alias("before_ms"))
     clocked = log_clock(elements.withColumn("wm_us", F.unix_micros("wm_ts")))
     raised = elements.groupBy("log_id").agg(F.floor(F.max(F.unix_micros("wm_ts")) / 1000).cast("bigint").alias("before_ms"))
@@ -111,15 +111,15 @@ def _add_batch(job: SessionJob | SlidingJob, elements: DataFrame, number: int, o
     flag = F.coalesce("last", F.lit(False))
     arrived = (
         clocked.where("wm_ts is null and ts is not null")
-        .join(F.broadcast(before), "log_id", "left")
-        .join(F.broadcast(clocks), "log_id", "left")
+        .join(before, "log_id", "left")
+        .join(clocks, "log_id", "left")
         .select(
             "log_id", "key", "seq", F.unix_millis("ts").alias("ts_ms"), flag.alias("last"),
             record_label(F.col("value"), F.unix_millis("ts"), flag).alias("label"),
             F.greatest("wm_ms", "before_ms").alias("wm_ms"), "clock_ms",
         )
     )
-    still_open = last.where("out = 'open'").join(F.broadcast(clocks), "log_id", "left")
+    still_open = last.where("out = 'open'").join(clocks, "log_id", "left")
     kept = clocks.select("log_id", F.lit("clock").alias("out"), F.col("clock_ms").alias("w_emit"))
     _write(job.add(arrived, still_open).unionByName(kept, allowMissingColumns=True), number, f"{output_dir}/batch={number}")
 
@@ -171,11 +171,10 @@ def run_log_stream(
 
 def finish_logs(spark: SparkSession, job: SessionJob | SlidingJob, output_dir: str) -> None:
     """Emit what is still open, after the logs have ended for good."""
-    batches = finished_batches(spark, output_dir)
-    if batches:
-        still_open = _table(spark, batches[max(batches)]).where("out = 'open'").withColumn("clock_ms", F.lit(NEVER))
+    if batch := last_batch(spark, output_dir):
+        still_open = _table(spark, batch[1]).where("out = 'open'").withColumn("clock_ms", F.lit(NEVER))
         rows = job.add(spark.createDataFrame([], RECORD_SCHEMA), still_open)
-        _write(rows, max(batches) + 1, f"{output_dir}/end")
+        _write(rows, batch[0] + 1, f"{output_dir}/end")
 
 
 def _written(spark: SparkSession, output_dir: str) -> DataFrame:
