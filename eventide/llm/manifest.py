@@ -27,7 +27,7 @@ from eventide.llm.tables import stored
 
 FIELDS = ["doc_id", "source", "lang", "n_chars", "text"]
 RUN = 3  # neighbours with one parent
-LEVELS = 8  # a task joins RUN ** LEVELS leaves
+LEVELS = 6  # a task joins RUN ** LEVELS leaves
 PIECE = RUN**LEVELS
 TOP = "/"  # the tree of all sources; theirs are called "-" (no source) and "=" with the source's name
 
