@@ -72,12 +72,12 @@ class SessionJob:
     gap_ms: int
 
     def add(self, arrived: DataFrame, still_open: DataFrame, clock: int) -> DataFrame:
-        now = F.lit(clock).cast("bigint").alias("clock_ms")
+        now = F.lit(clock).cast("bigint")
         new = arrived.select(
-            "location", "received_at", F.col("reading_id").alias("seq"), F.col("time").alias("ts_ms"), "wm_ms", now, "units",
+            "location", "received_at", F.col("reading_id").alias("seq"), F.col("time").alias("ts_ms"), "wm_ms", now.alias("clock_ms"), "units",
             F.lit(False).alias("last"), F.lit(None).cast("string").alias("label"),
         )
-        old = still_open.withColumnRenamed("n", "n_rows").select("*", now, F.lit(None).cast("binary").alias("state"))
+        old = still_open.withColumnRenamed("n", "n_rows").withColumn("clock_ms", now)
         rows = add_records(
             new, old, keys=["location"], order_by=["received_at", "seq"], gap_ms=self.gap_ms,
             block_ms=SESSION_BLOCK_GAPS * self.gap_ms,

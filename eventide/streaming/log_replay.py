@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.labels import record_label, window_text
@@ -28,9 +28,9 @@ from eventide.operators.watermarks import log_clock
 from eventide.operators.windows import with_sliding
 from eventide.sources import schemas
 from eventide.sources.tables import finished_batches, last_batch, read_table, write_table
-from eventide.streaming.open_sessions import RESULT, add_records
+from eventide.streaming.open_sessions import RESULT, STATE, STATE_NAMES, add_records
 
-TABLE_SCHEMA = f"log_id bigint, key int, {RESULT}, members array<struct<seq:bigint,label:string>>, batch bigint"
+TABLE_SCHEMA = f"log_id bigint, key int, {RESULT}, {STATE}, members array<struct<seq:bigint,label:string>>, batch bigint"
 RECORD_SCHEMA = "log_id bigint, key int, seq bigint, ts_ms bigint, last boolean, label string, wm_ms bigint, clock_ms bigint"
 
 IS_RESULT = "out in ('pane', 'session', 'window')"
@@ -40,7 +40,11 @@ PANE_BLOCK_MS = 1_000
 
 @dataclass(frozen=True)
 class SessionJob:
-    """Keyed (or non-keyed) sessions; emits panes, or closed sessions only."""
+    """Keyed (or non-keyed) sessions; emits panes, or closed sessions only.
+
+    Records for which ``early_when``, a condition over their columns, is true
+    ask for an early result; null counts as false.
+    """
 
     gap_ms: int
     keyed: bool = True
@@ -48,12 +52,15 @@ class SessionJob:
     early: bool = False
     emit: str = "panes"  # "panes" or "sessions"
     session_lines: bool = False
+    pane_prefix: str | None = None  # print panes with all members so far, after this text
+    early_when: Column | None = None  # by default the column ``last``
 
     def add(self, arrived: DataFrame, still_open: DataFrame) -> DataFrame:
         rows = add_records(
             arrived.withColumn("units", F.lit(0).cast("bigint")), still_open,
             keys=["log_id", "key"] if self.keyed else ["log_id"], order_by=["seq"], gap_ms=self.gap_ms,
             block_ms=COMPONENT_BLOCK_MS, lateness_ms=self.lateness_ms, early=self.early, lines=self.session_lines,
+            pane_prefix=self.pane_prefix,
         )
         return rows.where(F.col("out").isin(self.emit.removesuffix("s"), "open", "late"))
 
@@ -108,7 +115,8 @@ def _add_batch(job: SessionJob | SlidingJob, elements: DataFrame, number: int, o
     clocked = log_clock(elements.withColumn("wm_us", F.unix_micros("wm_ts")))
     raised = elements.groupBy("log_id").agg(F.floor(F.max(F.unix_micros("wm_ts")) / 1000).cast("bigint").alias("before_ms"))
     clocks = before.unionByName(raised).groupBy("log_id").agg(F.max("before_ms").alias("clock_ms"))
-    flag = F.coalesce("last", F.lit(False))
+    asks = getattr(job, "early_when", None)
+    flag = F.coalesce(F.col("last") if asks is None else asks, F.lit(False))
     arrived = (
         clocked.where("wm_ts is null and ts is not null")
         .join(before, "log_id", "left")
@@ -157,7 +165,7 @@ def run_log_stream(
         finally:
             elements.unpersist()
         if sink_format == "console" and (path := finished_batches(spark, output_dir).get(number)):
-            _table(spark, path).where(IS_RESULT).drop("state", "members").show(truncate=False)
+            _table(spark, path).where(IS_RESULT).drop(*STATE_NAMES, "members").show(truncate=False)
 
     writer = (
         read_log_stream(spark, source_dir, files_per_batch)
@@ -185,7 +193,7 @@ def _written(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def read_output(spark: SparkSession, output_dir: str) -> DataFrame:
     """Panes, closed sessions or finished windows, each once."""
-    return _written(spark, output_dir).where(IS_RESULT).drop("state", "members")
+    return _written(spark, output_dir).where(IS_RESULT).drop(*STATE_NAMES, "members")
 
 
 def read_late(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -207,13 +215,15 @@ def session_rows(rows: DataFrame, keyed: bool = True, lines: bool = False) -> Da
     return rows.select(*cols, *(["line"] if lines else []))
 
 
-def pane_rows(rows: DataFrame, fire_ts: bool = True) -> DataFrame:
-    """Panes, numbered per log and key in the order they were emitted."""
+def pane_rows(rows: DataFrame, fire_ts: bool = True, lines: bool = False) -> DataFrame:
+    """Panes, numbered per log and key in the order they were emitted, or their printed lines."""
     blocked = rows.withColumns({"_key": F.coalesce("key", F.lit(0)), "_block": F.floor(F.col("w_emit") / PANE_BLOCK_MS)})
     rows = rank_in_order(
         blocked, partition_by=["log_id", "_key"], block="_block",
         order_by=["w_emit", "batch", "phase", "order_t", "window_start_ms"], name="pane_no",
     )
+    if lines:
+        return rows.select("log_id", "key", "pane_no", _ts("fire_ts_ms").alias("fire_ts"), "pane", "line")
     cols = [
         "log_id",
         "key",

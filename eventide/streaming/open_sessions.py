@@ -9,7 +9,6 @@ group in memory.
 
 from __future__ import annotations
 
-import pickle
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -22,10 +21,35 @@ from eventide.session import materialize
 
 RESULT = (
     "out string, window_start_ms bigint, window_end_ms bigint, pane string, fire_ts_ms bigint, n_rows bigint, "
-    "n_new bigint, units bigint, w_emit bigint, phase int, order_t bigint, line string, state binary"
+    "n_new bigint, units bigint, w_emit bigint, phase int, order_t bigint, line string"
 )
-NAMES = [field.split()[0] for field in RESULT.split(", ")]
-INTEGERS = [field.split()[0] for field in RESULT.split(", ") if field.endswith("int")]
+# What else an open session keeps: rows already shown, the clock when its deadline was set, its pending requests
+# (their times, the clock and the record when they were made) and, if lines are printed, its members.
+STATE = (
+    "shown bigint, deadline_wm bigint, asked_for array<bigint>, asked_at array<bigint>, asked_by array<bigint>, "
+    "member_seqs array<bigint>, member_labels array<string>"
+)
+FIELDS = [field.split() for field in f"{RESULT}, {STATE}".split(", ")]
+NAMES = [name for name, _ in FIELDS]
+INTEGERS = [name for name, kind in FIELDS if kind.endswith("int")]
+STATE_NAMES = NAMES[-len(STATE.split(", ")) :]
+NO_STATE = (None,) * len(STATE_NAMES)
+
+
+def _state(s: Session) -> tuple:
+    """The columns ``STATE`` of an open session."""
+    members = [(seq, label) for seq, (label,) in s.members]
+    _fires, *asked = zip(*s.requests) if s.requests else [()] * 4
+    columns = [*asked, *(zip(*members) if members else [(), ()])]
+    return s.shown, None if s.deadline is None else s.deadline[1], *map(list, columns)
+
+
+def _session(start: int, end: int, count: int, total: int, state: tuple) -> Session:
+    shown, deadline_wm, asked_for, asked_at, asked_by, seqs, labels = state
+    requests = [(NEVER, *map(int, asked)) for asked in zip(asked_for, asked_at, asked_by)]
+    members = [(int(seq), (label,)) for seq, label in zip(seqs, labels)]
+    deadline = None if deadline_wm is None else (NEVER, deadline_wm)
+    return Session(start, end, NEVER, count, shown, total, requests, deadline, members)
 
 
 def add_records(
@@ -39,42 +63,48 @@ def add_records(
     lateness_ms: int = 0,
     early: bool = False,
     lines: bool = False,
+    pane_prefix: str | None = None,
 ) -> DataFrame:
     """Rows of kind ``pane``, ``session`` (closed), ``open`` and ``late`` (a dropped record).
 
     ``arrived`` has the keys, the arrival order, ``seq``, ``ts_ms``, ``wm_ms``
     (the clock at the record), ``clock_ms`` (the clock after the batch),
     ``last``, ``units`` and ``label``. ``still_open`` has the keys,
-    ``clock_ms`` and the columns of an ``open`` row; without ``state`` its
-    bounds, ``n_rows`` and ``units`` are the whole session.
+    ``clock_ms`` and the columns of an ``open`` row; without those of
+    ``STATE`` its bounds, ``n_rows`` and ``units`` are the whole session. With
+    ``lines`` closed sessions list their members, and with ``pane_prefix``
+    panes list those so far.
     """
     group = [*keys, "_group"]
     new = arrived.withColumns({"_new": F.lit(True), "_end": F.col("ts_ms") + gap_ms})
+    state = [c for c in STATE_NAMES if c in still_open.columns]
     old = still_open.select(
-        *keys, "clock_ms", "n_rows", "units", "state", F.col("window_start_ms").alias("ts_ms"),
+        *keys, "clock_ms", "n_rows", "units", *state, F.col("window_start_ms").alias("ts_ms"),
         F.col("window_end_ms").alias("_end"), F.lit(False).alias("_new"),
     )
     both = new.unionByName(old, allowMissingColumns=True)
+    if not state:
+        both = both.withColumns({name: F.lit(None).cast(kind) for name, kind in FIELDS[-len(STATE_NAMES) :]})
     unset = {"seq": 0, "n_rows": 0, "units": 0, "wm_ms": NO_WM, "clock_ms": NO_WM}
     both = materialize(both.withColumns({c: F.coalesce(c, F.lit(v).cast("bigint")) for c, v in unset.items()}))
     grouped = assign_sessions(
         both, keys=keys, ts_ms="ts_ms", gap_ms=gap_ms, block_ms=block_ms, tiebreak=["_new", *order_by],
         reach=F.col("_end"), name="_group",
     )
-    columns = [*group, "_new", "seq", "ts_ms", "_end", "wm_ms", "clock_ms", "last", "n_rows", "units", "label", "state"]
+    columns = [*group, "_new", "seq", "ts_ms", "_end", "wm_ms", "clock_ms", "last", "n_rows", "units", "label", *STATE_NAMES]
 
     def results(tracker: SessionTracker, key: tuple) -> Iterator[tuple]:
         for p in tracker.panes:
-            yield (*key, "pane", p.start, p.end, p.kind, p.fire_ts, p.n_rows, p.n_new, None, p.w_emit, p.phase, p.order_t, None, None)
+            yield (*key, "pane", p.start, p.end, p.kind, p.fire_ts, p.n_rows, p.n_new, None, p.w_emit, p.phase, p.order_t, p.line, *NO_STATE)
         for kind, sessions in (("session", tracker.closed), ("open", tracker.open)):
             for s in sessions:
                 s.members.sort()
                 s.panes.clear()
                 line = tracker.session_line(s) if lines and kind == "session" else None
-                state = pickle.dumps(s) if kind == "open" else None
-                yield (*key, kind, s.start, s.end, None, None, s.count, None, s.total, None, None, None, line, state)
+                state = _state(s) if kind == "open" else NO_STATE
+                yield (*key, kind, s.start, s.end, None, None, s.count, None, s.total, None, None, None, line, *state)
         for r in tracker.dropped:
-            yield (*key, "late", r.ts, r.ts + gap_ms, None, None, 1, None, r.amount, None, None, r.seq, None, None)
+            yield (*key, "late", r.ts, r.ts + gap_ms, None, None, 1, None, r.amount, None, None, r.seq, None, *NO_STATE)
 
     def frame(rows: list[tuple]) -> pd.DataFrame:
         out = pd.DataFrame(rows, columns=[*keys, *NAMES], dtype=object)
@@ -84,19 +114,19 @@ def add_records(
         tracker, current, clock, out = None, None, NO_WM, []
         for batch in batches:
             for row in zip(*(batch[c].tolist() for c in columns)):
-                place, (is_new, seq, ts, end, wm, now, last, count, units, label, state) = row[: len(group)], row[len(group) :]
+                place, (is_new, seq, ts, end, wm, now, last, count, units, label, *state) = row[: len(group)], row[len(group) :]
                 if place != current:
                     if tracker is not None:
                         tracker.advance(clock)
                         out.extend(results(tracker, current[:-1]))
-                    tracker = SessionTracker(gap_ms, lateness_ms, early, exact_order=False, keep_members=lines)
+                    tracker = SessionTracker(gap_ms, lateness_ms, early, False, lines, pane_prefix)
                     current, clock = place, now
                 if is_new:
                     tracker.add(Record(seq, ts, last is True, wm, payload=(label,), amount=units))
-                elif state is not None:
-                    tracker.open.append(pickle.loads(state))
-                else:
+                elif state[2] is None:
                     tracker.open.append(Session(ts, end, NEVER, count=count, total=units, deadline=(NEVER, NO_WM)))
+                else:
+                    tracker.open.append(_session(ts, end, count, units, tuple(state)))
                 if len(out) >= 10_000:
                     yield frame(out)
                     out = []
@@ -106,7 +136,7 @@ def add_records(
         if out:
             yield frame(out)
 
-    schema = ", ".join([*(f"{k} {both.schema[k].dataType.simpleString()}" for k in keys), RESULT])
+    schema = ", ".join([*(f"{k} {both.schema[k].dataType.simpleString()}" for k in keys), RESULT, STATE])
     return (
         grouped.select(*columns, *[c for c in order_by if c not in columns])
         .repartition(*group)

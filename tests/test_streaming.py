@@ -57,6 +57,18 @@ def test_log_early_stream_equals_batch_after_restart(spark, odd_dir, scratch_dir
     assert_frames_match(got, log_sessions.log_early_sessions(spark, odd_dir).toPandas())
 
 
+@pytest.mark.parametrize("asks", ["last", "value in ('a', 'b', 'c') and key > 1"])
+def test_log_lines_stream_equals_batch_for_any_condition(spark, odd_dir, scratch_dir, asks):
+    asks = F.expr(asks)
+    job = log_replay.SessionJob(5, early=True, pane_prefix=log_sessions.EARLY_LINE_PREFIX, early_when=asks)
+    _first, rows = _run_log_job(spark, job, _log_parts(odd_dir, 4), scratch_dir)
+    got = log_replay.pane_rows(rows, lines=True).toPandas()
+    want = log_sessions.early_panes(spark, odd_dir, lines=True, early_when=asks)
+    want = want.withColumn("fire_ts", F.timestamp_millis("fire_ts_ms")).select(*got.columns).toPandas()
+    assert (want["pane"] == "early").any()
+    assert_frames_match(got, want)
+
+
 def test_log_sliding_stream_equals_batch(spark, small_dir, scratch_dir):
     parts = _log_parts(small_dir, 3)
     _first, rows = _run_log_job(spark, log_replay.SlidingJob(10, 5), parts, scratch_dir)
