@@ -5,14 +5,18 @@ Other values that follow a credential word are judged by how many guesses an
 attacker who knows common words, dates, repeats and keyboard walks would
 need: the cheapest way to cut the value into such parts sets its cost, and
 only costly values are reported (``guess``). Placeholders such as
-``changeme`` stay.
+``changeme`` stay, and so does prose such as "the token is available": the
+words of the corpus itself are ranked among the common ones.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections import Counter
+from collections.abc import Callable, Iterator
+from itertools import zip_longest
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +50,9 @@ cookie orange purple yellow silver golden tiger eagle falcon diamond crystal sol
 passwort hallo geheim schatz contrasena hola amor secreto cambiar placeholder redacted hidden xxxxxx
 """.split()
 
+CLOSING = ".,;:!?)]}"
+LONGEST_WORD = 30
+
 KEY_ROWS = ["`1234567890-=", "qwertyuiop[]\\", "asdfghjkl;'", "zxcvbnm,./"]
 LOOKALIKES = str.maketrans("@4301!$57", "aaeolisst")
 DATE = re.compile(r"(?:19|20)\d\d([-/.]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01])|(?:0[1-9]|[12]\d|3[01])([-/.]?)(?:0[1-9]|1[0-2])\2(?:19|20)\d\d")
@@ -69,6 +76,7 @@ class GuessCost:
     def __init__(self, ranked_words: list[str] = COMMON_WORDS):
         self.rank = {w.lower(): i + 1 for i, w in reversed(list(enumerate(ranked_words)))}
         self.longest = max(map(len, self.rank), default=0)
+        self.heads = {word[:3] for word in self.rank}
 
     @staticmethod
     def _character(c: str) -> float:
@@ -78,47 +86,78 @@ class GuessCost:
             return math.log10(26)
         return math.log10(33) if c.isascii() else 2.0
 
-    def parts(self, value: str, start: int) -> Iterator[tuple[int, float]]:
-        """Ends and costs of the parts that begin at ``start``."""
-        yield start + 1, self._character(value[start])
-        low = value.lower()
-        plain = low.translate(LOOKALIKES)
-        for end in range(start + 3, min(len(value), start + self.longest) + 1):
-            piece = value[start:end]
-            case = 0.0 if piece == piece.lower() else 0.3 if piece in (piece.upper(), piece.capitalize()) else 1.0
-            if rank := self.rank.get(low[start:end]):
-                yield end, math.log10(rank + 1) + case
-            elif rank := self.rank.get(plain[start:end]):
-                yield end, math.log10(rank + 1) + case + 0.5
-        if match := DATE.match(value, start):
-            yield match.end(), math.log10(365 * 130)
-        if match := YEAR.match(value, start):
-            yield match.end(), math.log10(130)
-        end = start + 1
-        while end < len(value) and (low[end - 1], low[end]) in STEPS:
-            end += 1
-            if end - start >= 3:
-                yield end, math.log10(47 * (end - start))
-        for unit in range(1, 5):
-            end = start + unit
-            once = sum(map(self._character, value[start:end]))
-            while value[end : end + unit] == value[start : start + unit]:
-                end += unit
-                yield end, once + math.log10((end - start) // unit)
-
-    def __call__(self, value: str, block: int = 256) -> float:
-        """Values longer than ``block`` are costed block by block, so time stays linear."""
-        if len(value) > block:
-            return sum(self(value[i : i + block]) for i in range(0, len(value), block))
-        best = [0.0] + [math.inf] * len(value)
-        for start in range(len(value)):
-            for end, cost in self.parts(value, start):
-                best[end] = min(best[end], best[start] + cost)
-        return best[-1]
+    def _words(self, value: str, spellings: list[tuple[str, float]], start: int) -> Iterator[tuple[int, float]]:
+        for text, extra in spellings:
+            if text[start : start + 3] in self.heads:
+                for end in range(start + 3, min(len(value), start + self.longest) + 1):
+                    if rank := self.rank.get(text[start:end]):
+                        piece = value[start:end]
+                        case = 0.0 if piece == piece.lower() else 0.3 if piece in (piece.upper(), piece.capitalize()) else 1.0
+                        yield end, math.log10(rank + 1) + case + extra
+
+    def __call__(self, value: str, limit: float = math.inf) -> float:
+        """The cost of the whole value, or ``limit`` as soon as it is known to be at least that.
+
+        Repeats and keyboard walks of any length are single parts. Where each
+        ends is found beforehand, so time grows with the length of the value.
+        """
+        n, low = len(value), _lower(value)
+        walks = _run_ends(n, lambda i: (low[i], low[i + 1]) in STEPS, 1)
+        repeats = {unit: _run_ends(n, lambda i: value[i] == value[i + unit], unit) for unit in range(1, 5)}
+        spellings = [(low, 0.0), (low.translate(LOOKALIKES), 0.5)]
+        best = [0.0] + [math.inf] * n
+        reached = 0  # no place beyond this one has a cost yet
+        for start in range(n):
+            if best[start] >= limit:
+                if start >= reached:
+                    return limit
+                continue
+            parts = [(start + 1, self._character(value[start])), *self._words(value, spellings, start)]
+            if match := DATE.match(value, start):
+                parts.append((match.end(), math.log10(365 * 130)))
+            if match := YEAR.match(value, start):
+                parts.append((match.end(), math.log10(130)))
+            parts += [(end, math.log10(47 * (end - start))) for end in _some_ends(start + 3, walks[start] + 1, 1)]
+            for unit, ends in repeats.items():
+                once = sum(map(self._character, value[start : start + unit]))
+                parts += [(end, once + math.log10((end - start) // unit)) for end in _some_ends(start + 2 * unit, ends[start] + unit, unit)]
+            for end, cost in parts:
+                if best[start] + cost < best[end]:
+                    best[end] = best[start] + cost
+                    if best[end] < limit:
+                        reached = max(reached, end)
+        return min(best[n], limit)
+
+
+def _lower(text: str) -> str:
+    """Lower case, letter by letter, so that places stay the same."""
+    low = text.lower()
+    return low if len(low) == len(text) else "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
+
+
+def _run_ends(n: int, goes_on: Callable[[int], bool], step: int) -> list[int]:
+    """For each place, the first from there on where ``goes_on`` fails."""
+    ends = list(range(n))
+    for i in range(n - step - 1, -1, -1):
+        if goes_on(i):
+            ends[i] = ends[i + 1]
+    return ends
+
+
+def _some_ends(first: int, last: int, step: int) -> list[int]:
+    """The first few ends of a run, and the last one."""
+    if last < first:
+        return []
+    last -= (last - first) % step
+    return [*range(first, min(last, first + 16 * step), step), last]
 
 
 def find_secrets(text: str | None, cost: GuessCost, least_cost: float = 9.0) -> list[tuple[str, int, int]]:
-    """(kind, start, end) in code points, by start and then in the order of ``KINDS``."""
+    """(kind, start, end) in code points, by start and then in the order of ``KINDS``.
+
+    A value that goes on after the end of a fixed format is reported too, so
+    that no part of it is left.
+    """
     if not text:
         return []
     found = [("access", *m.span()) for m in ACCESS.finditer(text)]
@@ -126,15 +165,46 @@ def find_secrets(text: str | None, cost: GuessCost, least_cost: float = 9.0) ->
     low = text.lower()
     if any(word in low for word in CONTEXT_WORDS):
         found += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
-        taken = sorted(span[1:] for span in found)
+        formats = sorted((start, end) for _, start, end in found)
+        longest = max((end - start for start, end in formats), default=0)
         for m in CONTEXT.finditer(text):
-            start, end = m.span(1)
-            clear = all(end <= a or b <= start for a, b in taken)
-            if clear and end - start >= 6 and cost(m[1]) >= least_cost:
+            value = m[1].rstrip(CLOSING)
+            start, end = m.start(1), m.start(1) + len(value)
+            near = formats[bisect_left(formats, (start - longest,)) : bisect_left(formats, (end,))]
+            if any(a <= start and end <= b for a, b in near) or len(value) < 6:
+                continue
+            if any(start < b for _, b in near) or cost(value, least_cost) >= least_cost:
                 found.append(("guess", start, end))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
+def common_words(docs: DataFrame, most: int = 50_000) -> list[str]:
+    """The words that people use most and the ``most`` most frequent ones of all texts, ranked together.
+
+    Only words of letters count, and only outside of credentials: a password
+    that many copies of a text repeat stays hard to guess.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, 2_000):
+            counts = Counter()
+            for text in batch.column(0).to_pylist():
+                low = (text or "").lower()
+                if any(word in low for word in CONTEXT_WORDS):
+                    low = CONTEXT.sub(" ", low)
+                counts.update(low.split())
+            words = Counter()
+            for chunk, n in counts.items():
+                word = chunk.strip(CLOSING + "([{\"'")
+                if word.isalpha() and 3 <= len(word) <= LONGEST_WORD:
+                    words[word] += n
+            yield pa.record_batch([pa.array(words.keys(), pa.string()), pa.array(words.values(), pa.int64())], names=["word", "n"])
+
+    counts = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    ranked = [row["word"] for row in counts.orderBy(F.desc("n"), "word").limit(most).collect()]
+    return list(dict.fromkeys(word for pair in zip_longest(COMMON_WORDS, ranked) for word in pair if word))
+
+
 def redact(text: str | None, spans: list[tuple[str, int, int]], mark: str = "[SECRET]") -> str | None:
     """The text with every span, overlapping ones together, replaced by ``mark``."""
     if not spans:
@@ -148,14 +218,17 @@ def redact(text: str | None, spans: list[tuple[str, int, int]], mark: str = "[SE
     return "".join(out) + text[at:]
 
 
-def scan_secrets(docs: DataFrame, ranked_words: list[str] = COMMON_WORDS, least_cost: float = 9.0) -> DataFrame:
+def scan_secrets(docs: DataFrame, ranked_words: list[str] | None = None, least_cost: float = 9.0) -> DataFrame:
     """One row per document with its ``spans``: an array of (kind, start, end).
 
-    Null and empty texts have no spans. Repeated rows give repeated results.
+    Guessers know ``ranked_words``, the most common first; by default those of
+    ``common_words``. Null and empty texts have no spans. Repeated rows give
+    repeated results.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(common_words(docs) if ranked_words is None else ranked_words)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cost = GuessCost(ranked_words)
+        cost = GuessCost(shared.value)
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
         for batch in small_batches(batches):
             spans = [
@@ -168,12 +241,13 @@ def scan_secrets(docs: DataFrame, ranked_words: list[str] = COMMON_WORDS, least_
     return docs.select("doc_id", "text").mapInArrow(scan, schema)
 
 
-def redact_secrets(docs: DataFrame, ranked_words: list[str] = COMMON_WORDS, least_cost: float = 9.0) -> DataFrame:
+def redact_secrets(docs: DataFrame, ranked_words: list[str] | None = None, least_cost: float = 9.0) -> DataFrame:
     """The documents with their secrets masked, and ``n_chars`` set to the new length where there is one."""
+    shared = docs.sparkSession.sparkContext.broadcast(common_words(docs) if ranked_words is None else ranked_words)
     names = docs.columns
 
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cost = GuessCost(ranked_words)
+        cost = GuessCost(shared.value)
         for batch in small_batches(batches):
             columns = dict(zip(names, batch.columns))
             texts = [redact(t, find_secrets(t, cost, least_cost)) for t in columns["text"].to_pylist()]

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
@@ -34,12 +35,15 @@ from eventide.llm.tables import read, small_batches, stored
 # How the byte-level vocabulary splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# A stretch of white space too long for the faster encoder. Each stretch is tried once, from its start.
+LONG_GAP = re.compile(r"(?<!\s)\s{1000}")
+
 
 class ByteTokenizer:
     """Token ids of texts, as little-endian 32-bit numbers, for a byte-level tokenizer file.
 
-    Texts that hold the name of a special token go to the full tokenizer;
-    for all others a faster encoder gives the same ids.
+    Texts that hold the name of a special token or very long white space go
+    to the full tokenizer; for all others a faster encoder gives the same ids.
     """
 
     def __init__(self, definition: str):
@@ -54,7 +58,7 @@ class ByteTokenizer:
         self.full = Tokenizer.from_str(definition)
 
     def encode(self, text: str) -> bytes:
-        if any(token in text for token in self.special):
+        if any(token in text for token in self.special) or LONG_GAP.search(text):
             ids = self.full.encode(text, add_special_tokens=False).ids
             return np.array(ids, dtype="<u4").tobytes()
         return self.plain.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False).tobytes()
