@@ -26,6 +26,8 @@ KEYED_GAP_MS = 5
 GLOBAL_GAP_MS = 3
 ALLOWED_LATENESS_MS = 10
 EARLY_LINE_PREFIX = "[apply] "
+# The key of every record in the jobs over a whole log.
+ONE_KEY = 0
 
 
 def session_records(
@@ -108,10 +110,11 @@ def _run(
         labels=labels,
         early_when=early_when,
     )
-    keys = ["log_id", "key"] if keyed else ["log_id"]
+    if not keyed:
+        recs = recs.withColumn("key", F.lit(ONE_KEY))
     return sp.track_sessions(
         recs,
-        keys=keys,
+        keys=["log_id", "key"],
         order_by=["seq"],
         gap_ms=gap_ms,
         lateness_ms=lateness_ms,
@@ -238,7 +241,7 @@ def early_panes(
         line_prefix=EARLY_LINE_PREFIX if lines else None,
         early_when=early_when,
     )
-    return _panes(rows, ["log_id", "key"] if keyed else ["log_id"])
+    return _panes(rows, ["log_id", "key"])
 
 
 def _pane_columns(keyed: bool = True, fire_ts: bool = True) -> list:

@@ -110,7 +110,7 @@ def log_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.countDistinct(F.when(is_record, F.col("key"))).alias("n_keys"),
         F.min(F.when(is_record, ts_ms)).alias("_min_ms"),
         F.max(F.when(is_record, ts_ms)).alias("_max_ms"),
-        F.max(F.when(is_marker, F.unix_millis("wm_ts"))).alias("_final_ms"),
+        F.max("wm_ts").alias("final_wm"),
         F.count(F.when(is_record & is_behind(ts_ms, F.col("wm_ms")), 1)).alias("n_behind"),
     )
     return summary.select(
@@ -121,9 +121,9 @@ def log_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         "n_keys",
         F.timestamp_millis("_min_ms").alias("min_ts"),
         F.timestamp_millis("_max_ms").alias("max_ts"),
-        F.timestamp_millis("_final_ms").alias("final_wm"),
+        "final_wm",
         "n_behind",
-        F.coalesce(F.col("_final_ms") > F.col("_max_ms"), F.lit(False)).alias("ends_flushed"),
+        F.coalesce(F.col("final_wm") > F.timestamp_millis("_max_ms"), F.lit(False)).alias("ends_flushed"),
     )
 
 
@@ -132,7 +132,7 @@ WITH {LOG_CLOCK_SQL}, m AS (
   SELECT log_id,
          count(*) FILTER (WHERE wm_ts IS NOT NULL) AS n_markers,
          count(*) FILTER (WHERE wm_ts IS NULL AND ts IS NULL) AS n_invalid,
-         max(epoch_us(wm_ts) // 1000) AS final_ms
+         max(wm_ts)::TIMESTAMP AS final_wm
   FROM e GROUP BY log_id),
 k AS (
   SELECT log_id, count(*) AS n_records, count(DISTINCT key) AS n_keys,
@@ -142,8 +142,8 @@ k AS (
 SELECT m.log_id, coalesce(k.n_records, 0) AS n_records, m.n_markers, m.n_invalid,
        coalesce(k.n_keys, 0) AS n_keys,
        make_timestamp(k.min_ms * 1000) AS min_ts, make_timestamp(k.max_ms * 1000) AS max_ts,
-       make_timestamp(m.final_ms * 1000) AS final_wm, coalesce(k.n_behind, 0) AS n_behind,
-       coalesce(m.final_ms > k.max_ms, false) AS ends_flushed
+       m.final_wm, coalesce(k.n_behind, 0) AS n_behind,
+       coalesce(m.final_wm > make_timestamp(k.max_ms * 1000), false) AS ends_flushed
 FROM m LEFT JOIN k USING (log_id)
 """
 

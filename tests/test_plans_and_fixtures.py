@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.plans import log_sessions, logs, rooms
+from eventide.operators.gap_sessions import gap_sessions
+from eventide.plans import log_sessions, logs, room_lateness, rooms
 from tests.conftest import ms
 from tests.logs_builder import frame, log_rows, write_tables
 
@@ -130,3 +132,44 @@ def test_key_skew_ties_nulls_and_copies(spark, scratch_dir):
     assert (two.n_records, two.n_keys, two.top_key, two.top_key_records) == (8, 1, 9, 4)
     assert pd.isna(two.biggest_session_key)  # the null key's single session of four
     assert two.biggest_session_records == 4
+
+
+def test_an_endless_session_of_one_key_is_spread_over_blocks(spark):
+    # One key, null like any other value, that reports every 4 ms for 40,000 records, and once more after a silence.
+    times = spark.range(40_000).select((F.col("id") * 4).alias("t")).unionByName(spark.createDataFrame([(200_000,)], "t long"))
+    rows = times.withColumn("key", F.lit(None).cast("int"))
+    sessions = gap_sessions(rows, keys=["key"], ts_ms="t", gap_ms=5, sums={"n": F.count("*")})
+    assert sorted(map(tuple, sessions.collect())) == [(None, 0, 159_996, 40_000), (None, 200_000, 200_000, 1)]
+    windows = [line for line in _plan(sessions).splitlines() if "+- Window [" in line]
+    # Rows are only put in order within a block; one row per block carries values over to the next.
+    of_rows = [w for w in windows if "AS _scan_local" in w]
+    assert of_rows and all(re.search(r"windowspecdefinition\([^)]*_sblk#\d+L, _first", w) for w in of_rows)
+    assert all("AS _scan_carry" in w for w in windows if w not in of_rows)
+
+
+def test_the_feed_watermark_reads_the_table_once(spark, small_dir, monkeypatch):
+    written = []
+    monkeypatch.setattr(room_lateness, "materialize", lambda df: written.append(_plan(df)) or df.checkpoint())
+    plan = _plan(room_lateness.room_avg_late_drop(spark, small_dir))
+    assert [p.count("FileScan") for p in written] == [1] and "FileScan" not in plan
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_window_members_in_arrival_order(spark, small_dir, odd_dir, which):
+    tables = small_dir if which == "small" else odd_dir
+    raw = pd.read_parquet(f"{tables}/readings.parquet").dropna(subset=["location", "time", "temp"]).drop_duplicates("reading_id")
+    want = {}
+    for r in raw.sort_values(["received_at", "reading_id"]).itertuples():
+        want.setdefault((r.location, int(r.time) // 3000 * 3000), []).append((r.reading_id, r.temp, int(r.time)))
+    got = rooms.room_window_members(spark, tables).toPandas()
+    starts, ends = ms(got["window_start"]), ms(got["window_end"])
+    assert (ends - starts == 3000).all() and (got["n_members"] == got["members"].map(len)).all()
+    found = {(room, start): [tuple(m.values()) for m in members] for room, start, members in zip(got["location"], starts, got["members"])}
+    assert found == want
+
+
+def test_the_final_watermark_keeps_microseconds(spark, scratch_dir):
+    rows = log_rows("a@5 W5")
+    rows[1]["wm_ts"] += pd.Timedelta(microseconds=7)
+    got = logs.log_summary(spark, write_tables(scratch_dir, rows)).toPandas()
+    assert got["final_wm"][0].microsecond == 5_007 and got["ends_flushed"][0]

@@ -15,21 +15,21 @@ def _tables(scratch_dir, script, **kw):
     return write_tables(scratch_dir, log_rows(script, **kw))
 
 
+# k's windows are closed before m comes; m still counts in the later one of its two.
+SLIDING_SCRIPT = "k@23 W31 m@27 n@36 W60"
+
+
 def test_sliding_window_drops_only_closed_pairs(spark, scratch_dir):
-    tables = _tables(scratch_dir, "W5 b@7 a@4 W10 c@12 W15 W20")
-    got = logs.log_sliding_members(spark, tables).toPandas()
-    lines = dict(zip(ms(got["window_start"]), got["line"]))
-    assert lines == {
-        0: "TimeWindow{start=0, end=10} triggered : MyRecord(b,7),MyRecord(a,4)",
-        5: "TimeWindow{start=5, end=15} triggered : MyRecord(b,7),MyRecord(c,12)",
-        10: "TimeWindow{start=10, end=20} triggered : MyRecord(c,12)",
+    got = logs.log_sliding_members(spark, _tables(scratch_dir, SLIDING_SCRIPT)).toPandas()
+    members = {15: "k,23", 20: "k,23", 25: "m,27", 30: "n,36", 35: "n,36"}
+    assert dict(zip(ms(got["window_start"]), got["line"])) == {
+        start: f"TimeWindow{{start={start}, end={start + 10}}} triggered : MyRecord({m})" for start, m in members.items()
     }
 
 
 def test_sliding_window_backfill_keeps_everything(spark, scratch_dir):
-    tables = _tables(scratch_dir, "W5 b@7 a@4 W10 c@12 W15 W20")
-    got = logs.log_sliding_all(spark, tables).toPandas()
-    assert dict(zip(ms(got["window_start"]), got["n_rows"])) == {-5: 1, 0: 2, 5: 2, 10: 1}
+    got = logs.log_sliding_all(spark, _tables(scratch_dir, SLIDING_SCRIPT)).toPandas()
+    assert dict(zip(ms(got["window_start"]), got["n_rows"])) == {15: 1, 20: 2, 25: 1, 30: 1, 35: 1}
 
 
 def _global_lines(spark, tables):
@@ -38,17 +38,18 @@ def _global_lines(spark, tables):
 
 
 def test_touching_sessions_merge(spark, scratch_dir):
-    tables = _tables(scratch_dir, "a@1 c@7 b@4 W10")
+    # q ends where r begins and begins where p ends, so it joins all that came before.
+    tables = _tables(scratch_dir, "p@50 r@56 s@57 q@53 W90")
     assert _global_lines(spark, tables) == [
-        "TimeWindow{start=1, end=10} : MyRecord(a,1), MyRecord(c,7), MyRecord(b,4)"
+        "TimeWindow{start=50, end=60} : MyRecord(p,50), MyRecord(r,56), MyRecord(s,57), MyRecord(q,53)"
     ]
 
 
 def test_closed_session_stays_closed(spark, scratch_dir):
-    tables = _tables(scratch_dir, "a@1 c@7 W5 b@4 W10")
+    tables = _tables(scratch_dir, "p@50 r@56 W54 q@53 s@58 W90")
     assert _global_lines(spark, tables) == [
-        "TimeWindow{start=1, end=4} : MyRecord(a,1)",
-        "TimeWindow{start=4, end=10} : MyRecord(c,7), MyRecord(b,4)",
+        "TimeWindow{start=50, end=53} : MyRecord(p,50)",
+        "TimeWindow{start=53, end=61} : MyRecord(r,56), MyRecord(q,53), MyRecord(s,58)",
     ]
 
 
@@ -83,10 +84,8 @@ def test_input_end_closes_open_sessions(spark, scratch_dir):
     assert (ms(rows["window_start"])[0], ms(rows["window_end"])[0]) == (1, 4)
 
 
-EARLY_SCRIPT = (
-    "a@2 b@4 c@6* g@14 h@16 i@18* d@8 e@10 f@12* W12 W18 W22 "
-    "j@30 l@34* k@32 W34 m@35 W42"
-)
+# One session grows at both ends between two early results; another gives one and then its last record.
+EARLY_SCRIPT = "u@100 v@103* W101 w@107 W104 x@109* W108 y@96 W120 z@131* t@129 W132 q@134 W150"
 
 
 def test_early_panes_merge_and_suppress(spark, scratch_dir):
@@ -97,9 +96,10 @@ def test_early_panes_merge_and_suppress(spark, scratch_dir):
             ms(got["fire_ts"]), got["n_rows"], got["n_new"])
     )
     assert panes == [
-        (1, 2, 23, "early", 6, 9, 9),
-        (2, 30, 39, "early", 34, 3, 3),
-        (3, 30, 40, "on_time", 39, 4, 1),
+        (1, 100, 112, "early", 103, 3, 3),
+        (2, 96, 114, "early", 109, 5, 2),
+        (3, 129, 136, "early", 131, 2, 2),
+        (4, 129, 139, "on_time", 138, 3, 1),
     ]
 
 
@@ -107,8 +107,8 @@ def test_early_pane_lines(spark, scratch_dir):
     tables = _tables(scratch_dir, EARLY_SCRIPT)
     got = log_sessions.log_early_pane_lines(spark, tables).toPandas().sort_values("pane_no")
     assert got["line"].iloc[1] == (
-        "[apply] TimeWindow{start=30, end=39} : "
-        "MyRecord(j,30), MyRecord(l,34,last=true), MyRecord(k,32)"
+        "[apply] TimeWindow{start=96, end=114} : MyRecord(u,100), MyRecord(v,103,last=true), "
+        "MyRecord(w,107), MyRecord(x,109,last=true), MyRecord(y,96)"
     )
 
 
@@ -135,5 +135,5 @@ def test_pane_counts_laws(spark, scratch_dir):
     tables = _tables(scratch_dir, EARLY_SCRIPT)
     got = log_sessions.log_pane_counts(spark, tables).toPandas()
     row = got.iloc[0]
-    assert (row.n_early, row.n_on_time, row.n_kept, row.n_dropped, row.n_sessions) == (2, 1, 13, 0, 2)
+    assert (row.n_early, row.n_on_time, row.n_kept, row.n_dropped, row.n_sessions) == (3, 1, 8, 0, 2)
 
