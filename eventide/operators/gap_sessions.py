@@ -78,13 +78,24 @@ def gap_sessions(
     key like any other.
     """
     piece = F.floor(F.col(ts_ms) / F.lit(gap_ms)).alias("_piece")
-    pieces = df.groupBy(F.struct(*keys).alias("_keys"), piece).agg(
-        F.min(ts_ms).alias("_first"), F.max(ts_ms).alias("_last"), *[c.alias(n) for n, c in sums.items()]
+    pieces = df.groupBy(*keys, piece).agg(
+        F.min(ts_ms).alias("session_start_ms"), F.max(ts_ms).alias("last_ms"), *[c.alias(n) for n, c in sums.items()]
     )
+    return merge_sessions(pieces, keys=keys, gap_ms=gap_ms, sums=list(sums))
+
+
+def merge_sessions(sessions: DataFrame, *, keys: Sequence[str], gap_ms: int, sums: Sequence[str]) -> DataFrame:
+    """Join the sessions of a key that lie at most ``gap_ms`` apart; the columns ``sums`` add up.
+
+    Has and gives the columns of ``gap_sessions``, so the sessions of one gap
+    can be merged into those of a wider one.
+    """
+    named = sessions.select(
+        F.struct(*keys).alias("_keys"), F.col("session_start_ms").alias("_first"), F.col("last_ms").alias("_last"), *sums
+    )
+    block_ms = gap_ms * BLOCK_PIECES
     return (
-        assign_sessions(
-            pieces, keys=["_keys"], ts_ms="_first", gap_ms=gap_ms, block_ms=gap_ms * BLOCK_PIECES, reach=F.col("_last") + gap_ms
-        )
+        assign_sessions(named, keys=["_keys"], ts_ms="_first", gap_ms=gap_ms, block_ms=block_ms, reach=F.col("_last") + gap_ms)
         .groupBy("_keys", "session_start_ms")
         .agg(F.max("_last").alias("last_ms"), *[F.sum(n).alias(n) for n in sums])
         .select("_keys.*", "session_start_ms", "last_ms", *sums)

@@ -60,6 +60,7 @@ _OUT_FIELDS = [
     ("rows_first", "bigint"),
     ("n_panes", "bigint"),
     ("total", "double"),
+    ("batch_start_ms", "bigint"),  # start of the batch session that holds the row
 ]
 _INT_FIELDS = {name for name, kind in _OUT_FIELDS if kind in ("bigint", "int")}
 # Sessions of a key are split into batch sessions computed in blocks of this width.
@@ -208,9 +209,9 @@ def track_sessions(
 
     def drain(tracker: SessionTracker, group: tuple, rows: dict) -> None:
         def put(**kw):
-            for n, _ in _OUT_FIELDS:
+            for n, _ in _OUT_FIELDS[:-1]:
                 rows[n].append(kw.get(n))
-            for n, v in zip(key_names, group):
+            for n, v in zip([*key_names, "batch_start_ms"], group):
                 rows[n].append(v)
 
         if PANES in wanted:
@@ -303,7 +304,7 @@ def simple_sessions(
 def _simple_rows(rows, keys, gap_ms, wanted, seq_col, amount_col, session_lines) -> DataFrame:
     """Engine-shaped output rows for sessions that need no state machine."""
     group = [*keys, "_comp"]
-    nulls = {name: F.lit(None).cast(kind) for name, kind in _OUT_FIELDS}
+    nulls = {name: F.lit(None).cast(kind) for name, kind in _OUT_FIELDS} | {"batch_start_ms": F.col("_comp")}
     total = (
         F.sum(F.col(amount_col).cast("decimal(28,6)")).cast("double") if amount_col
         else F.lit(None).cast("double")
@@ -340,7 +341,7 @@ def _simple_rows(rows, keys, gap_ms, wanted, seq_col, amount_col, session_lines)
         )
         parts.append(joined.select(*keys, *[fields[n].alias(n) for n, _ in _OUT_FIELDS]))
     if not parts:
-        return rows.sparkSession.createDataFrame([], rows.select(*keys).schema).select(
+        return rows.limit(0).select(
             *keys, *[nulls[n].alias(n) for n, _ in _OUT_FIELDS]
         )
     out = parts[0]

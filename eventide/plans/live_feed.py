@@ -14,10 +14,15 @@ from pyspark.sql import functions as F
 
 from eventide.functions.celsius import to_celsius
 from eventide.operators.lateness import pair_is_late
-from eventide.operators.scans import running_many
+from eventide.operators.places import placed
+from eventide.operators.scans import running, running_many
+from eventide.operators.watermarks import arrival_blocks
 from eventide.operators.windows import with_tumbling
+from eventide.plans.common import arrival_block_count
 from eventide.plans.room_lateness import readings_with_watermark
 from eventide.plans.rooms import TUMBLE_MS, VALID_READINGS_SQL
+from eventide.session import materialize
+from eventide.sources import tables
 
 LIVE_TABLE = "live_readings"
 ALLOWED_LATENESS_MS = 60_000
@@ -130,3 +135,49 @@ SELECT delay_ms, sum(n)::BIGINT AS n_readings, sum(lost)::BIGINT AS n_lost, coun
        count(*) FILTER (WHERE lost > 0 AND lost < n) AS n_windows_short, count(*) FILTER (WHERE lost = n) AS n_windows_lost
 FROM g GROUP BY delay_ms
 """
+
+
+@tables.written
+def feed_replay_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The live readings as one arrival log, so that the jobs over arrival logs can replay the feed.
+
+    Each reading is a record under its room's number. A reading that is later
+    than all before it is followed by a marker with its time, so that the log
+    has the same watermark at each record as the feed.
+    """
+    readings = materialize(readings_with_watermark(spark, tables_dir, table=LIVE_TABLE))
+    rooms = placed(readings.select(F.lit(0).alias("all"), "location").distinct(), within=["all"], by=["location"])
+    blocked = arrival_blocks(
+        readings.withColumn("arrived", F.unix_micros("received_at")).withColumn(
+            "elements", F.when(F.col("wm_ms").isNull() | (F.col("time") > F.col("wm_ms")), 2).otherwise(1)
+        ),
+        arrival_us="arrived", n_blocks=arrival_block_count(readings), name="block",
+    )
+    numbered = running(
+        blocked, partition_by=[], block="block", order_by=["arrived", "reading_id"], value="elements", how="sum", name="before"
+    )
+    time = F.timestamp_millis("time")
+    nothing = F.lit(None)
+    record = F.struct(
+        (F.col("before") + 1).alias("seq"), (F.col("place") + 1).cast("int").alias("key"), F.col("reading_id").cast("string").alias("value"),
+        time.alias("ts"), F.lit(False).alias("last"), nothing.cast("timestamp").alias("wm_ts"),
+    )
+    marker = F.struct(
+        (F.col("before") + 2).alias("seq"), F.lit(0).alias("key"), nothing.cast("string").alias("value"),
+        nothing.cast("timestamp").alias("ts"), nothing.cast("boolean").alias("last"), time.alias("wm_ts"),
+    )
+    elements = F.when(F.col("elements") == 2, F.array(record, marker)).otherwise(F.array(record))
+    return numbered.join(rooms.select("location", "place"), "location").select(elements.alias("elements")).select(
+        F.lit(1).cast("bigint").alias("log_id"), F.inline("elements")
+    )
+
+
+FEED_REPLAY_LOG_SQL = f"""
+{LIVE_WINDOWS_SQL}, n AS (SELECT *, dense_rank() OVER (ORDER BY location) AS room, wm_ms IS NULL OR time > wm_ms AS rises FROM w),
+e AS (
+  SELECT received_at, reading_id, 0 AS part, room::INT AS key, reading_id::VARCHAR AS value,
+         make_timestamp(time * 1000) AS ts, false AS last, NULL::TIMESTAMP AS wm_ts FROM n
+  UNION ALL
+  SELECT received_at, reading_id, 1, 0, NULL, NULL, NULL, make_timestamp(time * 1000) FROM n WHERE rises)
+SELECT 1::BIGINT AS log_id, row_number() OVER (ORDER BY received_at, reading_id, part) AS seq, key, value, ts, last, wm_ts FROM e
+"""

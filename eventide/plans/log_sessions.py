@@ -372,6 +372,25 @@ def log_global_sessions(
     )
 
 
+def log_session_splits(spark: SparkSession, tables_dir: str, gap_ms: int = GLOBAL_GAP_MS) -> DataFrame:
+    """Sessions of the backfill that the live job splits, shortens or loses because records came late.
+
+    The live job works within batch sessions, so each of its sessions and
+    dropped records names the one it belongs to.
+    """
+    rows = _run(spark, tables_dir, keyed=False, gap_ms=gap_ms, outputs=[sp.SESSIONS, sp.DROPS], exact_order=False)
+    is_live = F.col("out") == sp.SESSIONS
+    sessions = rows.groupBy("log_id", "batch_start_ms").agg(
+        F.max(F.when(is_live, F.col("window_end_ms")).otherwise(F.col("ts_ms") + gap_ms)).alias("end_ms"),
+        F.sum(F.when(is_live, F.col("n_rows")).otherwise(1)).alias("n_rows"),
+        F.count(F.when(is_live, 1)).alias("n_live"),
+        F.count(F.when(~is_live, 1)).alias("n_dropped"),
+    )
+    return sessions.where("n_live <> 1 or n_dropped > 0").select(
+        "log_id", _ts("batch_start_ms").alias("window_start"), _ts("end_ms").alias("window_end"), "n_rows", "n_live", "n_dropped"
+    )
+
+
 def session_line(windows: "pd.DataFrame") -> "pd.DataFrame":
     """Window function of the session job: bounds and member labels, batched.
 

@@ -8,15 +8,19 @@ rows without a watermark but with an event time, cut to whole ms.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.labels import window_text
-from eventide.operators.gap_sessions import gap_sessions
+from eventide.operators.gap_sessions import gap_sessions, merge_sessions
 from eventide.operators.lateness import is_behind, pair_is_late
 from eventide.operators.watermarks import log_clock
 from eventide.operators.windows import sorted_members, with_sliding
 from eventide.plans.common import raw_log
+from eventide.session import materialize
 from eventide.sources import tables
 from eventide.sources.arrival_log import distinct_elements, records, with_label
 
@@ -24,8 +28,7 @@ SLIDE_SIZE_MS = 10
 SLIDE_EVERY_MS = 5
 KEYED_GAP_MS = 5
 GLOBAL_GAP_MS = 3
-# Time blocks for session scans over a log; logs span seconds to minutes.
-LOG_SESSION_BLOCK_MS = 1_000
+GAPS_MS = (1, 2, 3, 5, 10, 20, 50, 100, 200, 500, 1_000)
 
 # Distinct elements, records and the marker clock, for the DuckDB statements.
 LOG_CLOCK_SQL = """
@@ -320,6 +323,49 @@ def log_global_sessions_batch(
     return batch_sessions(records(raw_log(spark, tables_dir)), ["log_id"], gap_ms)
 
 
+def log_gap_report(spark: SparkSession, tables_dir: str, gaps_ms: Sequence[int] = GAPS_MS) -> DataFrame:
+    """For each session gap, how well keyed sessions match the records flagged as last.
+
+    The sessions of each gap are merged into those of the next wider one, so
+    the log is read once and later steps work on ever fewer rows.
+    """
+    keys, sums = ["log_id", "key"], ["n_rows", "n_flags"]
+    sessions = records(raw_log(spark, tables_dir)).groupBy(*keys, F.col("ts_ms").alias("session_start_ms")).agg(
+        F.max("ts_ms").alias("last_ms"), F.count("*").alias("n_rows"), F.count(F.when(F.col("last"), 1)).alias("n_flags")
+    )
+    reports = []
+    for gap in sorted(gaps_ms):
+        sessions = materialize(merge_sessions(sessions, keys=keys, gap_ms=gap, sums=sums))
+        reports.append(
+            sessions.agg(
+                F.lit(gap).cast("bigint").alias("gap_ms"),
+                F.count("*").alias("n_sessions"),
+                F.count(F.when(F.col("n_flags") == 1, 1)).alias("n_one_flag"),
+                F.count(F.when(F.col("n_flags") == 0, 1)).alias("n_no_flag"),
+                F.max("n_rows").alias("max_rows"),
+                F.max(F.col("last_ms") - F.col("session_start_ms")).alias("max_span_ms"),
+            )
+        )
+    return reduce(DataFrame.unionByName, reports)
+
+
+LOG_GAP_REPORT_SQL = f"""
+WITH e AS (SELECT DISTINCT log_id, seq, key, epoch_us(ts) // 1000 AS ts_ms, last FROM arrival_log WHERE wm_ts IS NULL AND ts IS NOT NULL),
+g AS (SELECT unnest([{", ".join(map(str, GAPS_MS))}])::BIGINT AS gap_ms),
+d AS (
+  SELECT *, ts_ms - lag(ts_ms) OVER (PARTITION BY gap_ms, log_id, key ORDER BY ts_ms, seq) AS silence FROM e, g),
+n AS (
+  SELECT *, count(*) FILTER (WHERE silence IS NULL OR silence > gap_ms)
+              OVER (PARTITION BY gap_ms, log_id, key ORDER BY ts_ms, seq) AS session FROM d),
+s AS (
+  SELECT gap_ms, count(*) AS n, count(*) FILTER (WHERE last) AS flags, max(ts_ms) - min(ts_ms) AS span
+  FROM n GROUP BY gap_ms, log_id, key, session)
+SELECT gap_ms, count(*) AS n_sessions, count(*) FILTER (WHERE flags = 1) AS n_one_flag,
+       count(*) FILTER (WHERE flags = 0) AS n_no_flag, max(n) AS max_rows, max(span) AS max_span_ms
+FROM s GROUP BY gap_ms
+"""
+
+
 def log_key_skew(spark: SparkSession, tables_dir: str, gap_ms: int = KEYED_GAP_MS) -> DataFrame:
     """Per log, how much of it its busiest key and its biggest keyed session hold.
 

@@ -118,6 +118,21 @@ def test_pane_counts_and_early_vs_final(spark, tables):
         assert r.rows_first == first_rows[(r.log_id, r.key, first_no)]
 
 
+def test_session_splits_match_replay(spark, tables):
+    raw = _raw(tables)
+    live = replay_all(raw, gap=3, keyed=False)
+    whole = replay_all(raw[raw["wm_ts"].isna()], gap=3, keyed=False)["sessions"]
+    want = []
+    for s in whole:
+        inside = lambda log_id, t: log_id == s["log_id"] and s["window_start"] <= t < s["window_end"]
+        n_live = sum(inside(x["log_id"], x["window_start"]) for x in live["sessions"])
+        n_dropped = sum(inside(x["log_id"], x["ts"]) for x in live["drops"])
+        if n_live != 1 or n_dropped:
+            want.append((s["log_id"], s["window_start"], s["window_end"], s["n_rows"], n_live, n_dropped))
+    got = _panes(log_sessions.log_session_splits(spark, tables).toPandas())
+    assert want and sorted(got.itertuples(index=False, name=None)) == sorted(want)
+
+
 def test_request_delays_match_replay(spark, tables):
     want = pd.DataFrame(replay_all(_raw(tables), gap=5, early=True)["requests"])
     got = log_sessions.log_request_delay(spark, tables).toPandas()
