@@ -13,15 +13,18 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each round links every node's larger neighbours to its smallest one, then
     the smaller ones, until every node hangs on its component's smallest node.
-    Only minima are grouped, so a node with very many links is no obstacle.
+    Minima are added up before they are shuffled, and written before they are
+    joined: Spark then sees how many links each node has, and splits those of a
+    node with very many over several tasks.
     """
     links = stored(links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
+        least = stored(least)
         larger = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         larger = stored(larger.distinct())
-        least = larger.groupBy("a").agg(F.min("b").alias("low"))
+        least = stored(larger.groupBy("a").agg(F.min("b").alias("low")))
         moved = F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b"))
         smaller = larger.join(least, "a").select(moved.alias("a"), F.col("low").alias("b"))
         after = stored(smaller.filter("a <> b").distinct())

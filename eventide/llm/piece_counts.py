@@ -9,19 +9,27 @@ from __future__ import annotations
 
 import json
 import os
-import re
+import unicodedata
 from collections import deque
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.llm.tables import read, small_batches
 from eventide.llm.word_cache import WordCache
 
 END = 256  # stands after the last byte of a word
-PARTS = re.compile(r"[^\W\d_]+|\d|(?:[^\w\s]|_)+")
+# How the vocabulary's file splits a text, after composing accents and lowering case.
+PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+
+
+def split_words(chunk: str) -> list[str]:
+    """The words of a stretch without white space: endings such as 's, letters, single digits, and signs."""
+    # Letter by letter, as a sigma keeps its form at the end of a word.
+    return PARTS.findall("".join(map(str.lower, unicodedata.normalize("NFC", chunk))))
 
 
 def byte_of_character() -> dict[str, int]:
@@ -103,14 +111,15 @@ class PieceCounter:
         return total
 
     def measure(self, chunk: str) -> tuple[int, int]:
-        """Words and pieces of a stretch without white space: letters, single digits and signs apart."""
-        words = PARTS.findall(chunk.lower())
+        """Words and pieces of a stretch without white space."""
+        words = split_words(chunk)
         return len(words), sum(self.count(w.encode("utf-8", "replace")) for w in words)
 
 
 def count_pieces(docs: DataFrame, vocabulary: list[tuple[int, ...]]) -> DataFrame:
     """``doc_id``, ``n_words`` and ``n_pieces`` of every whole text; null and empty texts have none.
 
+    The control characters 28 to 31 count as white space.
     ``vocabulary`` is a tokenizer's piece list, a few megabytes at most, and
     is sent to the executors once. Repeated rows give repeated results.
     """
