@@ -48,6 +48,8 @@ class Record:
     rise_at_end: int = NEVER  # first clock rise >= ts + gap - 1
     payload: tuple = ()
     amount: int = 0  # value to sum per session, in integer units
+    count: int = 1  # a run of records that only extend one open session is handled as one
+    until: int | None = None  # event time of the run's last record
 
 
 @dataclass(slots=True)
@@ -173,26 +175,27 @@ class SessionTracker:
     def add(self, r: Record) -> None:
         self.advance(r.wm)
         t, gap = r.ts, self.gap
-        touching = [s for s in self.open if s.start <= t + gap and t <= s.end]
+        reach = (t if r.until is None else r.until) + gap
+        touching = [s for s in self.open if s.start <= reach and t <= s.end]
         start = min([t] + [s.start for s in touching])
-        end = max([t + gap] + [s.end for s in touching])
+        end = max([reach] + [s.end for s in touching])
         if end - 1 + self.lateness <= r.wm:
             self.dropped.append(r)
             if self.early and r.flag:
                 self.answers.append(Answer(r.seq, t, r.wm, "dropped"))
             return
-        end_rise = max([(t + gap, r.rise_at_end)] + [(s.end, s.end_rise) for s in touching])[1]
+        end_rise = max([(reach, r.rise_at_end)] + [(s.end, s.end_rise) for s in touching])[1]
         if touching:
             m = touching[0]
             changed = len(touching) > 1 or (start, end) != (m.start, m.end)
             for o in touching[1:]:
                 self._absorb(m, o)
         else:
-            m = Session(start=t, end=t + gap, end_rise=end_rise)
+            m = Session(start=t, end=reach, end_rise=end_rise)
             self.open.append(m)
             changed = True
         m.start, m.end, m.end_rise = start, end, end_rise
-        m.count += 1
+        m.count += r.count
         m.total += r.amount
         if self.keep_members:
             m.members.append((r.seq, r.payload))

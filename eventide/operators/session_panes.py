@@ -24,7 +24,7 @@ from collections.abc import Iterator, Sequence
 from typing import Any
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.labels import window_text
@@ -92,6 +92,7 @@ def track_sessions(
     session_lines: bool = False,
     component_block_ms: int = COMPONENT_BLOCK_MS,
     arrival_block: F.Column | None = None,
+    split_simple: bool = False,
 ) -> DataFrame:
     """Sessions under the watermark each record saw, as rows of kind ``outputs``.
 
@@ -104,16 +105,16 @@ def track_sessions(
     and session lines.
 
     With ``arrival_block`` (a block number that grows along arrival order)
-    and a job without early requests or allowed lateness, batch sessions
-    that the watermark cannot split are answered in Spark without the state
-    machine: those where every record arrives touching the records before
-    it while their session is still open (see ``simple_sessions``).
+    and a job that only asks for sessions and dropped records, runs of records
+    that can only extend one open session are added up by Spark first (see
+    ``merge_runs``). The state machine then sees little more than the records
+    that came out of order, even of a session that never ends. With
+    ``split_simple`` batch sessions that the watermark cannot split are
+    answered without it altogether (see ``simple_sessions``).
     """
     key_names = list(keys)
     wanted = set(outputs)
     with_members = MEMBERS in wanted or session_lines or line_prefix is not None
-    has_label = "label" in recs.columns
-    has_value = "value" in recs.columns
     grouped = assign_sessions(
         recs,
         keys=key_names,
@@ -149,10 +150,13 @@ def track_sessions(
             groups = list(zip(*[pdf[c].tolist() for c in group_cols]))
             order = list(zip(*[pdf[c].tolist() for c in order_by]))
             seqs = pdf[seq_col].astype("int64").tolist()
+            merged = "_units" in pdf
             amounts = (
-                [round(v * AMOUNT_UNITS) for v in pdf[amount_col].tolist()]
-                if amount_col else None
+                pdf["_units"].tolist() if merged
+                else [round(v * AMOUNT_UNITS) for v in pdf[amount_col].tolist()] if amount_col else None
             )
+            counts = pdf["_count"].tolist() if merged else None
+            until = pdf["_until"].tolist() if merged else None
             ts = pdf["ts_ms"].astype("int64").tolist()
             wm = pdf["wm_ms"].fillna(NO_WM).astype("int64").tolist()
             flags = (
@@ -163,8 +167,8 @@ def track_sessions(
                 nr = pdf["next_rise_ms"].fillna(NEVER).astype("int64").tolist()
                 r_ts = pdf["rise_at_ts"].fillna(NEVER).astype("int64").tolist()
                 r_end = pdf["rise_at_end"].fillna(NEVER).astype("int64").tolist()
-            labels = pdf["label"].tolist() if has_label else None
-            values = pdf["value"].tolist() if has_value else None
+            labels = pdf["label"].tolist() if "label" in pdf else None
+            values = pdf["value"].tolist() if "value" in pdf else None
             for i in range(len(order)):
                 if groups[i] != current:
                     if tracker is not None:
@@ -194,6 +198,8 @@ def track_sessions(
                         r_end[i] if exact_order else NEVER,
                         payload,
                         amounts[i] if amounts else 0,
+                        counts[i] if merged else 1,
+                        until[i] if merged else None,
                     )
                 )
             if tracker is not None:
@@ -252,8 +258,16 @@ def track_sessions(
             .mapInPandas(run, schema)
         )
 
-    if arrival_block is None or early or lateness_ms or PANES in wanted:
+    if arrival_block is None or early or lateness_ms or exact_order or PANES in wanted:
         return engine(grouped)
+    if not split_simple:
+        if with_members:
+            return engine(grouped)
+        return engine(
+            merge_runs(
+                grouped, keys=key_names, order_by=order_by, gap_ms=gap_ms, arrival_block=arrival_block, seq_col=seq_col, amount_col=amount_col
+            )
+        )
     marked = simple_sessions(
         grouped, keys=key_names, order_by=order_by, gap_ms=gap_ms, arrival_block=arrival_block
     )
@@ -265,6 +279,49 @@ def track_sessions(
     return hard.unionByName(easy.select(*hard.columns))
 
 
+def merge_runs(
+    grouped: DataFrame,
+    *,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    gap_ms: int,
+    arrival_block: F.Column,
+    seq_col: str,
+    amount_col: str | None,
+) -> DataFrame:
+    """Replace each run of records that only extend one open session by a single row.
+
+    Along arrival order, let ``hi`` be the greatest event time so far in the
+    batch session (``_comp``). A record at or after ``hi``, at most one gap
+    later, that arrives while ``hi + gap - 1`` is ahead of its watermark joins
+    the session of ``hi`` and touches no other. So do all that follow it in
+    this way, and nothing else happens in between. Runs end with their
+    arrival block, so each block is worked on alone.
+    """
+    group = [*keys, "_comp"]
+    scanned = running_many(
+        grouped.withColumn("_ablk", arrival_block),
+        partition_by=group,
+        block="_ablk",
+        order_by=list(order_by),
+        aggregates=[("ts_ms", "max", "_hi")],
+    )
+    ts, hi = F.col("ts_ms"), F.col("_hi")
+    extends = (ts >= hi) & (ts <= hi + gap_ms) & (F.coalesce("wm_ms", F.lit(NO_WM)) < hi + gap_ms - 1)
+    in_block = Window.partitionBy(*group, "_ablk").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    marked = scanned.withColumn("_extends", F.coalesce(extends, F.lit(False)))
+    marked = marked.withColumn("_run", F.sum((~F.col("_extends")).cast("int")).over(in_block))
+    units = F.round(F.col(amount_col) * AMOUNT_UNITS).cast("bigint") if amount_col else F.lit(0).cast("bigint")
+    first = list(dict.fromkeys([*order_by, seq_col, "ts_ms", "wm_ms"]))
+    return (
+        marked.groupBy(*group, "_ablk", "_run", "_extends")
+        .agg(
+            F.min(F.struct(*first)).alias("_first"), F.max("ts_ms").alias("_until"), F.count("*").alias("_count"), F.sum(units).alias("_units")
+        )
+        .select(*group, "_first.*", "_until", "_count", "_units")
+    )
+
+
 def simple_sessions(
     grouped: DataFrame,
     *,

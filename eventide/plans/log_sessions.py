@@ -123,7 +123,8 @@ def _run(
         outputs=outputs,
         line_prefix=line_prefix,
         session_lines=session_lines,
-        arrival_block=seq_block() if split_simple else None,
+        arrival_block=seq_block(),
+        split_simple=split_simple,
     )
 
 

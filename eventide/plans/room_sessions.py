@@ -13,8 +13,6 @@ from eventide.plans.rooms import VALID_READINGS_SQL
 REPORT_GAP_MS = 600_000
 # Time blocks for the session scans: wide against the gap, small against a week.
 SESSION_BLOCK_MS = 6 * 3_600_000
-# Arrival-time blocks for scans along arrival order.
-ARRIVAL_BLOCK_US = 60 * 1_000_000
 
 
 def reporting_sessions(
@@ -103,6 +101,8 @@ def room_sessions_late(
     ``split_simple`` answers sessions the watermark cannot split in Spark.
     """
     from eventide.operators import session_panes as sp
+    from eventide.operators.watermarks import arrival_blocks
+    from eventide.plans.common import arrival_block_count
     from eventide.plans.room_lateness import readings_with_watermark
 
     from eventide.session import materialize
@@ -118,7 +118,7 @@ def room_sessions_late(
         "temp",
     ))
     rows = sp.track_sessions(
-        recs,
+        arrival_blocks(recs, arrival_us="recv_us", n_blocks=arrival_block_count(recs)),
         keys=["location"],
         order_by=["recv_us", "reading_id"],
         seq_col="reading_id",
@@ -127,10 +127,8 @@ def room_sessions_late(
         exact_order=False,
         outputs=[sp.SESSIONS],
         component_block_ms=SESSION_BLOCK_MS,
-        arrival_block=(
-            F.floor(F.col("recv_us") / F.lit(ARRIVAL_BLOCK_US)).cast("bigint")
-            if split_simple else None
-        ),
+        arrival_block=F.col("arrival_block"),
+        split_simple=split_simple,
     )
     return rows.where(F.col("out") == sp.SESSIONS).select(
         "location",
