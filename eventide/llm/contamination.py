@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.tables import read, small_batches
+from eventide.llm.tables import read, small_batches, stored
 from eventide.llm.word_cache import WordCache
 
 SIGNS = re.compile(r"[\W_]+")
@@ -100,11 +100,35 @@ class Part:
 
 @dataclass
 class Item:
+    """A benchmark item. One of fewer than ``SHINGLE`` words is all question, and must be found word for word."""
+
     number: int
     question: Part
     answer: Part
     length: int
 
+    def found(self, shares: list[float], overlap: float) -> bool:
+        if self.length < SHINGLE:
+            return min(shares) == 1
+        return all(share >= part.least(overlap) for share, part in zip(shares, (self.question, self.answer)))
+
+
+@dataclass(frozen=True)
+class Spread:
+    """What a search needs to know of all items: their number, lengths, and how many hold each term."""
+
+    items: int
+    mean_length: float
+    longest: int
+    holders: dict[str, int]
+
+    @staticmethod
+    def of(rows: list[tuple[int, str, str]]) -> Spread:
+        words = [words_of(question) + words_of(answer) for _, question, answer in rows]
+        filled = [w for w in words if w]
+        lengths = [*map(len, filled)]
+        return Spread(len(filled), sum(lengths) / max(1, len(filled)), max(lengths, default=0), Counter(term for w in filled for term in set(w)))
+
 
 class Postings:
     """Items that hold a term, with their weights, and the highest weight of each block of items."""
@@ -131,24 +155,31 @@ class Postings:
 
 
 class ItemIndex:
-    """BM25 over benchmark items; an item's own text as query scores 1."""
+    """BM25 over benchmark items; an item's own text as query scores 1.
 
-    def __init__(self, rows: list[tuple[int, str, str]], block: int = 8, k1: float = 1.2, b: float = 0.75):
+    ``rows`` may be some of the items that ``spread`` describes.
+    """
+
+    def __init__(
+        self, rows: list[tuple[int, str, str]], spread: Spread | None = None, block: int = 8, k1: float = 1.2, b: float = 0.75
+    ):
+        spread = spread or Spread.of(rows)
         self.terms: dict[str, int] = {}
         self.items: list[Item] = []
         counts = []
         for number, question, answer in sorted(rows):
             parts = [[self.terms.setdefault(w, len(self.terms) + 1) for w in words_of(p)] for p in (question, answer)]
-            if sum(map(len, parts)) >= SHINGLE:
+            if 0 < sum(map(len, parts)) < SHINGLE:
+                parts = [parts[0] + parts[1], []]
+            if any(parts):
                 self.items.append(Item(number, *map(Part, parts), sum(map(len, parts))))
                 counts.append(Counter(parts[0] + parts[1]))
-        spread = Counter(term for count in counts for term in count)
-        mean = sum(item.length for item in self.items) / max(1, len(self.items))
+        holders = {self.terms[word]: n for word, n in spread.holders.items() if word in self.terms}
         found: dict[int, tuple[list[int], list[float]]] = defaultdict(lambda: ([], []))
         for place, (item, count) in enumerate(zip(self.items, counts)):
             weights = {
-                term: math.log(1 + (len(counts) - spread[term] + 0.5) / (spread[term] + 0.5))
-                * n * (k1 + 1) / (n + k1 * (1 - b + b * item.length / mean))
+                term: math.log(1 + (spread.items - holders[term] + 0.5) / (holders[term] + 0.5))
+                * n * (k1 + 1) / (n + k1 * (1 - b + b * item.length / spread.mean_length))
                 for term, n in count.items()
             }
             whole = sum(weights.values())
@@ -163,7 +194,7 @@ class ItemIndex:
                 coarse = place * 32 // len(self.items)
                 self.tops[term, coarse] = max(self.tops[term, coarse], weight)
         self.top = self.tops.max(axis=1)
-        self.longest = max((item.length for item in self.items), default=0)
+        self.longest = spread.longest
 
     def reachable(self, passages: np.ndarray, threshold: float) -> np.ndarray:
         """Which passages (rows of term numbers, 0 for none) could reach the threshold in some block of items."""
@@ -228,8 +259,10 @@ class LeakFinder:
     that every place an item can stand in lies whole in one of them.
     """
 
-    def __init__(self, rows: list[tuple[int, str, str]], threshold: float = 0.7, overlap: float = 0.8):
-        self.index, self.threshold, self.overlap = ItemIndex(rows), threshold - 1e-9, overlap
+    def __init__(
+        self, rows: list[tuple[int, str, str]], threshold: float = 0.7, overlap: float = 0.8, spread: Spread | None = None
+    ):
+        self.index, self.threshold, self.overlap = ItemIndex(rows, spread), threshold - 1e-9, overlap
         terms = self.index.terms
 
         def measure(chunk: str) -> tuple[int]:
@@ -269,27 +302,44 @@ class LeakFinder:
             item = self.index.items[place]
             shares = [part.overlap(passage, runs) for part in (item.question, item.answer)]
             match = Match(item.number, start, score, *shares)
-            if all(share >= part.least(self.overlap) for share, part in zip(shares, (item.question, item.answer))):
+            if item.found(shares, self.overlap):
                 known = best.get(item.number)
                 quality = lambda m: (m.question_overlap + m.answer_overlap, m.score, -m.passage)
                 if known is None or quality(match) > quality(known):
                     best[item.number] = match
 
 
-def item_blocks(items: DataFrame, max_items: int = 20_000) -> Iterator[list[tuple[int, str, str]]]:
+def item_blocks(items: DataFrame, max_items: int = 20_000) -> Iterator[tuple[list[tuple[int, str, str]], Spread]]:
     """The items as (id, question, answer), in blocks small enough to send to every executor.
 
     ``items`` has ``item_id`` and either ``question`` and ``answer`` or only
-    ``text``. Items without an id are left out, and so is one of fewer than
-    five words, which cannot be told from chance.
+    ``text``. Items without an id or without words are left out. With each
+    block comes what BM25 must know of all items, for the block's own terms,
+    so that scores do not depend on the number of blocks.
     """
-    known = items.filter("item_id is not null")
     columns = ["question", "answer"] if {"question", "answer"} <= set(items.columns) else ["text"]
-    blocks = max(1, math.ceil(known.count() / max_items))
-    for number in range(blocks):
-        rows = known.filter(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == number).select("item_id", *columns).collect()
-        split = [(r[0], *(question_and_answer(r[1]) if len(columns) == 1 else (r[1] or "", r[2] or ""))) for r in rows]
-        yield split
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            ids, *texts = (column.to_pylist() for column in batch.columns)
+            parts = [question_and_answer(t) for t in texts[0]] if len(texts) == 1 else [(q or "", a or "") for q, a in zip(*texts)]
+            words = [words_of(question) + words_of(answer) for question, answer in parts]
+            rows = [(i, *p, len(w), sorted(set(w))) for i, p, w in zip(ids, parts, words) if w]
+            kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.list_(pa.string())]
+            columns_ = zip(*rows) if rows else [[]] * 5
+            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns_, kinds)], names=["item_id", "question", "answer", "length", "terms"])
+
+    schema = "item_id long, question string, answer string, length long, terms array<string>"
+    known = stored(items.filter("item_id is not null").select(F.col("item_id").cast("long"), *columns).mapInArrow(split, schema))
+    total, mean, longest = known.agg(F.count("*"), F.avg("length"), F.max("length")).first()
+    blocks = max(1, math.ceil(total / max_items))
+    block = F.pmod(F.xxhash64("item_id"), F.lit(blocks))
+    terms = known.select(block.alias("block"), F.explode("terms").alias("term"))
+    holders = stored(terms.groupBy("term").agg(F.count("*").alias("n"), F.collect_set("block").alias("blocks"))) if total else None
+    for number in range(blocks if total else 0):
+        rows = [tuple(r) for r in known.filter(block == number).select("item_id", "question", "answer").collect()]
+        own = holders.filter(F.array_contains("blocks", F.lit(number).cast("long"))).select("term", "n")
+        yield rows, Spread(total, mean, longest, dict(own.collect()))
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.7, overlap: float = 0.8) -> DataFrame:
@@ -297,16 +347,18 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.7, overla
 
     ``passage`` is the number of the word where the passage begins, ``score``
     the BM25 score as a share of the item's own. Documents without a leak,
-    with null or with empty text give no row.
+    with null or with empty text give no row. Repeated rows give repeated
+    results.
     """
     names = ["doc_id", "item_id", "passage", "score", "question_overlap", "answer_overlap"]
     schema = "doc_id long, item_id long, passage long, score double, question_overlap double, answer_overlap double"
-    context, found = docs.sparkSession.sparkContext, None
+    context, found = docs.sparkSession.sparkContext, docs.sparkSession.createDataFrame([], schema)
     for block in item_blocks(items):
         shared = context.broadcast(block)
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            finder = LeakFinder(shared.value, threshold, overlap)
+            items, spread = shared.value
+            finder = LeakFinder(items, threshold, overlap, spread)
             kinds = [pa.int64()] * 3 + [pa.float64()] * 3
             for batch in small_batches(batches):
                 matches = finder.find(batch.column(1).to_pylist())
@@ -318,8 +370,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.7, overla
                 columns = zip(*rows) if rows else [[]] * 6
                 yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
 
-        part = docs.select("doc_id", "text").mapInArrow(search, schema)
-        found = part if found is None else found.unionByName(part)
+        found = found.unionByName(docs.select("doc_id", "text").mapInArrow(search, schema))
     return found
 
 
@@ -330,7 +381,8 @@ def drop_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.7, overla
         shared = context.broadcast(block)
 
         def keep(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            finder = LeakFinder(shared.value, threshold, overlap)
+            items, spread = shared.value
+            finder = LeakFinder(items, threshold, overlap, spread)
             for batch in small_batches(batches):
                 matches = finder.find(batch.column(place).to_pylist())
                 yield batch.filter(pa.array([not hits for hits in matches], pa.bool_()))
