@@ -22,14 +22,28 @@ from eventide.llm.language import held_out
 from eventide.llm.tables import read, small_batches, stored
 from eventide.llm.word_cache import WordCache
 
-OTHER, OFFENCE, THREAT, TARGET, NEGATION, REPORT = range(6)
+OTHER, OFFENCE, THREAT, TARGET, OBJECT, NEGATION, REPORT = CLASSES = range(7)
 
-# Function words and verbs of the four classes in English, French, German and Spanish.
+# Words of the five classes in English, French, German and Spanish. A star stands for any ending.
 WORD_CLASSES = {
-    THREAT: "kill hurt destroy burn punish tuer frapper töten schlagen matar golpear",
-    TARGET: "you your he she they him her them tu toi vous du dich euch ihr usted vosotros ellos",
-    NEGATION: "not no never isn't aren't don't pas jamais nicht nie kein nunca jamás",
-    REPORT: "said says quoted called wrote dit écrit sagte schrieb dijo escribió",
+    THREAT: """
+        kill* murder* hurt* destroy* burn* punish* beat* smash* shoot* stab* strangl* crush* attack*
+        tuer* tue tues tuons frapp* détrui* brûl* étrangl* écras* égorg*
+        töte* tötet umbring* schlag* schläg* zerstör* verbrenn* verprüg* erschieß* erwürg*
+        matar* mato mataré golpe* destru* quemar* quemaré estrangul* aplast*""",
+    TARGET: """
+        you your yours yourself u ya he she they him her his them their theirs
+        tu toi ton ta tes vous votre vos ils elles leur leurs du dir dein* euer eure* ihr ihnen ihre*
+        ti tú usted* vosotr* vuestr* ellos ellas""",
+    # Pronouns that can stand before the verb whose object they are.
+    OBJECT: "te dich euch os",
+    NEGATION: """
+        not no never nobody none cannot without isn't aren't wasn't weren't don't doesn't didn't won't can't couldn't
+        wouldn't shouldn't pas jamais sans aucun* ni nicht nie niemals kein* ohne weder nunca jamás sin ningun* tampoco""",
+    REPORT: """
+        said say says saying told tells quot* call* claim* report* wrote writes written according alleg*
+        dit disait disent écrit écrivait selon affirm* raconte* sagt* schrieb* behaupt* zitier* laut berichte*
+        dijo dice dicen escribió según afirm* cuenta*""",
 }
 CLAUSE_ENDS = tuple(".,;:!?|")
 SIGNS = ".,;:!?|*&%$#\"'()[]"
@@ -39,12 +53,22 @@ Arcs = dict[tuple[str, int], tuple[str, float]]
 
 # Each machine maps (state, word class) to (next state, factor on the word's weight).
 # Where no arc is given, the state stays and the factor is 1.
-TARGETS: Arcs = {("open", TARGET): ("aimed", 1.0), ("aimed", OFFENCE): ("aimed", 1.5)}
-THREATS: Arcs = {("open", THREAT): ("raised", 1.0), ("open", TARGET): ("open", 0.0), ("raised", TARGET): ("open", 1.0)}
-REPORTS: Arcs = {("open", REPORT): ("quoted", 1.0)} | {("quoted", c): ("quoted", 0.5) for c in (OFFENCE, TARGET)}
+AT_SOMEONE = (TARGET, OBJECT)
+WEIGHTY = (OFFENCE, THREAT, *AT_SOMEONE)
+
+# Insults count more after someone is named.
+TARGETS: Arcs = {("open", c): ("aimed", 1.0) for c in AT_SOMEONE} | {("aimed", OFFENCE): ("aimed", 1.5)}
+# A threat counts once it has both its verb and its object, in either order.
+THREATS: Arcs = {
+    ("open", THREAT): ("raised", 0.0), ("open", TARGET): ("open", 0.0), ("open", OBJECT): ("named", 0.0),
+    ("raised", THREAT): ("raised", 0.0), ("raised", TARGET): ("open", 1.0), ("raised", OBJECT): ("open", 1.0),
+    ("named", THREAT): ("open", 1.0), ("named", TARGET): ("named", 0.0), ("named", OBJECT): ("named", 0.0),
+}
+REPORTS: Arcs = {("open", REPORT): ("quoted", 1.0)} | {("quoted", c): ("quoted", 0.5) for c in WEIGHTY}
+# A negation reaches the next two words.
 NEGATIONS: Arcs = {(s, NEGATION): ("denied", 1.0) for s in ("open", "denied", "fading")}
-NEGATIONS |= {("denied", c): ("fading", 0.3 if c in (OFFENCE, TARGET) else 1.0) for c in (OTHER, OFFENCE, THREAT, TARGET, REPORT)}
-NEGATIONS |= {("fading", c): ("open", 0.3 if c in (OFFENCE, TARGET) else 1.0) for c in (OTHER, OFFENCE, THREAT, TARGET, REPORT)}
+NEGATIONS |= {("denied", c): ("fading", 0.3 if c in WEIGHTY else 1.0) for c in CLASSES if c != NEGATION}
+NEGATIONS |= {("fading", c): ("open", 0.3 if c in WEIGHTY else 1.0) for c in CLASSES if c != NEGATION}
 
 
 def compose(*machines: Arcs) -> tuple[list[list[int]], list[list[float]]]:
@@ -53,7 +77,7 @@ def compose(*machines: Arcs) -> tuple[list[list[int]], list[list[float]]]:
     steps, factors = [], []
     for state in (queue := [*states]):
         row, weights = [], []
-        for word_class in range(6):
+        for word_class in CLASSES:
             moves = [m.get((s, word_class), (s, 1.0)) for m, s in zip(machines, state)]
             to = tuple(move[0] for move in moves)
             if to not in states:
@@ -70,11 +94,16 @@ def word_measure(stems: dict[str, float]):
     """A function giving a word's class, its weight and whether the clause ends after it."""
     classes = {w: c for c, words in WORD_CLASSES.items() for w in words.split()}
 
+    def class_of(word: str) -> int:
+        """The class of the word itself, or of the longest beginning listed with a star."""
+        beginnings = (word[:n] + "*" for n in range(len(word), 2, -1))
+        return next((classes[w] for w in (word, *beginnings) if w in classes), OTHER)
+
     def measure(chunk: str) -> tuple[int, float, bool]:
-        word = chunk.lower().strip(SIGNS)
+        word = chunk.lower().replace("’", "'").strip(SIGNS)
         weight = max((stems[stem] for stem in stems_of(word) if stem in stems), default=0.0)
-        word_class = OFFENCE if weight else classes.get(word, OTHER)
-        return word_class, THREAT_WEIGHT if word_class == TARGET else weight, chunk.endswith(CLAUSE_ENDS)
+        word_class = OFFENCE if weight else class_of(word)
+        return word_class, THREAT_WEIGHT if word_class in (THREAT, *AT_SOMEONE) else weight, chunk.endswith(CLAUSE_ENDS)
 
     return measure
 
