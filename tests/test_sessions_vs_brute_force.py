@@ -5,7 +5,7 @@ from __future__ import annotations
 import pandas as pd
 import pytest
 
-from eventide.plans import log_sessions
+from eventide.plans import log_sessions, room_sessions
 from tests.brute_sessions import replay_all
 from tests.conftest import ms
 
@@ -160,3 +160,25 @@ def test_split_simple_sessions_give_the_same_answer(spark, tables):
     assert sorted(zip(plain["log_id"], plain["line"])) == sorted(zip(split["log_id"], split["line"]))
     members = log_sessions.session_members(spark, tables, keyed=False, gap_ms=3, split_simple=True)
     assert members.count() == split["n_rows"].sum()
+
+
+def test_room_sessions_match_a_replay_in_arrival_order(spark, tables):
+    raw = pd.read_parquet(f"{tables}/readings.parquet").dropna(subset=["location", "time", "temp"]).drop_duplicates("reading_id")
+    gap, wm, open_, closed = 600_000, float("-inf"), {}, []
+    for r in raw.sort_values(["received_at", "reading_id"]).itertuples():
+        t, sessions = int(r.time), open_.setdefault(r.location, [])
+        closed += [(r.location, *s) for s in sessions if s[1] - 1 <= wm]
+        sessions[:] = [s for s in sessions if s[1] - 1 > wm]
+        touching = [s for s in sessions if s[0] <= t + gap and t <= s[1]]
+        start, end = min([t, *(s[0] for s in touching)]), max([t + gap, *(s[1] for s in touching)])
+        if end - 1 > wm:
+            sessions[:] = [s for s in sessions if s not in touching]
+            sessions.append((start, end, 1 + sum(s[2] for s in touching), r.temp + sum(s[3] for s in touching)))
+        wm = max(wm, t)
+    closed += [(location, *s) for location, sessions in open_.items() for s in sessions]
+    got = _panes(room_sessions.room_sessions_late(spark, tables).toPandas().rename(
+        columns={"session_start": "window_start", "session_end": "window_end"}
+    ))
+    found = {(r.location, r.window_start, r.window_end, r.n_readings): r.avg_temp_c for r in got.itertuples()}
+    assert found == {(room, start, end, n): pytest.approx((total / n - 32) * 0.556) for room, start, end, n, total in closed}
+    assert len(got) == len(closed)
