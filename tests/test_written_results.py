@@ -43,4 +43,6 @@ def test_sessions_of_a_hot_and_of_a_null_key(spark):
         [(1, 0, 299, 20_000), (1, 350, 649, 20_000), (None, 0, 299, 10_000), (None, 350, 649, 10_000)], key=str
     )
     plan = got._jdf.queryExecution().executedPlan().toString()
-    assert plan.index("Window") < plan.index("partial_min") and "Join" not in plan
+    # Rows are added up before they are put in order, and then only joined with the totals of their own block.
+    assert plan.index("Window") < plan.index("partial_min")
+    assert all("_sblk" in line for line in plan.splitlines() if "Join " in line)
