@@ -2,15 +2,11 @@
 
 from eventide.functions.celsius import CELSIUS_FACTOR, exact_mean, to_celsius
 from eventide.functions.labels import record_label, window_text
-from eventide.functions.time import duration_ms, from_ms, to_ms
 
 __all__ = [
     "CELSIUS_FACTOR",
-    "duration_ms",
     "exact_mean",
-    "from_ms",
     "record_label",
     "to_celsius",
-    "to_ms",
     "window_text",
 ]

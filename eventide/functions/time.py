@@ -1,46 +1,8 @@
-"""Epoch-millisecond helpers and duration parsing."""
-
-import re
+"""Epoch-aligned buckets of time."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_UNITS_MS = {
-    "ms": 1,
-    "millisecond": 1,
-    "milliseconds": 1,
-    "s": 1000,
-    "second": 1000,
-    "seconds": 1000,
-    "min": 60_000,
-    "minute": 60_000,
-    "minutes": 60_000,
-    "h": 3_600_000,
-    "hour": 3_600_000,
-    "hours": 3_600_000,
-}
-
-
-def duration_ms(duration: int | str) -> int:
-    """Accept 3000, "3 seconds", "10 milliseconds" or "10 minutes"."""
-    if isinstance(duration, int):
-        return duration
-    match = re.fullmatch(r"\s*(\d+)\s*([a-zA-Z]+)\s*", duration)
-    if not match or match.group(2).lower() not in _UNITS_MS:
-        raise ValueError(f"unsupported duration: {duration!r}")
-    return int(match.group(1)) * _UNITS_MS[match.group(2).lower()]
-
-
-def to_ms(ts: str | Column) -> Column:
-    """Timestamp to whole epoch milliseconds, rounding down."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.unix_millis(c)
-
-
-def from_ms(ms: str | Column) -> Column:
-    c = F.col(ms) if isinstance(ms, str) else ms
-    return F.timestamp_millis(c)
-
 
 def floor_to(ms: Column, size_ms: int, offset_ms: int = 0) -> Column:
     """Start of the epoch-aligned bucket of ``size_ms`` holding ``ms``, also below zero."""

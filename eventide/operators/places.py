@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 from eventide.session import materialize
 
 
-def placed(df: DataFrame, within: Sequence[str], by: Sequence[str]) -> DataFrame:
+def placed(
+    df: DataFrame, within: Sequence[str], by: Sequence[str], keep: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
     """Add ``place``, 0 for the first row of each group in the order ``by``, and ``places``, the group's size.
 
     Rows are sorted over all tasks at once, so a group may span many of them.
     Only the number of rows that each task has of a group is then added up.
-    The columns ``within`` must not be null; rows equal in ``by`` may come in
-    any order.
+    ``keep`` writes the sorted rows once, so that each keeps its task. The
+    columns ``within`` must not be null; rows equal in ``by`` may come in any
+    order.
     """
-    rows = materialize(
+    rows = keep(
         df.repartitionByRange(*within, *by).sortWithinPartitions(*within, *by).withColumn("_row", F.monotonically_increasing_id())
     ).withColumn("_task", F.shiftright("_row", 33))
     group = Window.partitionBy(*within)

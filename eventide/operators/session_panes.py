@@ -300,7 +300,7 @@ def merge_runs(
     """
     group = [*keys, "_comp"]
     scanned = running_many(
-        grouped.withColumn("_ablk", arrival_block),
+        materialize(grouped.withColumn("_ablk", arrival_block)),
         partition_by=group,
         block="_ablk",
         order_by=list(order_by),

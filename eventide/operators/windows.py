@@ -40,11 +40,6 @@ def with_sliding(
     )
 
 
-def time_window(ts: Column, size: str, slide: str | None = None) -> Column:
-    """Spark's own window assignment on a timestamp column (same bounds as above)."""
-    return F.window(ts, size, slide) if slide else F.window(ts, size)
-
-
 def sorted_members(order_fields: Sequence[str], payload: Sequence[str]) -> Column:
     """Members of a group as an array of structs sorted by ``order_fields``.
 

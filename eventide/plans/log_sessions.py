@@ -123,7 +123,8 @@ def _run(
         outputs=outputs,
         line_prefix=line_prefix,
         session_lines=session_lines,
-        arrival_block=seq_block(),
+        # Sessions of a log are short, so adding up their records first would cost more than it saves.
+        arrival_block=seq_block() if split_simple else None,
         split_simple=split_simple,
     )
 

@@ -82,14 +82,5 @@ def records(raw: DataFrame) -> DataFrame:
     )
 
 
-def markers(raw: DataFrame) -> DataFrame:
-    """Marker rows with their watermark in microseconds."""
-    return (
-        distinct_elements(raw)
-        .where(_marker())
-        .select("log_id", "seq", F.unix_micros("wm_ts").alias("wm_us"))
-    )
-
-
 def with_label(recs: DataFrame) -> DataFrame:
     return recs.withColumn("label", record_label(F.col("value"), F.col("ts_ms"), F.col("last")))
