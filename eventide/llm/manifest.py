@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.order import placed
 from eventide.llm.tables import stored
+from eventide.operators.places import placed
 
 FIELDS = ["doc_id", "source", "lang", "n_chars", "text"]
 RUN = 3  # neighbours with one parent
@@ -157,10 +157,10 @@ def build_manifest(docs: DataFrame, copy: Column | None = None) -> Manifest:
     digest = leaf_digest()
     tree = F.when(F.col("source").isNull(), "-").otherwise(F.concat(F.lit("="), "source"))
     rows = docs.select("doc_id", tree.alias("tree"), digest.alias("digest"), (digest if copy is None else copy).alias("copy"))
-    leaves = stored(placed(rows, within=["tree"], by=["doc_id", "digest"]))
+    leaves = stored(placed(rows, within=["tree"], by=["doc_id", "digest"], keep=stored))
     nodes = _trees(leaves)
     subroots = nodes.filter("places = 1").select(F.lit(TOP).alias("tree"), F.col("tree").alias("source"), "digest")
-    sources = stored(placed(subroots, within=["tree"], by=["source"]))
+    sources = stored(placed(subroots, within=["tree"], by=["source"], keep=stored))
     top = _trees(sources)
     root = top.filter("places = 1").first()
     return Manifest(leaves, nodes.unionByName(top), sources, root and root["digest"])

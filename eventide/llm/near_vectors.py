@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.components import connected_components
-from eventide.llm.order import placed
 from eventide.llm.tables import read, stored
+from eventide.operators.places import placed
 
 TILE = 2048  # vectors that are compared together
 CELL_AXES = 3  # axes that cells are cut along
@@ -169,7 +169,8 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
             yield pa.record_batch([*batch.columns, pa.array(padded.tolist(), pa.list_(pa.int32()))], names=[*batch.schema.names, "cell"])
 
     located = distinct.mapInArrow(locate, f"{distinct._jdf.schema().toDDL()}, cell array<int>")
-    tiles = stored(placed(located, within=["label"], by=["cell", "vec_id"]).withColumn("tile", F.expr(f"place div {TILE}")))
+    ordered = placed(located, within=["label"], by=["cell", "vec_id"], keep=stored)
+    tiles = stored(ordered.withColumn("tile", F.expr(f"place div {TILE}")))
     pairs = stored(_tile_pairs(tiles))
     either = pairs.withColumn("tile", F.explode(F.array_distinct(F.array("a", "b"))))
     found = stored(
