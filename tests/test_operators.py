@@ -14,7 +14,8 @@ from eventide.functions.labels import record_label, window_text
 from eventide.operators.gap_sessions import assign_sessions
 from eventide.operators.scans import running
 from eventide.plans import log_sessions, rooms, synthetic
-from eventide.sources import tables
+from eventide.sources import schemas, tables
+from eventide.sources.synthetic import synthetic_feed
 from tests.conftest import assert_frames_match, duck
 
 
@@ -121,3 +122,12 @@ def test_window_apply_sees_whole_windows(spark, small_dir):
     got = log_sessions.log_window_apply(spark, small_dir).toPandas()
     want = log_sessions.log_global_sessions(spark, small_dir).toPandas()
     assert sorted(got["line"]) == sorted(want["line"])
+
+
+def test_synthetic_feed_is_spread_over_tasks(spark):
+    configs = [(1, 70.0, 5.0, 2.0, 3, 0, 100, 1_000, 9), (2, 60.0, 5.0, 2.0, 40, 0, 5, 1_000, 9)]
+    feed = synthetic_feed(spark.createDataFrame(configs, schemas.SIM_CONFIGS), chunk_rows=50)
+    tasks = feed.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert sum(t["count"] for t in tasks) == 500
+    assert len(tasks) >= 6  # the first setting alone has six chunks
+    assert feed.select("config_id", "location", "time").distinct().count() == 500
