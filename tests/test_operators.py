@@ -131,3 +131,13 @@ def test_synthetic_feed_is_spread_over_tasks(spark):
     assert sum(t["count"] for t in tasks) == 500
     assert len(tasks) >= 6  # the first setting alone has six chunks
     assert feed.select("config_id", "location", "time").distinct().count() == 500
+
+
+def test_synthetic_averages_do_not_depend_on_the_tasks(spark, scratch_dir):
+    rows = [(1, 70.0, 5.0, 2.0, 3, 500, 700_000, 1_000, 9)]
+    spark.createDataFrame(rows, schemas.SIM_CONFIGS).write.parquet(f"{scratch_dir}/sim_configs.parquet")
+    feed = synthetic.synthetic_readings(spark, scratch_dir)
+    assert feed.select(F.spark_partition_id()).distinct().count() == 3  # 2.1 million readings
+    averages = synthetic.synthetic_room_avg(spark, scratch_dir)
+    found = averages.groupBy("location").agg(F.count("*").alias("n"), F.sum("n_readings").alias("readings")).collect()
+    assert {(r["n"], r["readings"]) for r in found} == {(233_334, 700_000)}
