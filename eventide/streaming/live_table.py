@@ -22,6 +22,7 @@ from eventide.functions.celsius import to_celsius
 from eventide.functions.time import floor_to
 from eventide.operators.windows import with_tumbling
 from eventide.plans.common import table_path
+from eventide.session import adaptive_plans
 from eventide.sources.readings import is_valid
 from eventide.sources.tables import fresh_path, last_batch, write_table
 from eventide.streaming.feed import read_readings_stream
@@ -86,14 +87,19 @@ def run_live_averages(
     table_dir: str,
     checkpoint_dir: str,
     window_ms: int = 3_000,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
     available_now: bool = True,
 ):
     """Start (or resume) keeping the table in ``table_dir``; returns the streaming query handle."""
+
+    def handle(readings: DataFrame, number: int) -> None:
+        with adaptive_plans(readings.sparkSession):
+            add_readings(readings, number, table_dir, window_ms)
+
     writer = (
         read_readings_stream(spark, source_dir, files_per_batch)
         .where(is_valid())
-        .writeStream.foreachBatch(lambda readings, number: add_readings(readings, number, table_dir, window_ms))
+        .writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -108,8 +114,8 @@ def read_live_averages(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
-def room_avg_live_table(spark: SparkSession, tables_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """The averages of all stored ``live_readings``, taken in file by file in any order."""
+def room_avg_live_table(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """The averages of all stored ``live_readings``, whose files are taken in one after the other in any order."""
     base = fresh_path(spark, "live_averages")
     # The table may be one file or a folder; only a pattern lets a stream read both.
     source = f"{table_path(tables_dir, 'live_readings')}*"

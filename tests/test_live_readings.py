@@ -50,6 +50,18 @@ def duck_folder(tables: str, sql: str) -> pd.DataFrame:
     return duck(tables, sql.replace("FROM live_readings", f"FROM read_parquet('{tables}/live_readings.parquet/*.parquet')"))
 
 
+def test_a_backlog_of_many_files_is_taken_in_together(spark, small_dir, scratch_dir, monkeypatch):
+    raw = _read(small_dir)
+    for i in range(5):
+        _land(f"{scratch_dir}/live_readings.parquet", str(i), raw.iloc[i::5])
+    numbers = []
+    add = live_table.add_readings
+    monkeypatch.setattr(live_table, "add_readings", lambda rows, number, *where: (numbers.append(number), add(rows, number, *where)))
+    got = live_table.room_avg_live_table(spark, scratch_dir).toPandas()
+    assert numbers == [0]
+    assert_frames_match(got, duck(small_dir, BACKFILL_SQL))
+
+
 def test_a_batch_that_is_run_again_changes_nothing(spark, small_dir, scratch_dir):
     readings = spark.read.parquet(f"{small_dir}/live_readings.parquet").where("location is not null and time is not null and temp is not null")
     first, second = readings.where("reading_id % 2 = 0"), readings.where("reading_id % 2 = 1")
