@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from itertools import combinations
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from eventide.llm import neighbours, similar_texts
 from eventide.llm.components import connected_components
-from eventide.llm.tables import read
+from eventide.llm.tables import read, stored
 from tests.llm.odd_rows import no_documents, odd_documents
 
 
@@ -92,3 +93,17 @@ def test_pipeline_stages(spark, odd_dir):
         before = after
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, odd_dir)
     assert packed.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+
+
+def test_stored_rows_leave_no_shuffle_files(spark):
+    def shuffled() -> set[str]:
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in files.mkString("\n").split("\n") if "/shuffle_" in name}
+
+    before = shuffled()
+    kept = stored(spark.range(1_000).groupBy((F.col("id") % 7).alias("rest")).count())
+    deadline = time.monotonic() + 20
+    while shuffled() - before and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert not shuffled() - before
+    assert kept.count() == 7
