@@ -13,14 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.celsius import exact_mean, exact_sum, to_celsius
+from eventide.functions.time import floor_to
 from eventide.operators.windows import apply_to_windows, sorted_members, with_sliding, with_tumbling
-from eventide.plans.common import valid
+from eventide.plans.common import raw_readings, valid
 from eventide.sources import tables
-from eventide.sources.readings import readings_as_table
+from eventide.sources.readings import is_valid, readings_as_table
 
 TUMBLE_MS = 3_000
 SLIDE_SIZE_MS = 10_000
 SLIDE_EVERY_MS = 5_000
+# Sliding windows of a room that start in one such block of time are worked out by one task.
+SLIDE_BLOCK_MS = 3_600_000
 
 # Valid distinct readings, for the DuckDB statements below.
 VALID_READINGS_SQL = """
@@ -133,10 +136,26 @@ def room_sliding_avg(
     size_ms: int = SLIDE_SIZE_MS,
     slide_ms: int = SLIDE_EVERY_MS,
 ) -> DataFrame:
-    """Celsius averages per room over sliding windows; each reading counts in two."""
+    """Celsius averages per room over sliding windows; each reading counts in two.
+
+    Copies of a reading have the same room and time. So each reading is sent
+    once to the block of time that holds its windows (twice at a block's edge),
+    where its copies are dropped and its windows added up.
+    """
+    block = lambda start_ms: F.floor(start_ms / F.lit(SLIDE_BLOCK_MS))
+    last_start = floor_to(F.col("time"), slide_ms)
+    blocks = F.sequence(block(last_start - F.lit(size_ms - slide_ms)), block(last_start))
+    readings = (
+        raw_readings(spark, tables_dir)
+        .where(is_valid())
+        .select("reading_id", "location", "temp", "time", F.explode(blocks).alias("_block"))
+        .repartition("location", "_block")
+        .dropDuplicates(["location", "_block", "reading_id"])
+    )
     return (
-        with_sliding(valid(spark, tables_dir), "time", size_ms, slide_ms)
-        .groupBy("location", "window_start_ms", "window_end_ms")
+        with_sliding(readings, "time", size_ms, slide_ms)
+        .where(block(F.col("window_start_ms")) == F.col("_block"))
+        .groupBy("location", "_block", "window_start_ms", "window_end_ms")
         .agg(F.count("*").alias("n_readings"), to_celsius(exact_mean("temp")).alias("avg_temp_c"))
         .select(
             "location",

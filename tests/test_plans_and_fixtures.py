@@ -173,3 +173,18 @@ def test_the_final_watermark_keeps_microseconds(spark, scratch_dir):
     rows[1]["wm_ts"] += pd.Timedelta(microseconds=7)
     got = logs.log_summary(spark, write_tables(scratch_dir, rows)).toPandas()
     assert got["final_wm"][0].microsecond == 5_007 and got["ends_flushed"][0]
+
+
+def _exchanges(rows) -> int:
+    return rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_sliding_averages_shuffle_each_reading_once(spark, scratch_dir):
+    hour = 3_600_000
+    rows = [(1, "attic", 50.0, hour - 1), (1, "attic", 50.0, hour - 1), (2, "attic", 70.0, hour + 1), (3, "attic", 90.0, hour + 5_000)]
+    frame = spark.createDataFrame(rows, "reading_id long, location string, temp double, time long")
+    frame.withColumn("received_at", F.timestamp_millis("time")).write.parquet(f"{scratch_dir}/readings.parquet")
+    got = rooms.room_sliding_avg(spark, scratch_dir)
+    assert _exchanges(got) == 1
+    counts = got.select(F.unix_millis("window_start") - hour, "n_readings").collect()
+    assert sorted(map(tuple, counts)) == [(-10_000, 1), (-5_000, 2), (0, 2), (5_000, 1)]
