@@ -12,13 +12,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.operators.scans import running
 
 # Gap-wide pieces of time that one task puts in order.
-BLOCK_PIECES = 1_000
+BLOCK_PIECES = 60_000
+# Blocks whose outer sessions one task puts in order.
+OUTER_BLOCKS = 100
 
 
 def assign_sessions(
@@ -67,36 +69,73 @@ def assign_sessions(
 
 
 def gap_sessions(
-    df: DataFrame, *, keys: Sequence[str], ts_ms: str, gap_ms: int, sums: dict[str, Column]
+    df: DataFrame,
+    *,
+    keys: Sequence[str],
+    ts_ms: str,
+    gap_ms: int,
+    sums: dict[str, Column],
+    copies: Sequence[str] = (),
+    block_pieces: int = BLOCK_PIECES,
 ) -> DataFrame:
     """One row per batch session: the keys, ``session_start_ms``, ``last_ms`` and ``sums``.
 
     ``sums`` names aggregates that add up. Rows in one gap-wide piece of time
-    always share a session, so each piece is aggregated first, before any
-    shuffle. The pieces are then put in order in blocks of ``BLOCK_PIECES``, so
-    a key that never falls silent is spread over its blocks. A null key is a
-    key like any other.
+    always share a session, so each piece is aggregated first. The pieces are
+    put in order in blocks of ``block_pieces``, so a key that never falls
+    silent is spread over its blocks. A null key is a key like any other.
+
+    With ``copies`` rows of a key that are equal in these columns are copies of
+    one row and count once. They have the same time and so meet in their
+    block: each row is shuffled once, for this and all that follows.
     """
-    piece = F.floor(F.col(ts_ms) / F.lit(gap_ms)).alias("_piece")
-    pieces = df.groupBy(*keys, piece).agg(
+    piece = F.floor(F.col(ts_ms) / F.lit(gap_ms))
+    rows = df.withColumns({"_piece": piece, "_sblk": F.floor(piece / F.lit(block_pieces))})
+    if copies:
+        rows = rows.repartition(*keys, "_sblk").dropDuplicates([*keys, "_sblk", *copies])
+    pieces = rows.groupBy(*keys, "_sblk", "_piece").agg(
         F.min(ts_ms).alias("session_start_ms"), F.max(ts_ms).alias("last_ms"), *[c.alias(n) for n, c in sums.items()]
     )
-    return merge_sessions(pieces, keys=keys, gap_ms=gap_ms, sums=list(sums))
+    return _merge_blocks(pieces, keys=keys, gap_ms=gap_ms, block_ms=gap_ms * block_pieces, sums=list(sums))
 
 
 def merge_sessions(sessions: DataFrame, *, keys: Sequence[str], gap_ms: int, sums: Sequence[str]) -> DataFrame:
     """Join the sessions of a key that lie at most ``gap_ms`` apart; the columns ``sums`` add up.
 
     Has and gives the columns of ``gap_sessions``, so the sessions of one gap
-    can be merged into those of a wider one.
+    can be merged into those of a wider one. Sessions of one key must not
+    overlap.
+    """
+    block_ms = gap_ms * BLOCK_PIECES
+    blocked = sessions.withColumn("_sblk", F.floor(F.col("session_start_ms") / F.lit(block_ms)))
+    return _merge_blocks(blocked, keys=keys, gap_ms=gap_ms, block_ms=block_ms, sums=sums)
+
+
+def _merge_blocks(sessions: DataFrame, *, keys: Sequence[str], gap_ms: int, block_ms: int, sums: Sequence[str]) -> DataFrame:
+    """Merge sessions within their block ``_sblk`` first, and then the outer ones of each block with its neighbours'.
+
+    Only the first and the last session of a block can reach another block, so
+    few rows are shuffled again.
     """
-    named = sessions.select(
+    block = Window.partitionBy(*keys, "_sblk")
+    in_time = block.orderBy("session_start_ms")
+    silence = F.col("session_start_ms") - F.lag("last_ms").over(in_time)
+    numbered = (
+        sessions.withColumn("_new", F.coalesce((silence > gap_ms).cast("int"), F.lit(0)))
+        .withColumn("_no", F.sum("_new").over(in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .withColumn("_outer", (F.col("_no") == 0) | (F.col("_no") == F.sum("_new").over(block)))
+    )
+    merged = numbered.groupBy(*keys, "_sblk", "_no", "_outer").agg(
+        F.min("session_start_ms").alias("session_start_ms"), F.max("last_ms").alias("last_ms"), *[F.sum(n).alias(n) for n in sums]
+    )
+    columns = [*keys, "session_start_ms", "last_ms", *sums]
+    outer = merged.where("_outer").select(
         F.struct(*keys).alias("_keys"), F.col("session_start_ms").alias("_first"), F.col("last_ms").alias("_last"), *sums
     )
-    block_ms = gap_ms * BLOCK_PIECES
-    return (
-        assign_sessions(named, keys=["_keys"], ts_ms="_first", gap_ms=gap_ms, block_ms=block_ms, reach=F.col("_last") + gap_ms)
+    joined = (
+        assign_sessions(outer, keys=["_keys"], ts_ms="_first", gap_ms=gap_ms, block_ms=block_ms * OUTER_BLOCKS, reach=F.col("_last") + gap_ms)
         .groupBy("_keys", "session_start_ms")
         .agg(F.max("_last").alias("last_ms"), *[F.sum(n).alias(n) for n in sums])
         .select("_keys.*", "session_start_ms", "last_ms", *sums)
     )
+    return joined.unionByName(merged.where(~F.col("_outer")).select(*columns))

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from eventide.functions.celsius import exact_sum, to_celsius
 from eventide.operators.gap_sessions import gap_sessions
-from eventide.plans.common import valid
+from eventide.plans.common import raw_readings
 from eventide.plans.rooms import VALID_READINGS_SQL
+from eventide.sources.readings import is_valid
 
 REPORT_GAP_MS = 600_000
 # Time blocks for the session scans: wide against the gap, small against a week.
 SESSION_BLOCK_MS = 6 * 3_600_000
+# The same in gaps, for sessions that ignore arrival order.
+BLOCK_GAPS = SESSION_BLOCK_MS // REPORT_GAP_MS
 
 
 def reporting_sessions(
@@ -20,11 +23,13 @@ def reporting_sessions(
 ) -> DataFrame:
     """Sessions per room, ignoring arrival order: count, bounds (ms) and Celsius mean."""
     sessions = gap_sessions(
-        valid(spark, tables_dir),
+        raw_readings(spark, tables_dir).where(is_valid()),
         keys=["location"],
         ts_ms="time",
         gap_ms=gap_ms,
         sums={"n_readings": F.count("*"), "sum_f": exact_sum("temp")},
+        copies=["reading_id"],
+        block_pieces=BLOCK_GAPS,
     )
     mean = F.col("sum_f").cast("double") / F.col("n_readings")
     return sessions.select(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.celsius import to_celsius
 from eventide.functions.labels import record_label, window_text
-from eventide.operators.gap_sessions import assign_sessions
+from eventide.operators.gap_sessions import assign_sessions, gap_sessions
 from eventide.operators.scans import running
 from eventide.plans import log_sessions, rooms, synthetic
 from eventide.sources import schemas, tables
@@ -141,3 +141,10 @@ def test_synthetic_averages_do_not_depend_on_the_tasks(spark, scratch_dir):
     averages = synthetic.synthetic_room_avg(spark, scratch_dir)
     found = averages.groupBy("location").agg(F.count("*").alias("n"), F.sum("n_readings").alias("readings")).collect()
     assert {(r["n"], r["readings"]) for r in found} == {(233_334, 700_000)}
+
+
+def test_copies_are_dropped_where_sessions_are_found(spark):
+    rows = spark.createDataFrame([(1, i, 3 * i) for i in range(40)] * 2 + [(1, 99, 500), (None, 1, 7)], "k int, id int, t long")
+    options = dict(keys=["k"], ts_ms="t", gap_ms=4, sums={"n": F.count("*")}, copies=["id"], block_pieces=2)
+    got = gap_sessions(rows, **options)
+    assert sorted(map(tuple, got.collect()), key=str) == [(1, 0, 117, 40), (1, 500, 500, 1), (None, 7, 7, 1)]
