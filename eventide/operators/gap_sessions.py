@@ -19,6 +19,8 @@ from eventide.operators.scans import running
 
 # Gap-wide pieces of time that one task puts in order.
 BLOCK_PIECES = 60_000
+# The same where sessions of one gap are merged into those of a wider one.
+MERGED_PIECES = 1_000
 # Blocks whose outer sessions one task puts in order.
 OUTER_BLOCKS = 100
 
@@ -103,12 +105,18 @@ def merge_sessions(sessions: DataFrame, *, keys: Sequence[str], gap_ms: int, sum
     """Join the sessions of a key that lie at most ``gap_ms`` apart; the columns ``sums`` add up.
 
     Has and gives the columns of ``gap_sessions``, so the sessions of one gap
-    can be merged into those of a wider one. Sessions of one key must not
-    overlap.
+    can be merged into those of a wider one.
     """
-    block_ms = gap_ms * BLOCK_PIECES
-    blocked = sessions.withColumn("_sblk", F.floor(F.col("session_start_ms") / F.lit(block_ms)))
-    return _merge_blocks(blocked, keys=keys, gap_ms=gap_ms, block_ms=block_ms, sums=sums)
+    named = sessions.select(
+        F.struct(*keys).alias("_keys"), F.col("session_start_ms").alias("_first"), F.col("last_ms").alias("_last"), *sums
+    )
+    block_ms = gap_ms * MERGED_PIECES
+    return (
+        assign_sessions(named, keys=["_keys"], ts_ms="_first", gap_ms=gap_ms, block_ms=block_ms, reach=F.col("_last") + gap_ms)
+        .groupBy("_keys", "session_start_ms")
+        .agg(F.max("_last").alias("last_ms"), *[F.sum(n).alias(n) for n in sums])
+        .select("_keys.*", "session_start_ms", "last_ms", *sums)
+    )
 
 
 def _merge_blocks(sessions: DataFrame, *, keys: Sequence[str], gap_ms: int, block_ms: int, sums: Sequence[str]) -> DataFrame:
