@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.operators.gap_sessions import assign_sessions
@@ -52,6 +52,32 @@ def _session(start: int, end: int, count: int, total: int, state: tuple) -> Sess
     return Session(start, end, NEVER, count, shown, total, requests, deadline, members)
 
 
+def _merge_runs(rows: DataFrame, group: Sequence[str], order_by: Sequence[str], gap_ms: int) -> DataFrame:
+    """Add up runs of records that only extend one open session, and number what is left in ``_run``.
+
+    Let ``hi`` be the greatest time so far in the group. While the clock has not
+    passed the end of the session that holds it, a record at most one gap later
+    joins that session and touches no other. So does one at most one gap
+    earlier, if the clock has come to ``hi``: all earlier sessions are then closed.
+    """
+    order = Window.partitionBy(*group).orderBy("_new", *order_by)
+    hi = F.max("_end").over(order.rowsBetween(Window.unboundedPreceding, -1)) - gap_ms
+    ts, wm, hi_before = F.col("ts_ms"), F.col("wm_ms"), F.col("_hi")
+    is_open = F.col("_new") & (wm < hi_before + gap_ms - 1) & (ts <= hi_before + gap_ms)
+    kind = F.when(is_open & (wm >= hi_before - 1) & (ts >= hi_before - gap_ms), 2).when(is_open & (ts >= hi_before), 1).otherwise(0)
+    marked = rows.withColumn("_hi", hi).withColumn("_kind", kind)
+    starts = (F.col("_kind") == 0) | (F.col("_kind") != F.lag("_kind", 1, 0).over(order))
+    counted = F.sum(F.col("_starts").cast("bigint")).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (
+        marked.withColumn("_starts", starts).withColumn("_run", counted)
+        .groupBy(*group, "_new", "_run")
+        .agg(
+            *[F.min(c).alias(c) for c in ("seq", "ts_ms", "wm_ms", "clock_ms")], F.max("_end").alias("_end"),
+            F.sum(F.when(F.col("_new"), 1).otherwise(F.col("n_rows"))).alias("n_rows"), F.sum("units").alias("units"),
+        )
+    )
+
+
 def add_records(
     arrived: DataFrame,
     still_open: DataFrame,
@@ -64,6 +90,7 @@ def add_records(
     early: bool = False,
     lines: bool = False,
     pane_prefix: str | None = None,
+    panes: bool = True,
 ) -> DataFrame:
     """Rows of kind ``pane``, ``session`` (closed), ``open`` and ``late`` (a dropped record).
 
@@ -73,11 +100,13 @@ def add_records(
     ``clock_ms`` and the columns of an ``open`` row; without those of
     ``STATE`` its bounds, ``n_rows`` and ``units`` are the whole session. With
     ``lines`` closed sessions list their members, and with ``pane_prefix``
-    panes list those so far.
+    panes list those so far. Without ``panes`` there are no rows of that kind,
+    and Spark adds up runs of records that came in order before the walk.
     """
+    in_runs = not (panes or early or lateness_ms or lines)
     group = [*keys, "_group"]
     new = arrived.withColumns({"_new": F.lit(True), "_end": F.col("ts_ms") + gap_ms})
-    state = [c for c in STATE_NAMES if c in still_open.columns]
+    state = [] if in_runs else [c for c in STATE_NAMES if c in still_open.columns]
     old = still_open.select(
         *keys, "clock_ms", "n_rows", "units", *state, F.col("window_start_ms").alias("ts_ms"),
         F.col("window_end_ms").alias("_end"), F.lit(False).alias("_new"),
@@ -92,9 +121,13 @@ def add_records(
         reach=F.col("_end"), name="_group",
     )
     columns = [*group, "_new", "seq", "ts_ms", "_end", "wm_ms", "clock_ms", "last", "n_rows", "units", "label", *STATE_NAMES]
+    rows = grouped.select(*columns, *[c for c in order_by if c not in columns]).repartition(*group)
+    if in_runs:
+        rows = _merge_runs(rows, group, order_by, gap_ms).withColumns({c: F.lit(None) for c in ("last", "label", *STATE_NAMES)})
+    order = ["_run"] if in_runs else ["_new", *order_by]
 
     def results(tracker: SessionTracker, key: tuple) -> Iterator[tuple]:
-        for p in tracker.panes:
+        for p in tracker.panes if panes else []:
             yield (*key, "pane", p.start, p.end, p.kind, p.fire_ts, p.n_rows, p.n_new, None, p.w_emit, p.phase, p.order_t, p.line, *NO_STATE)
         for kind, sessions in (("session", tracker.closed), ("open", tracker.open)):
             for s in sessions:
@@ -122,7 +155,8 @@ def add_records(
                     tracker = SessionTracker(gap_ms, lateness_ms, early, False, lines, pane_prefix)
                     current, clock = place, now
                 if is_new:
-                    tracker.add(Record(seq, ts, last is True, wm, payload=(label,), amount=units))
+                    run = {"count": count, "until": end - gap_ms} if in_runs else {}
+                    tracker.add(Record(seq, ts, last is True, wm, payload=(label,), amount=units, **run))
                 elif state[2] is None:
                     tracker.open.append(Session(ts, end, NEVER, count=count, total=units, deadline=(NEVER, NO_WM)))
                 else:
@@ -137,9 +171,4 @@ def add_records(
             yield frame(out)
 
     schema = ", ".join([*(f"{k} {both.schema[k].dataType.simpleString()}" for k in keys), RESULT, STATE])
-    return (
-        grouped.select(*columns, *[c for c in order_by if c not in columns])
-        .repartition(*group)
-        .sortWithinPartitions(*group, "_new", *order_by)
-        .mapInPandas(walk, schema)
-    )
+    return rows.sortWithinPartitions(*group, *order).mapInPandas(walk, schema)

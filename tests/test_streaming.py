@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.celsius import to_celsius
 from eventide.plans import log_sessions, logs, room_lateness, room_sessions
-from eventide.streaming import feed, log_replay
+from eventide.streaming import feed, log_replay, open_sessions
 from tests.conftest import assert_frames_match
 from tests.logs_builder import frame
 
@@ -185,3 +185,12 @@ def test_sessions_of_one_room_are_spread_over_tasks(spark):
     finally:
         spark.conf.set(merging, before)
     assert len(tasks) == 400 and tasks.nunique() > 1
+
+
+def test_records_in_order_are_added_up_before_the_walk(spark):
+    rows = spark.range(500).selectExpr(
+        "'attic' as location", "0L as _group", "true as _new", "id as seq", "id * 100 as ts_ms", "id * 100 + 1000 as _end",
+        "(id - 1) * 100 as wm_ms", "50000L as clock_ms", "0L as n_rows", "2L as units",
+    )
+    found = open_sessions._merge_runs(rows, ["location", "_group"], ["seq"], 1_000).orderBy("_run").collect()
+    assert [(r.ts_ms, r._end, r.n_rows, r.units) for r in found] == [(0, 1_000, 1, 2), (100, 50_900, 499, 998)]
