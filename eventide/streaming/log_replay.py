@@ -26,8 +26,10 @@ from eventide.operators.session_engine import NEVER
 from eventide.operators.session_panes import COMPONENT_BLOCK_MS
 from eventide.operators.watermarks import log_clock
 from eventide.operators.windows import with_sliding
+from eventide.session import adaptive_plans
 from eventide.sources import schemas
 from eventide.sources.tables import finished_batches, last_batch, read_table, write_table
+from eventide.streaming.feed import use_rocksdb
 from eventide.streaming.open_sessions import RESULT, STATE, STATE_NAMES, add_records
 
 TABLE_SCHEMA = f"log_id bigint, key int, {RESULT}, {STATE}, members array<struct<seq:bigint,label:string>>, batch bigint"
@@ -60,7 +62,7 @@ class SessionJob:
             arrived.withColumn("units", F.lit(0).cast("bigint")), still_open,
             keys=["log_id", "key"] if self.keyed else ["log_id"], order_by=["seq"], gap_ms=self.gap_ms,
             block_ms=COMPONENT_BLOCK_MS, lateness_ms=self.lateness_ms, early=self.early, lines=self.session_lines,
-            pane_prefix=self.pane_prefix,
+            pane_prefix=self.pane_prefix, panes=self.emit == "panes",
         )
         return rows.where(F.col("out").isin(self.emit.removesuffix("s"), "open", "late"))
 
@@ -153,15 +155,13 @@ def run_log_stream(
 
     ``sink_format`` "console" also prints the results of each micro-batch.
     """
-    spark.conf.set(
-        "spark.sql.streaming.stateStore.providerClass",
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    )
+    use_rocksdb(spark)
 
     def handle(elements: DataFrame, number: int) -> None:
         elements.persist()
         try:
-            _add_batch(job, elements, number, output_dir)
+            with adaptive_plans(elements.sparkSession):
+                _add_batch(job, elements, number, output_dir)
         finally:
             elements.unpersist()
         if sink_format == "console" and (path := finished_batches(spark, output_dir).get(number)):
