@@ -4,8 +4,8 @@ A record at ``t`` covers ``[t, t + gap)``; intervals that overlap or touch
 merge, so records exactly one gap apart share a session. In time order a
 record starts a new session when it lies more than one gap after every
 earlier record of its key. Both steps are running aggregates computed in
-time blocks (see ``scans``), so a key that reports all week is spread over
-its blocks instead of one task.
+time blocks, so a key that reports all week is spread over its blocks
+instead of one task.
 """
 
 from __future__ import annotations
@@ -15,8 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.operators.scans import running
-
 # Gap-wide pieces of time that one task puts in order.
 BLOCK_PIECES = 60_000
 # The same where sessions of one gap are merged into those of a wider one.
@@ -38,36 +36,38 @@ def assign_sessions(
 ) -> DataFrame:
     """Add ``name``: the start time (ms) of the batch session holding each row.
 
-    A row covers the time up to ``reach``, by default one gap.
+    A row covers the time up to ``reach``, by default one gap. Whole rows are
+    shuffled once, by key and time block, and each block finds its sessions
+    alone. A table with one row per block then tells how far earlier blocks
+    reach, and so which of a block's sessions began in one of them.
+    Rows of equal time always share a session, so ``tiebreak``, an order among
+    them, changes nothing.
     """
-    order = [ts_ms, *tiebreak]
-    blocked = df.withColumn("_sblk", F.floor(F.col(ts_ms) / F.lit(block_ms)).cast("bigint"))
-    reached = running(
-        blocked.withColumn("_reach", F.col(ts_ms) + F.lit(gap_ms) if reach is None else reach),
-        partition_by=keys,
-        block="_sblk",
-        order_by=order,
-        value="_reach",
-        how="max",
-        name="_prev_reach",
+    blocked = (
+        df.withColumn("_sblk", F.floor(F.col(ts_ms) / F.lit(block_ms)).cast("bigint"))
+        .repartition(*keys, "_sblk")
+        .withColumn("_reach", F.col(ts_ms) + F.lit(gap_ms) if reach is None else reach)
+    )
+    in_time = Window.partitionBy(*keys, "_sblk").orderBy(ts_ms)
+    earlier = F.max("_reach").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.when(earlier.isNull() | (F.col(ts_ms) > earlier), F.col(ts_ms))
+    local = blocked.withColumn("_begins", begins).withColumn(
+        "_start", F.max("_begins").over(in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    starts = reached.withColumn(
-        "_start",
-        F.when(
-            F.col("_prev_reach").isNull() | (F.col(ts_ms) > F.col("_prev_reach")), F.col(ts_ms)
-        ),
+    before = Window.partitionBy(*keys).orderBy("_sblk").rowsBetween(Window.unboundedPreceding, -1)
+    # The last session of a block reaches furthest. It is a new one if no earlier block reaches its start.
+    is_new = F.col("_reached").isNull() | (F.col("_last") > F.col("_reached"))
+    blocks = (
+        local.groupBy(*keys, "_sblk").agg(F.max("_reach").alias("_far"), F.max("_start").alias("_last"))
+        .withColumn("_reached", F.max("_far").over(before))
+        .withColumn("_began", F.max(F.when(is_new, F.col("_last"))).over(before))
+        .select(*keys, "_sblk", "_reached", "_began")
     )
-    sessions = running(
-        starts,
-        partition_by=keys,
-        block="_sblk",
-        order_by=order,
-        value="_start",
-        how="max",
-        inclusive=True,
-        name=name,
+    start = F.when(F.col("_start") <= F.col("_reached"), F.col("_began")).otherwise(F.col("_start"))
+    return (
+        local.join(blocks, on=[*keys, "_sblk"], how="left").withColumn(name, start)
+        .drop("_sblk", "_reach", "_begins", "_start", "_reached", "_began")
     )
-    return sessions.drop("_sblk", "_reach", "_prev_reach", "_start")
 
 
 def gap_sessions(

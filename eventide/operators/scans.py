@@ -39,6 +39,7 @@ def running(
     how: str = "max",
     reverse: bool = False,
     inclusive: bool = False,
+    copies: Sequence[str] = (),
     name: str = "running",
 ) -> DataFrame:
     """Add ``name``: the ``how`` of ``value`` over earlier rows in the order.
@@ -55,6 +56,7 @@ def running(
         aggregates=[(value, how, name)],
         reverse=reverse,
         inclusive=inclusive,
+        copies=copies,
     )
 
 
@@ -67,8 +69,16 @@ def running_many(
     aggregates: Sequence[tuple[str | Column, str, str]],
     reverse: bool = False,
     inclusive: bool = False,
+    copies: Sequence[str] = (),
 ) -> DataFrame:
-    """Several running aggregates ``(value, how, name)`` along one order, in one pass."""
+    """Several running aggregates ``(value, how, name)`` along one order, in one pass.
+
+    With ``copies`` rows that are equal in these columns are copies of one row,
+    and one of them stays. Copies must share their block, so no further shuffle
+    is needed to find them. Sums would count them and are refused.
+    """
+    if copies and any(how == "sum" for _value, how, _name in aggregates):
+        raise ValueError("copies would count in a sum")
     part = list(partition_by)
     orders = []
     for o in order_by:
@@ -78,9 +88,9 @@ def running_many(
     local_w = (
         Window.partitionBy(*part, block).orderBy(*orders).rowsBetween(Window.unboundedPreceding, end)
     )
-    # One shuffle by (key, block) feeds both the local windows and the block
-    # totals, so both branches read the same shuffle output.
     shuffled = df.repartition(*part, block)
+    if copies:
+        shuffled = shuffled.dropDuplicates([*part, block, *copies])
     specs = []
     for i, (value, how, name) in enumerate(aggregates):
         col = F.col(value) if isinstance(value, str) else value
@@ -93,7 +103,8 @@ def running_many(
     carry_w = Window.partitionBy(*part).orderBy(block_order).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    totals = shuffled.groupBy(*part, block).agg(
+    # Totals are added up before they are shuffled: a few rows per task and block.
+    totals = df.groupBy(*part, block).agg(
         *[agg(col).alias(blk) for col, agg, _h, _n, _l, blk, _c in specs]
     ).select(
         *part, block, *[agg(blk).over(carry_w).alias(carry) for _c, agg, _h, _n, _l, blk, carry in specs]

@@ -115,8 +115,20 @@ def track_sessions(
     key_names = list(keys)
     wanted = set(outputs)
     with_members = MEMBERS in wanted or session_lines or line_prefix is not None
+    used = {*key_names, *order_by, seq_col, "ts_ms", "wm_ms"} | ({amount_col} if amount_col else set())
+    if exact_order:
+        used |= {"next_rise_ms", "rise_at_ts", "rise_at_end"}
+    if early or with_members:
+        used.add("last")
+    if with_members:
+        used.add("label")
+    if MEMBERS in wanted:
+        used.add("value")
+    if arrival_block is not None:
+        recs, arrival_block = recs.withColumn("_ablk", arrival_block), F.col("_ablk")
+        used.add("_ablk")
     grouped = assign_sessions(
-        recs,
+        recs.select(*[c for c in recs.columns if c in used]),
         keys=key_names,
         ts_ms="ts_ms",
         gap_ms=gap_ms,

@@ -14,8 +14,10 @@ sources of time exist:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.operators.scans import running
@@ -32,8 +34,11 @@ def seq_block(seq: str = "seq", size: int = SEQ_BLOCK) -> F.Column:
     return F.floor(F.col(seq) / F.lit(size)).cast("bigint")
 
 
-def log_clock(elements: DataFrame, *, block_size: int = SEQ_BLOCK) -> DataFrame:
-    """Add per-element watermark facts to distinct log elements.
+def log_clock(elements: DataFrame, *, block_size: int = SEQ_BLOCK, copies: Sequence[str] = ()) -> DataFrame:
+    """Add per-element watermark facts to log elements.
+
+    Elements must be distinct, or ``copies`` name the columns in which copies
+    of one are equal, ``seq`` among them; then one of them stays.
 
     Input needs ``log_id``, ``seq`` and ``wm_us`` (null on records).
     Adds ``wm_before_us``: the largest marker value with smaller seq in the
@@ -47,6 +52,7 @@ def log_clock(elements: DataFrame, *, block_size: int = SEQ_BLOCK) -> DataFrame:
         order_by=["seq"],
         value="wm_us",
         how="max",
+        copies=copies,
         name="wm_before_us",
     )
     wm_ms = F.floor(F.col("wm_before_us") / 1000).cast("bigint")
@@ -73,16 +79,16 @@ def next_rise(clocked: DataFrame, *, block_size: int = SEQ_BLOCK) -> DataFrame:
 
 
 def rise_at_or_after(
-    lookups: DataFrame, rises: DataFrame, *, value: str, name: str, block_ms: int = RISE_BLOCK_MS
+    lookups: DataFrame, rises: DataFrame, *, value: str | Column, name: str, block_ms: int = RISE_BLOCK_MS
 ) -> DataFrame:
     """As-of lookup: the smallest clock advance of the log that is >= ``value``.
 
-    ``lookups`` has ``log_id`` and ``value``; ``rises`` has ``log_id`` and
+    ``lookups`` has ``log_id`` and the columns of ``value``; ``rises`` has ``log_id`` and
     ``rise_ms``. Both are sorted together by time inside (log, time block)
     and scanned from the end, so no pairs are formed. Null when no advance
     reaches the value.
     """
-    probe = lookups.withColumn("_is_rise", F.lit(0)).withColumn("_t", F.col(value)).withColumn(
+    probe = lookups.withColumn("_is_rise", F.lit(0)).withColumn("_t", F.col(value) if isinstance(value, str) else value).withColumn(
         "_r", F.lit(None).cast("bigint")
     )
     marks = rises.select(
@@ -146,30 +152,33 @@ def feed_watermark(
     time_col: str = "time",
     name: str = "wm_ms",
     sample: DataFrame | None = None,
+    copies: Sequence[str] = (),
 ) -> DataFrame:
-    """Zero-delay (or ``delay_ms``) watermark at arrival for distinct valid readings.
+    """Zero-delay (or ``delay_ms``) watermark at arrival for valid readings.
+
+    Readings must be distinct, or ``copies`` name the columns in which copies of
+    one are equal; they arrived at the same time, and one of them stays.
 
     ``wm_ms`` is the largest event time among readings that arrived strictly
     earlier in (received_at, reading_id) order, minus the delay; null for the
     first reading. Never decreases along arrival order. ``sample`` (with a
     ``received_at`` column) may stand in for ``valid`` when choosing blocks.
     """
-    with_us = valid.withColumn("_recv_us", F.unix_micros("received_at"))
     cut_source = (sample if sample is not None else valid).select(
         F.unix_micros("received_at").alias("_recv_us")
     )
     blocked = arrival_blocks(
-        with_us, arrival_us="_recv_us", n_blocks=n_blocks, name="_ablk", sample=cut_source
-    )
+        valid.withColumn("_recv_us", F.unix_micros("received_at")),
+        arrival_us="_recv_us", n_blocks=n_blocks, name="_ablk", sample=cut_source,
+    ).drop("_recv_us")
     scanned = running(
         blocked,
         partition_by=[],
         block="_ablk",
-        order_by=["_recv_us", "reading_id"],
+        order_by=["received_at", "reading_id"],
         value=time_col,
         how="max",
+        copies=copies,
         name="_wm_raw",
     )
-    return scanned.withColumn(name, F.col("_wm_raw") - F.lit(delay_ms)).drop(
-        "_wm_raw", "_ablk", "_recv_us"
-    )
+    return scanned.withColumn(name, F.col("_wm_raw") - F.lit(delay_ms)).drop("_wm_raw", "_ablk")

@@ -52,8 +52,7 @@ def session_records(
     the first advances reaching the record's time and its interval's last
     instant. Together they say at which marker each timer fires.
     """
-    elements = distinct_elements(raw).withColumn("wm_us", F.unix_micros("wm_ts"))
-    clocked = log_clock(elements)
+    clocked = log_clock(raw.withColumn("wm_us", F.unix_micros("wm_ts")), copies=["seq"])
     if exact_order:
         clocked = materialize(next_rise(clocked))
     is_record = F.col("wm_ts").isNull() & F.col("ts").isNotNull()
@@ -73,15 +72,8 @@ def session_records(
     recs = clocked.where(is_record).select(*cols)
     if exact_order:
         rises = clocked.where(F.col("rise_ms").isNotNull()).select("log_id", "rise_ms")
-        recs = rise_at_or_after(
-            recs.withColumn("_probe", F.col("ts_ms")), rises, value="_probe", name="rise_at_ts"
-        ).drop("_probe")
-        recs = rise_at_or_after(
-            recs.withColumn("_probe", F.col("ts_ms") + F.lit(gap_ms - 1)),
-            rises,
-            value="_probe",
-            name="rise_at_end",
-        ).drop("_probe")
+        recs = rise_at_or_after(recs, rises, value="ts_ms", name="rise_at_ts")
+        recs = rise_at_or_after(recs, rises, value=F.col("ts_ms") + F.lit(gap_ms - 1), name="rise_at_end")
     if labels:
         recs = with_label(recs)
     return materialize(recs)
