@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from eventide.operators.gap_sessions import assign_sessions
+from eventide.operators.gap_sessions import assign_sessions, merge_sessions
 from eventide.operators.watermarks import log_clock
 from eventide.plans import room_lateness
 
@@ -46,3 +46,12 @@ def test_log_clock_keeps_one_of_several_copies(spark):
     elements = spark.createDataFrame(rows, "log_id long, seq long, wm_us long")
     got = sorted((r["seq"], r["wm_ms"], r["rise_ms"]) for r in log_clock(elements, copies=["seq"]).collect())
     assert got == [(0, None, None), (1, None, 5), (2, 5, None), (3, 5, 9)]
+
+
+def test_only_outer_sessions_of_a_block_are_merged_across_blocks(spark):
+    rows = spark.createDataFrame([(1, 4 * i, 4 * i + 1, 1) for i in range(10)], "k int, session_start_ms long, last_ms long, n long")
+    got = merge_sessions(rows, keys=["k"], gap_ms=3, sums=["n"])
+    plan = _plan(got, "optimizedPlan")
+    again = [i for i, line in enumerate(plan) if "RepartitionByExpression" in line]  # whole sessions, by time block
+    assert again and all(any("_outer#" in below for below in plan[i : i + 4]) for i in again)
+    assert [tuple(r) for r in got.collect()] == [(1, 0, 37, 10)]
