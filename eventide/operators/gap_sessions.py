@@ -47,24 +47,26 @@ def assign_sessions(
         .withColumn("_reach", F.col(ts_ms) + F.lit(gap_ms) if reach is None else reach)
     )
     in_time = Window.partitionBy(*keys, "_sblk").orderBy(ts_ms)
-    earlier = F.max("_reach").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    blocked = blocked.withColumn("_scan_local_reach", F.max("_reach").over(in_time.rowsBetween(Window.unboundedPreceding, -1)))
+    earlier = F.col("_scan_local_reach")
     begins = F.when(earlier.isNull() | (F.col(ts_ms) > earlier), F.col(ts_ms))
     local = blocked.withColumn("_begins", begins).withColumn(
-        "_start", F.max("_begins").over(in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        "_scan_local_start", F.max("_begins").over(in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
     before = Window.partitionBy(*keys).orderBy("_sblk").rowsBetween(Window.unboundedPreceding, -1)
     # The last session of a block reaches furthest. It is a new one if no earlier block reaches its start.
-    is_new = F.col("_reached").isNull() | (F.col("_last") > F.col("_reached"))
+    is_new = F.col("_scan_carry_reach").isNull() | (F.col("_last") > F.col("_scan_carry_reach"))
     blocks = (
-        local.groupBy(*keys, "_sblk").agg(F.max("_reach").alias("_far"), F.max("_start").alias("_last"))
-        .withColumn("_reached", F.max("_far").over(before))
-        .withColumn("_began", F.max(F.when(is_new, F.col("_last"))).over(before))
-        .select(*keys, "_sblk", "_reached", "_began")
+        local.groupBy(*keys, "_sblk").agg(F.max("_reach").alias("_far"), F.max("_scan_local_start").alias("_last"))
+        .withColumn("_scan_carry_reach", F.max("_far").over(before))
+        .withColumn("_new_start", F.when(is_new, F.col("_last")))
+        .withColumn("_scan_carry_start", F.max("_new_start").over(before))
+        .select(*keys, "_sblk", "_scan_carry_reach", "_scan_carry_start")
     )
-    start = F.when(F.col("_start") <= F.col("_reached"), F.col("_began")).otherwise(F.col("_start"))
+    start = F.when(F.col("_scan_local_start") <= F.col("_scan_carry_reach"), F.col("_scan_carry_start")).otherwise(F.col("_scan_local_start"))
     return (
         local.join(blocks, on=[*keys, "_sblk"], how="left").withColumn(name, start)
-        .drop("_sblk", "_reach", "_begins", "_start", "_reached", "_began")
+        .drop("_sblk", "_reach", "_scan_local_reach", "_begins", "_scan_local_start", "_scan_carry_reach", "_scan_carry_start")
     )
 
 

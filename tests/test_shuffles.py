@@ -34,9 +34,11 @@ def test_a_long_row_joins_sessions_of_later_blocks(spark):
     assert {r["t"]: r["session_start_ms"] for r in got.collect()} == {0: 0, 12: 0, 25: 0, 30: 0, 34: 34}
 
 
-def test_readings_get_their_watermark_in_the_shuffle_that_finds_copies(spark, small_dir):
+def test_readings_get_their_watermark_in_the_shuffle_that_finds_copies(spark, small_dir, monkeypatch):
+    written = []
+    monkeypatch.setattr(room_lateness, "materialize", lambda df: written.append("\n".join(_plan(df))) or df.checkpoint())
     got = room_lateness.readings_with_watermark(spark, small_dir, n_blocks=3)
-    assert any("FileScan parquet" in line for line in _plan(got))
+    assert len(written) == 1 and "Exchange" not in written[0]
     assert _shuffles_with(got, "temp") == 1
     assert got.count() == got.select("reading_id").distinct().count()
 
