@@ -29,7 +29,7 @@ from eventide.operators.windows import with_sliding
 from eventide.session import adaptive_plans
 from eventide.sources import schemas
 from eventide.sources.tables import finished_batches, last_batch, read_table, write_table
-from eventide.streaming.feed import use_rocksdb
+from eventide.streaming.deliveries import new_rows
 from eventide.streaming.open_sessions import RESULT, STATE, STATE_NAMES, add_records
 
 TABLE_SCHEMA = f"log_id bigint, key int, {RESULT}, {STATE}, members array<struct<seq:bigint,label:string>>, batch bigint"
@@ -109,12 +109,13 @@ def _add_batch(job: SessionJob | SlidingJob, elements: DataFrame, number: int, o
     spark = elements.sparkSession
     if read_table(spark, f"{output_dir}/end", TABLE_SCHEMA) is not None:
         raise ValueError(f"the logs in {output_dir} have been finished; new logs need a new folder")
+    elements = new_rows(elements, f"{output_dir}/seen", number, ids=["log_id", "seq"], along=F.col("seq"), feed=F.col("log_id"))
     if elements.isEmpty():
         return
     earlier = last_batch(spark, output_dir, before=number)
     last = _table(spark, *([earlier[1]] if earlier else []))
     before = last.where("out = 'clock'").select("log_id", F.col("w_emit").alias("before_ms"))
-    clocked = log_clock(elements.withColumn("wm_us", F.unix_micros("wm_ts")))
+    clocked = log_clock(elements.withColumn("wm_us", F.unix_micros("wm_ts")), copies=["seq"])
     raised = elements.groupBy("log_id").agg(F.floor(F.max(F.unix_micros("wm_ts")) / 1000).cast("bigint").alias("before_ms"))
     clocks = before.unionByName(raised).groupBy("log_id").agg(F.max("before_ms").alias("clock_ms"))
     asks = getattr(job, "early_when", None)
@@ -155,7 +156,6 @@ def run_log_stream(
 
     ``sink_format`` "console" also prints the results of each micro-batch.
     """
-    use_rocksdb(spark)
 
     def handle(elements: DataFrame, number: int) -> None:
         elements.persist()
@@ -169,7 +169,6 @@ def run_log_stream(
 
     writer = (
         read_log_stream(spark, source_dir, files_per_batch)
-        .dropDuplicates(["log_id", "seq"])
         .writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint_dir)
     )
