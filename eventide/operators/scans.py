@@ -74,8 +74,9 @@ def running_many(
     """Several running aggregates ``(value, how, name)`` along one order, in one pass.
 
     With ``copies`` rows that are equal in these columns are copies of one row,
-    and one of them stays. Copies must share their block, so no further shuffle
-    is needed to find them. Sums would count them and are refused.
+    and one of them stays. Copies must be equal in their block and in
+    ``order_by``, so they lie next to each other, and neither a shuffle nor a
+    sort is needed to find them. Sums would count them and are refused.
     """
     if copies and any(how == "sum" for _value, how, _name in aggregates):
         raise ValueError("copies would count in a sum")
@@ -89,8 +90,6 @@ def running_many(
         Window.partitionBy(*part, block).orderBy(*orders).rowsBetween(Window.unboundedPreceding, end)
     )
     shuffled = df.repartition(*part, block)
-    if copies:
-        shuffled = shuffled.dropDuplicates([*part, block, *copies])
     specs = []
     for i, (value, how, name) in enumerate(aggregates):
         col = F.col(value) if isinstance(value, str) else value
@@ -98,6 +97,10 @@ def running_many(
     with_local = shuffled
     for col, agg, _how, _name, local, _blk, _carry in specs:
         with_local = with_local.withColumn(local, agg(col).over(local_w))
+    if copies:
+        same = F.struct(*copies)
+        before = F.lag(same).over(Window.partitionBy(*part, block).orderBy(*orders))
+        with_local = with_local.withColumn("_scan_copy", same.eqNullSafe(before)).where(~F.col("_scan_copy")).drop("_scan_copy")
 
     block_order = F.col(block).desc() if reverse else F.col(block).asc()
     carry_w = Window.partitionBy(*part).orderBy(block_order).rowsBetween(
