@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,11 +31,21 @@ STATE = (
 )
 FIELDS = [field.split() for field in f"{RESULT}, {STATE}".split(", ")]
 NAMES = [name for name, _ in FIELDS]
-INTEGERS = [name for name, kind in FIELDS if kind.endswith("int")]
+ARROW = {
+    "string": pa.string(), "bigint": pa.int64(), "int": pa.int32(),
+    "array<bigint>": pa.list_(pa.int64()), "array<string>": pa.list_(pa.string()),
+}
 STATE_NAMES = NAMES[-len(STATE.split(", ")) :]
 NO_STATE = (None,) * len(STATE_NAMES)
 
 
+def _values(column: pa.Array) -> list:
+    """The Python values of a column; most have either no nulls or nothing else."""
+    if column.null_count == len(column):
+        return [None] * len(column)
+    return column.to_pylist() if column.null_count else column.to_numpy(zero_copy_only=False).tolist()
+
+
 def _state(s: Session) -> tuple:
     """The columns ``STATE`` of an open session."""
     members = [(seq, label) for seq, (label,) in s.members]
@@ -92,7 +102,7 @@ def add_records(
     pane_prefix: str | None = None,
     panes: bool = True,
 ) -> DataFrame:
-    """Rows of kind ``pane``, ``session`` (closed), ``open`` and ``late`` (a dropped record).
+    """Rows of kind ``pane`` or ``session`` (closed), ``open`` and ``late`` (a dropped record).
 
     ``arrived`` has the keys, the arrival order, ``seq``, ``ts_ms``, ``wm_ms``
     (the clock at the record), ``clock_ms`` (the clock after the batch),
@@ -100,8 +110,9 @@ def add_records(
     ``clock_ms`` and the columns of an ``open`` row; without those of
     ``STATE`` its bounds, ``n_rows`` and ``units`` are the whole session. With
     ``lines`` closed sessions list their members, and with ``pane_prefix``
-    panes list those so far. Without ``panes`` there are no rows of that kind,
-    and Spark adds up runs of records that came in order before the walk.
+    panes list those so far. Without ``panes`` there is a row for each closed
+    session instead, and Spark adds up runs of records that came in order before
+    the walk.
     """
     in_runs = not (panes or early or lateness_ms or lines)
     group = [*keys, "_group"]
@@ -129,7 +140,7 @@ def add_records(
     def results(tracker: SessionTracker, key: tuple) -> Iterator[tuple]:
         for p in tracker.panes if panes else []:
             yield (*key, "pane", p.start, p.end, p.kind, p.fire_ts, p.n_rows, p.n_new, None, p.w_emit, p.phase, p.order_t, p.line, *NO_STATE)
-        for kind, sessions in (("session", tracker.closed), ("open", tracker.open)):
+        for kind, sessions in (("session", [] if panes else tracker.closed), ("open", tracker.open)):
             for s in sessions:
                 s.members.sort()
                 s.panes.clear()
@@ -139,14 +150,15 @@ def add_records(
         for r in tracker.dropped:
             yield (*key, "late", r.ts, r.ts + gap_ms, None, None, 1, None, r.amount, None, None, r.seq, None, *NO_STATE)
 
-    def frame(rows: list[tuple]) -> pd.DataFrame:
-        out = pd.DataFrame(rows, columns=[*keys, *NAMES], dtype=object)
-        return out.astype({name: "Int64" for name in INTEGERS})
+    kinds = [ARROW[both.schema[k].dataType.simpleString()] for k in keys] + [ARROW[kind] for _name, kind in FIELDS]
+
+    def frame(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)], [*keys, *NAMES])
 
-    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tracker, current, clock, out = None, None, NO_WM, []
         for batch in batches:
-            for row in zip(*(batch[c].tolist() for c in columns)):
+            for row in zip(*(_values(batch.column(c)) for c in columns)):
                 place, (is_new, seq, ts, end, wm, now, last, count, units, label, *state) = row[: len(group)], row[len(group) :]
                 if place != current:
                     if tracker is not None:
@@ -171,4 +183,4 @@ def add_records(
             yield frame(out)
 
     schema = ", ".join([*(f"{k} {both.schema[k].dataType.simpleString()}" for k in keys), RESULT, STATE])
-    return rows.sortWithinPartitions(*group, *order).mapInPandas(walk, schema)
+    return rows.sortWithinPartitions(*group, *order).mapInArrow(walk, schema)
